@@ -273,3 +273,58 @@ def _build_feature_matrix_sql() -> str:
 FEATURE_SET_EXPORT_SQL = _feature_set_export_sql()
 ENGINEER_FEATURES_33_SQL = _engineer_features_33_sql()
 BUILD_FEATURE_MATRIX_SQL = _build_feature_matrix_sql()
+
+
+# -- external users ----------------------------------------------------------
+
+def external_features(users: DataFrame,
+                      encoder: StringIndexerModel | None = None) -> DataFrame:
+    """Mapped export rows with the rounded 28-feature formulas applied (no cleaning).
+
+    The language count comes from the list itself; profile completeness skips
+    null flags. ``encoder`` defaults to codes fitted on this batch.
+    """
+    from tierwise.functions.language import distinct_language_count
+    from tierwise.sources.external import map_external_schema
+
+    mapped = map_external_schema(users).withColumn(
+        "language_count", distinct_language_count("languages_used").cast("long"))
+    encoder = encoder or fit_language_encoder(mapped)
+    encoded = apply_language_encoder(mapped, encoder)
+    return add_features(encoded, rounded=True, skip_null_flags=True)
+
+
+def align_external_features(users: DataFrame, manifest: list[str],
+                            encoder: StringIndexerModel | None = None
+                            ) -> tuple[DataFrame, list[str], list[str]]:
+    """``user_id`` plus exactly the manifest's features for every export row."""
+    return align_to_manifest(external_features(users, encoder), manifest, key="user_id")
+
+
+def _align_features_sql() -> str:
+    from tierwise.sources.external import MAP_EXTERNAL_SCHEMA_SQL
+    exprs = _sql_features(rounded=True, composites=False, skip_null_flags=True)
+    cols = ["user_id"]
+    for f in FEATURES_33:
+        t = _SQL_TYPES.get(f, "DOUBLE")
+        e = exprs.get(f, f) if f in FEATURES_28 else "0.0"
+        cols.append(f"coalesce(({e})::DOUBLE, 0)::{t} AS {f}")
+    select = ",\n  ".join(cols)
+    return f"""
+WITH mapped AS ({MAP_EXTERNAL_SCHEMA_SQL}),
+codes AS (
+  SELECT primary_language,
+         (row_number() OVER (ORDER BY primary_language COLLATE "C") - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT primary_language FROM mapped)
+), enc AS (
+  SELECT mapped.*, codes.code AS primary_language_encoded,
+         len(list_distinct(string_split(languages_used, ',')))::BIGINT AS language_count
+  FROM mapped JOIN codes USING (primary_language)
+)
+SELECT
+  {select}
+FROM enc
+"""
+
+
+ALIGN_FEATURES_SQL = _align_features_sql()
