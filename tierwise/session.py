@@ -39,25 +39,20 @@ def build_session(master: str | None = None, app_name: str = "tierwise",
     return spark
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
-
-    The checkpoint directory must be set by whoever runs the session
-    (``spark.checkpoint.dir``); it is the one place every executor and the
-    driver can reach, so jobs write intermediate tables and stream state there.
-    """
-    base = spark.conf.get(CHECKPOINT_KEY, None)
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's one."""
+    base = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return base
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.setCheckpointDir`` follow ``spark.checkpoint.dir``."""
-    base = spark.conf.get(CHECKPOINT_KEY, None)
-    if not base:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set")
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder path under the cluster's shared checkpoint directory.
+
+    The checkpoint directory is set by whoever runs the session
+    (``spark.checkpoint.dir``); it is the one place every executor and the
+    driver can reach, so jobs write intermediate tables and stream state there.
+    """
+    return os.path.join(checkpoint_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
