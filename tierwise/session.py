@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,16 @@ def build_session(master: str | None = None, app_name: str = "tierwise",
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's one."""
-    base = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's one.
+
+    In local mode (one machine) an unset directory is replaced by a fresh
+    temporary folder; on a cluster it must be configured.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if not base and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tierwise-ckpt-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
