@@ -50,3 +50,18 @@ def zero_if_null(c: Column | str) -> Column:
     """Null or NaN -> 0, keeping the column type."""
     x = col_(c)
     return F.coalesce(F.nanvl(x, F.lit(0)), F.lit(0)).cast("double")
+
+
+def pearson_r(a: Column | str, b: Column | str) -> Column:
+    """Pairwise-complete Pearson r as an aggregate; null when a side is constant or n < 2.
+
+    Built from population moments over the rows where both values are present;
+    a side is constant when its minimum equals its maximum (exact, unlike a
+    deviation that floating-point noise can leave slightly above zero).
+    """
+    x, y = col_(a).cast("double"), col_(b).cast("double")
+    both = x.isNotNull() & y.isNotNull()
+    xp, yp = F.when(both, x), F.when(both, y)
+    r = F.try_divide(F.covar_pop(xp, yp), F.stddev_pop(xp) * F.stddev_pop(yp))
+    varying = (F.min(xp) < F.max(xp)) & (F.min(yp) < F.max(yp))
+    return F.when((F.count(xp) >= 2) & varying, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.functions.columns import ln1p, round_half_even
+from tierwise.functions.columns import ln1p, pearson_r, round_half_even
 from tierwise.operators.ranking import exact_quantiles, unpivot_columns
 from tierwise.schema import HEAVY_COUNTERS, LABEL, LOG_COUNTERS, PROFILE_SCHEMA, numeric_columns
 
@@ -185,14 +185,13 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     aggs, pairs = [], []
     for i, a in enumerate(columns):
         aggs.append(F.struct(F.lit(a).alias("a"), F.lit(a).alias("b"),
-                             F.when((F.count(cols[a]) >= 2) & (F.stddev_pop(cols[a]) > 0),
+                             F.when((F.count(cols[a]) >= 2) & (F.min(cols[a]) < F.max(cols[a])),
                                     F.lit(1.0)).alias("r")).alias(f"p{i}_{i}"))
         pairs.append(f"p{i}_{i}")
         for j in range(i + 1, len(columns)):
             b = columns[j]
-            r = F.corr(cols[a], cols[b])
             aggs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                 F.when(~F.isnan(r), r).alias("r")).alias(f"p{i}_{j}"))
+                                 pearson_r(cols[a], cols[b]).alias("r")).alias(f"p{i}_{j}"))
             pairs.append(f"p{i}_{j}")
     long = df.agg(*aggs).unpivot([], pairs, "_pair", "s").select("s.*")
     mirrored = long.where(F.col("a") != F.col("b")).select(
@@ -414,11 +413,13 @@ def linear_association(pairs: DataFrame, x: str, y: str) -> DataFrame:
     """
     both = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-    s = both.agg(F.count(F.lit(1)).alias("n"), F.corr(xs, ys).alias("r"),
-                 F.regr_slope(ys, xs).alias("slope"), F.regr_intercept(ys, xs).alias("icpt"),
-                 F.stddev_pop(xs).alias("sx"))
-    ok = (F.col("n") >= 3) & (F.col("sx") > 0)
-    r = F.when(ok & ~F.isnan("r"), F.col("r"))
+    slope = F.try_divide(F.covar_pop(xs, ys), F.var_pop(xs))
+    s = both.agg(F.count(F.lit(1)).alias("n"), pearson_r(xs, ys).alias("r"),
+                 slope.alias("slope"), F.avg(xs).alias("mx"), F.avg(ys).alias("my"),
+                 (F.min(xs) < F.max(xs)).alias("varying"))
+    s = s.withColumn("icpt", F.col("my") - F.col("slope") * F.col("mx"))
+    ok = (F.col("n") >= 3) & F.col("varying")
+    r = F.when(ok, F.col("r"))
     t = r * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - r * r))
     p = F.when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(_t_pvalue(t, F.col("n") - 2))
     return s.select(
