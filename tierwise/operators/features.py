@@ -277,17 +277,18 @@ BUILD_FEATURE_MATRIX_SQL = _build_feature_matrix_sql()
 
 # -- external users ----------------------------------------------------------
 
-def external_features(users: DataFrame,
-                      encoder: StringIndexerModel | None = None) -> DataFrame:
+def external_features(users: DataFrame, encoder: StringIndexerModel | None = None,
+                      carry: Column | None = None) -> DataFrame:
     """Mapped export rows with the rounded 28-feature formulas applied (no cleaning).
 
     The language count comes from the list itself; profile completeness skips
-    null flags. ``encoder`` defaults to codes fitted on this batch.
+    null flags. ``encoder`` defaults to codes fitted on this batch; ``carry``
+    is an extra column passed through unchanged.
     """
     from tierwise.functions.language import distinct_language_count
     from tierwise.sources.external import map_external_schema
 
-    mapped = map_external_schema(users).withColumn(
+    mapped = map_external_schema(users, carry).withColumn(
         "language_count", distinct_language_count("languages_used").cast("long"))
     encoder = encoder or fit_language_encoder(mapped)
     encoded = apply_language_encoder(mapped, encoder)

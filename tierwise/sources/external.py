@@ -36,8 +36,12 @@ ABSENT_SIGNALS = {
 }
 
 
-def map_external_schema(users: DataFrame) -> DataFrame:
-    """One profile-shaped row per export row (repeats kept), in a single projection."""
+def map_external_schema(users: DataFrame, carry: F.Column | None = None) -> DataFrame:
+    """One profile-shaped row per export row (repeats kept), in a single projection.
+
+    ``carry`` is an extra column (for example a struct of the export's own
+    columns) appended unchanged.
+    """
     r = EXTERNAL_RENAMES
     langs = F.coalesce(F.col("languages_list"), F.lit(""))
     forked, original = F.col("forked_repos"), F.col("original_repos")
@@ -64,6 +68,8 @@ def map_external_schema(users: DataFrame) -> DataFrame:
         language_entropy(langs).alias("language_entropy"),
     ]
     cols += [F.lit(0).cast(t).alias(name) for name, t in ABSENT_SIGNALS.items()]
+    if carry is not None:
+        cols.append(carry)
     return users.select(*cols)
 
 
