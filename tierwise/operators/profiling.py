@@ -174,30 +174,87 @@ def gini_impurity(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 # -- correlation -------------------------------------------------------------
 
+def _pair_stats(columns: list[str], shift: np.ndarray):
+    """mapInPandas body: pairwise-complete sums of one partition, flattened k x k."""
+    k = len(columns)
+
+    def run(batches):
+        acc = {name: np.zeros((k, k)) for name in ("n", "sa", "saa", "sab")}
+        acc["mn"] = np.full((k, k), np.inf)
+        acc["mx"] = np.full((k, k), -np.inf)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            xc = np.where(present, x - shift, 0.0)
+            acc["n"] += m.T @ m
+            acc["sa"] += xc.T @ m
+            acc["saa"] += (xc * xc).T @ m
+            acc["sab"] += xc.T @ xc
+            for b in range(k):
+                rows = present[:, b]
+                if rows.any():
+                    sub = np.where(present[rows], x[rows], np.nan)
+                    with np.errstate(invalid="ignore"):
+                        lo = np.where(present[rows].any(0), np.nanmin(
+                            np.where(np.isnan(sub), np.inf, sub), axis=0), np.inf)
+                        hi = np.where(present[rows].any(0), np.nanmax(
+                            np.where(np.isnan(sub), -np.inf, sub), axis=0), -np.inf)
+                    acc["mn"][:, b] = np.minimum(acc["mn"][:, b], lo)
+                    acc["mx"][:, b] = np.maximum(acc["mx"][:, b], hi)
+        yield pd.DataFrame({name: [v.ravel().tolist()] for name, v in acc.items()})
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair of columns, diagonal included.
 
-    All unordered pairs are computed in one aggregation and mirrored, so
-    r(a, b) equals r(b, a) exactly. Constant or empty sides give null.
+    Each partition reduces its rows to k x k sufficient statistics (counts,
+    sums, sums of squares and cross products over rows where both values are
+    present, plus per-pair minima and maxima to detect constant sides exactly)
+    with NumPy; Spark sums them element-wise across partitions. Values are
+    shifted by column means first to keep the sums well conditioned. A
+    constant or empty side gives null; r(a, b) equals r(b, a).
     """
     columns = columns or numeric_columns(df.schema, exclude=(LABEL,))
-    cols = {c: F.col(c).cast("double") for c in columns}
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        aggs.append(F.struct(F.lit(a).alias("a"), F.lit(a).alias("b"),
-                             F.when((F.count(cols[a]) >= 2) & (F.min(cols[a]) < F.max(cols[a])),
-                                    F.lit(1.0)).alias("r")).alias(f"p{i}_{i}"))
-        pairs.append(f"p{i}_{i}")
-        for j in range(i + 1, len(columns)):
-            b = columns[j]
-            aggs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                 pearson_r(cols[a], cols[b]).alias("r")).alias(f"p{i}_{j}"))
-            pairs.append(f"p{i}_{j}")
-    long = df.agg(*aggs).unpivot([], pairs, "_pair", "s").select("s.*")
-    mirrored = long.where(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return long.unionByName(mirrored).select(F.col("a").alias("col_a"),
-                                             F.col("b").alias("col_b"), "r")
+    k = len(columns)
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    means = doubles.agg(*[F.avg(c).alias(c) for c in columns]).collect()[0]
+    shift = np.array([float(means[c]) if means[c] is not None else 0.0 for c in columns])
+    names = ["n", "sa", "saa", "sab", "mn", "mx"]
+    parts = doubles.mapInPandas(_pair_stats(columns, shift),
+                                ", ".join(f"{n} array<double>" for n in names))
+    cells = parts.select(F.posexplode(F.arrays_zip(*names)).alias("pos", "s"))
+    sums = cells.groupBy("pos").agg(
+        F.sum("s.n").alias("n"), F.sum("s.sa").alias("sa"), F.sum("s.saa").alias("saa"),
+        F.sum("s.sab").alias("sab"), F.min("s.mn").alias("mn"), F.max("s.mx").alias("mx"))
+    sums = sums.select((F.col("pos") / k).cast("int").alias("a"), (F.col("pos") % k).alias("b"),
+                       "n", "sa", "saa", "sab", "mn", "mx")
+    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("sa").alias("sb"),
+                        F.col("saa").alias("sbb"), F.col("mn").alias("mn_b"),
+                        F.col("mx").alias("mx_b"))
+    j = sums.join(other, ["a", "b"])
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    varying = (F.col("mn") < F.col("mx")) & (F.col("mn_b") < F.col("mx_b"))
+    raw = F.try_divide(cov, F.sqrt(va * vb))
+    r = F.when((n >= 2) & varying,
+               F.when(F.col("a") == F.col("b"), F.lit(1.0))
+               .otherwise(F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))))
+    # Mirror the upper triangle so both orders carry the identical value.
+    upper = j.where(F.col("a") <= F.col("b")).select("a", "b", r.alias("r"))
+    both = upper.unionByName(upper.where(F.col("a") < F.col("b"))
+                             .select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
+    lookup = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, name string")
+    return (both.join(F.broadcast(lookup.withColumnRenamed("i", "a")
+                                  .withColumnRenamed("name", "col_a")), "a")
+            .join(F.broadcast(lookup.withColumnRenamed("i", "b")
+                              .withColumnRenamed("name", "col_b")), "b")
+            .select("col_a", "col_b", "r"))
 
 
 def collinear_pairs(df: DataFrame, threshold: float = 0.60, high: float = 0.85,
