@@ -25,6 +25,9 @@ from tierwise.schema import (
 # Weights of the batch-percentile dimensions, in the same order as DIMENSION_WEIGHTS.
 PERCENTILE_WEIGHTS = dict(zip(PERCENTILE_DIMENSION_FEATURES, DIMENSION_WEIGHTS.values()))
 
+# Decimal places on which batch-percentile ties are detected.
+TIE_PLACES = 9
+
 # Soft-vote weights of the ensemble members.
 DEFAULT_VOTE_WEIGHTS = {"gbm": 3.0, "mlp": 2.0, "svm_rbf": 2.0}
 
@@ -146,7 +149,10 @@ def percentile_dimensions(features: DataFrame, key: str = "developer_id") -> Dat
     rank helper, joined back on (feature, value) and averaged per developer.
     """
     names = _percentile_features()
-    long = (features.select(key, *[F.col(c).cast("double").alias(c) for c in names])
+    # Ties are taken on values rounded to 9 decimals, so that mathematically
+    # equal features computed along different floating-point paths tie.
+    long = (features.select(key, *[F.round(F.col(c).cast("double"), TIE_PLACES).alias(c)
+                                   for c in names])
             .unpivot([key], names, "feature", "value"))
     ranks = percentile_rank_long(long, ["feature"], "value")
     with_pct = long.join(ranks, ["feature", "value"], "left")
@@ -365,7 +371,7 @@ FROM developer_profiles LEFT JOIN r ON developer_profiles.total_commits = r.v
 
 def _percentile_dims_sql(batch_cte: str) -> str:
     names = _percentile_features()
-    casts = ", ".join(f"{c}::DOUBLE AS {c}" for c in names)
+    casts = ", ".join(f"round({c}::DOUBLE, {TIE_PLACES}) AS {c}" for c in names)
     dims = []
     for dim, feats in PERCENTILE_DIMENSION_FEATURES.items():
         fl = ", ".join(f"'{f}'" for f in feats)
