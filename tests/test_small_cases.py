@@ -245,3 +245,14 @@ def test_approx_percentiles_within_tolerance(spark, sf001):
 def test_unpivot_keeps_nulls(spark):
     df = spark.createDataFrame([(1, None)], "a long, b long")
     assert unpivot_columns(df, ["a", "b"]).count() == 2
+
+
+def test_job_reports_are_observed(spark, sf0001):
+    from tierwise.plans import table_jobs
+    kept = table_jobs.drop_inactive(spark, sf0001).count()
+    rep = table_jobs.report("drop_inactive")
+    total = spark.read.parquet(os.path.join(sf0001, "developer_profiles.parquet")).count()
+    assert rep["input"]["rows"] == total and rep["kept"]["rows"] == kept
+    table_jobs.dedup_events(spark, sf0001).count()
+    rep = table_jobs.report("dedup_events")
+    assert rep["input"]["rows"] > rep["kept"]["rows"] > 0

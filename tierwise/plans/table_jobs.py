@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators import activity as act
@@ -34,6 +34,21 @@ from tierwise.streaming import activity_stream as stream
 
 log = logging.getLogger(__name__)
 
+# Metrics observed while a job's result is computed, by job name. Reading an
+# entry waits for that computation; it costs no extra Spark job.
+REPORTS: dict[str, dict[str, Observation]] = {}
+
+
+def _observe(df: DataFrame, job: str, label: str, *metrics) -> DataFrame:
+    obs = Observation(f"{job}.{label}")
+    REPORTS.setdefault(job, {})[label] = obs
+    return df.observe(obs, *(metrics or (F.count(F.lit(1)).alias("rows"),)))
+
+
+def report(job: str) -> dict[str, dict]:
+    """The observed metrics of the last run of ``job`` (after its result was computed)."""
+    return {label: obs.get for label, obs in REPORTS.get(job, {}).items()}
+
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or shared_dir(spark, name)
@@ -54,10 +69,11 @@ def _manifest(spark: SparkSession, data_dir: str, feature_set: str) -> list[str]
 # -- loading and mapping ----------------------------------------------------
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles read through the typed loader, with the load report logged."""
+    """Profiles read through the typed loader; rows and rows per tier are observed."""
     df = prof_src.load_profiles(spark, table_path(data_dir, "developer_profiles"))
-    log.info("load_profiles: %s", prof_src.load_report(df))
-    return df
+    log.info("load_profiles: %d columns", len(df.columns))
+    return _observe(df, "load_profiles", "loaded", F.count(F.lit(1)).alias("rows"),
+                    *[F.count_if(F.col(LABEL) == k).alias(f"tier_{k}") for k in range(3)])
 
 
 def map_external_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +104,15 @@ def primary_language(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- cleaning ---------------------------------------------------------------
 
 def drop_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cln.drop_inactive(_profiles(spark, data_dir))
+    """Active profiles; ``report('drop_inactive')`` gives rows before and after."""
+    profiles = _observe(_profiles(spark, data_dir), "drop_inactive", "input")
+    return _observe(cln.drop_inactive(profiles), "drop_inactive", "kept")
 
 
 def dedup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_snapshots(_profiles(spark, data_dir))
+    """First snapshots; ``report('dedup_profiles')`` gives rows before and after."""
+    profiles = _observe(_profiles(spark, data_dir), "dedup_profiles", "input")
+    return _observe(first_snapshots(profiles), "dedup_profiles", "kept")
 
 
 def winsorize_upper(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +124,14 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return cln.null_counts(_profiles(spark, data_dir))
 
 
-def encode_primary_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cln.encode_primary_language(_profiles(spark, data_dir))
+def encode_primary_language(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Label codes and counts; the fitted map is saved under ``out_dir`` for reuse."""
+    profiles = _profiles(spark, data_dir)
+    model = cln.fit_language_encoder(profiles)
+    model.write().overwrite().save(os.path.join(_out(spark, out_dir, "language_encoder"),
+                                                "model"))
+    return cln.encode_primary_language(profiles, model)
 
 
 def clean_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,8 +164,8 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     requested = _manifest(spark, data_dir, "set_33") or FEATURES_33
     engineered = fe.engineer_features_28(cln.clean_profiles(_profiles(spark, data_dir)))
     matrix, kept, skipped = fe.build_feature_matrix(engineered, requested)
-    log.info("build_feature_matrix: kept %d features, skipped %s", len(kept), skipped)
-    return matrix
+    log.info("build_feature_matrix: %d feature columns, skipped %s", len(kept), skipped)
+    return _observe(matrix, "build_feature_matrix", "shape")
 
 
 def load_features_and_labels(spark: SparkSession, data_dir: str,
@@ -385,7 +411,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return act.dedup_events(_events(spark, data_dir))
+    """First deliveries; ``report('dedup_events')`` gives rows before and after."""
+    events = _observe(_events(spark, data_dir), "dedup_events", "input")
+    return _observe(act.dedup_events(events), "dedup_events", "kept")
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
