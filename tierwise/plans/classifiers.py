@@ -60,6 +60,9 @@ from tierwise.session import shared_dir
 
 CLASSES = 3
 
+# Target rows per partition of cached training inputs of iterative solvers.
+ROWS_PER_PARTITION = 100_000
+
 
 @dataclass
 class PreparedData:
@@ -362,7 +365,7 @@ def _fit_sigmoids(margins: DataFrame) -> list[tuple[float, float]]:
 
 
 def rbf_svm(data: PreparedData, c: float = 10.0, gamma: float | str = "scale",
-            components: int = 400, seed: int = 42, max_iter: int = 100,
+            components: int = 400, seed: int = 42, max_iter: int = 30,
             train: DataFrame | None = None, calibration: DataFrame | None = None) -> RbfSvm:
     """Approximate RBF SVM; sigmoids are fitted on ``calibration`` (default: train)."""
     train = train if train is not None else data.train
@@ -374,9 +377,13 @@ def rbf_svm(data: PreparedData, c: float = 10.0, gamma: float | str = "scale",
     else:
         g = float(gamma)
     svm = RbfSvm(d, components, g, seed)
-    # The expansion feeds every solver iteration of three binary SVMs: keep it.
-    expanded = svm.expand(train).select("rff", LABEL).cache()
-    n = expanded.count()
+    # The expansion feeds every solver iteration of three binary SVMs: keep it,
+    # in partitions of about ROWS_PER_PARTITION rows so that each iteration's
+    # job has as many tasks as the data needs and no more.
+    n = train.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    expanded = svm.expand(train.repartition(parts)).select("rff", LABEL).cache()
+    expanded.count()
     base = LinearSVC(featuresCol="rff", labelCol=LABEL, regParam=1.0 / (c * max(n, 1)),
                      maxIter=max_iter, standardization=False)
     svm.ovr = OneVsRest(classifier=base, featuresCol="rff", labelCol=LABEL,
