@@ -247,12 +247,16 @@ def test_unpivot_keeps_nulls(spark):
     assert unpivot_columns(df, ["a", "b"]).count() == 2
 
 
-def test_job_reports_are_observed(spark, sf0001):
+def test_job_reports(spark, sf0001):
     from tierwise.plans import table_jobs
-    kept = table_jobs.drop_inactive(spark, sf0001).count()
+    kept = table_jobs.drop_inactive(spark, sf0001, report=True).count()
     rep = table_jobs.report("drop_inactive")
     total = spark.read.parquet(os.path.join(sf0001, "developer_profiles.parquet")).count()
-    assert rep["input"]["rows"] == total and rep["kept"]["rows"] == kept
-    table_jobs.dedup_events(spark, sf0001).count()
+    assert rep["rows_in"] == total and rep["rows_out"] == kept
+    table_jobs.dedup_events(spark, sf0001, report=True)
     rep = table_jobs.report("dedup_events")
-    assert rep["input"]["rows"] > rep["kept"]["rows"] > 0
+    assert rep["removed"] > 0 and rep["rows_out"] > 0
+    table_jobs.build_feature_matrix(spark, sf0001, report=True)
+    rep = table_jobs.report("build_feature_matrix")
+    assert rep["skipped"] == ["tech_diversity", "quality_volume_ratio", "collab_index",
+                              "recent_activity_ratio"] and rep["shape"][1] == 29

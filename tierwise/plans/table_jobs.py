@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators import activity as act
@@ -34,20 +34,24 @@ from tierwise.streaming import activity_stream as stream
 
 log = logging.getLogger(__name__)
 
-# Metrics observed while a job's result is computed, by job name. Reading an
-# entry waits for that computation; it costs no extra Spark job.
-REPORTS: dict[str, dict[str, Observation]] = {}
+# The last report of each job run with ``report=True``, by job name.
+REPORTS: dict[str, dict] = {}
 
 
-def _observe(df: DataFrame, job: str, label: str, *metrics) -> DataFrame:
-    obs = Observation(f"{job}.{label}")
-    REPORTS.setdefault(job, {})[label] = obs
-    return df.observe(obs, *(metrics or (F.count(F.lit(1)).alias("rows"),)))
+def _report(job: str, **values) -> None:
+    """Record and log a job report (the caller has computed the values)."""
+    REPORTS[job] = values
+    log.info("%s: %s", job, values)
 
 
-def report(job: str) -> dict[str, dict]:
-    """The observed metrics of the last run of ``job`` (after its result was computed)."""
-    return {label: obs.get for label, obs in REPORTS.get(job, {}).items()}
+def _removal(job: str, before: DataFrame, after: DataFrame) -> None:
+    rows_in, rows_out = before.count(), after.count()
+    _report(job, rows_in=rows_in, rows_out=rows_out, removed=rows_in - rows_out)
+
+
+def report(job: str) -> dict:
+    """The report of the last run of ``job`` with ``report=True``."""
+    return REPORTS.get(job, {})
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -68,12 +72,12 @@ def _manifest(spark: SparkSession, data_dir: str, feature_set: str) -> list[str]
 
 # -- loading and mapping ----------------------------------------------------
 
-def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles read through the typed loader; rows and rows per tier are observed."""
+def load_profiles(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+    """Profiles read through the typed loader; ``report`` adds rows, columns, rows per tier."""
     df = prof_src.load_profiles(spark, table_path(data_dir, "developer_profiles"))
-    log.info("load_profiles: %d columns", len(df.columns))
-    return _observe(df, "load_profiles", "loaded", F.count(F.lit(1)).alias("rows"),
-                    *[F.count_if(F.col(LABEL) == k).alias(f"tier_{k}") for k in range(3)])
+    if report:
+        _report("load_profiles", **prof_src.load_report(df))
+    return df
 
 
 def map_external_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +107,22 @@ def primary_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- cleaning ---------------------------------------------------------------
 
-def drop_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active profiles; ``report('drop_inactive')`` gives rows before and after."""
-    profiles = _observe(_profiles(spark, data_dir), "drop_inactive", "input")
-    return _observe(cln.drop_inactive(profiles), "drop_inactive", "kept")
+def drop_inactive(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+    """Active profiles; ``report`` counts the removed rows."""
+    profiles = _profiles(spark, data_dir)
+    out = cln.drop_inactive(profiles)
+    if report:
+        _removal("drop_inactive", profiles, out)
+    return out
 
 
-def dedup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First snapshots; ``report('dedup_profiles')`` gives rows before and after."""
-    profiles = _observe(_profiles(spark, data_dir), "dedup_profiles", "input")
-    return _observe(first_snapshots(profiles), "dedup_profiles", "kept")
+def dedup_profiles(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+    """First snapshots; ``report`` counts the removed rows."""
+    profiles = _profiles(spark, data_dir)
+    out = first_snapshots(profiles)
+    if report:
+        _removal("dedup_profiles", profiles, out)
+    return out
 
 
 def winsorize_upper(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +170,16 @@ def feature_set_export(spark: SparkSession, data_dir: str,
     return fe.select_features(written, features)
 
 
-def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_matrix(spark: SparkSession, data_dir: str, report: bool = False
+                         ) -> DataFrame:
     requested = _manifest(spark, data_dir, "set_33") or FEATURES_33
     engineered = fe.engineer_features_28(cln.clean_profiles(_profiles(spark, data_dir)))
     matrix, kept, skipped = fe.build_feature_matrix(engineered, requested)
     log.info("build_feature_matrix: %d feature columns, skipped %s", len(kept), skipped)
-    return _observe(matrix, "build_feature_matrix", "shape")
+    if report:
+        _report("build_feature_matrix", skipped=skipped,
+                shape=(matrix.count(), len(kept)))
+    return matrix
 
 
 def load_features_and_labels(spark: SparkSession, data_dir: str,
@@ -410,10 +424,13 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "commit_events")
 
 
-def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First deliveries; ``report('dedup_events')`` gives rows before and after."""
-    events = _observe(_events(spark, data_dir), "dedup_events", "input")
-    return _observe(act.dedup_events(events), "dedup_events", "kept")
+def dedup_events(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+    """First deliveries; ``report`` counts the rows removed as repeats."""
+    events = _events(spark, data_dir)
+    out = act.dedup_events(events)
+    if report:
+        _removal("dedup_events", events, out)
+    return out
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
