@@ -260,3 +260,11 @@ def test_job_reports(spark, sf0001):
     rep = table_jobs.report("build_feature_matrix")
     assert rep["skipped"] == ["tech_diversity", "quality_volume_ratio", "collab_index",
                               "recent_activity_ratio"] and rep["shape"][1] == 29
+
+
+def test_quality_summary_counts_rows_with_nulls_in_different_places(spark):
+    df = spark.createDataFrame([("a", None, 1), (None, "a", 1), ("a", None, 1), ("b", "c", 2)],
+                               "x string, y string, k int")
+    r = prof.quality_summary(df, "t", "k").collect()[0]
+    assert r["rows"] == 4 and r["duplicate_rows"] == 1 and r["duplicate_keys"] == 2
+    assert r["null_cells"] == 3

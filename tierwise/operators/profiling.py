@@ -27,15 +27,32 @@ def _column_list(spark, names: list[str]) -> DataFrame:
 
 # -- quality_report ----------------------------------------------------------
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of a whole row, nulls marked by position.
+
+    Spark's multi-column hashes skip nulls, so (a, null) and (null, a) would
+    hash alike; a bit mask of null positions is hashed with the values. Two
+    distinct rows share both hashes with probability about 2^-128.
+    """
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
+                      for c in df.columns])
+    cols = [F.col(c) for c in df.columns]
+    return [F.xxhash64(mask, *cols).alias("_h1"),
+            F.xxhash64(F.lit("row"), mask, *cols).alias("_h2")]
+
+
 def quality_summary(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Rows, columns, null cells, repeated keys and repeated whole rows of one table.
 
-    Whole-row repeats compare every column exactly, nulls equal to nulls.
+    Whole-row repeats compare every column, nulls equal to nulls. Rows are
+    compared through a 128-bit fingerprint, so the distinct count shuffles 16
+    bytes per row instead of the rows themselves.
     """
     null_cells = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
     stats = df.agg(F.count(F.lit(1)).alias("rows"), null_cells.alias("null_cells"),
                    F.count_distinct(F.col(key)).alias("_keys"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct_rows = (df.select(*row_fingerprint(df)).distinct()
+                     .agg(F.count(F.lit(1)).alias("_distinct")))
     return stats.crossJoin(distinct_rows).select(
         F.lit(table_name).alias("table_name"),
         F.col("rows").cast("long"),

@@ -145,11 +145,29 @@ def encode_primary_language(spark: SparkSession, data_dir: str,
 
 
 def clean_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean profiles, log what each step changed, write and return the processed table."""
+    """Clean profiles, report what each step changed, write and return the processed table.
+
+    The deduplicated rows feed the report, the caps and the output, so they
+    are persisted once instead of being recomputed by each of them.
+    """
     profiles = _profiles(spark, data_dir)
-    log.info("clean_profiles: %s", cln.clean_profiles_report(profiles))
+    counts = profiles.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(cln.inactive_predicate(), F.lit(False))).alias("inactive")
+    ).collect()[0]
+    first = first_snapshots(cln.drop_inactive(profiles)).persist()
+    kept = first.count()
+    caps_report, capped = cln.winsorize_upper(first)
+    caps = [r.asDict() for r in caps_report.collect()]
+    nulls = {r["column"]: r["null_count"] for r in cln.null_counts(capped).collect()}
+    _report("clean_profiles", rows_in=counts["rows"], removed_inactive=counts["inactive"],
+            removed_repeats=counts["rows"] - counts["inactive"] - kept, caps=caps,
+            nulls_filled=nulls)
+    filled = cln.fill_nulls(capped)
+    cleaned = cln.apply_language_encoder(filled, cln.fit_language_encoder(filled))
     path = os.path.join(_out(spark, out_dir, "clean_profiles"), "processed")
-    cln.clean_profiles(profiles).write.mode("overwrite").parquet(path)
+    cleaned.write.mode("overwrite").parquet(path)
+    first.unpersist()
     return spark.read.parquet(path)
 
 
