@@ -76,6 +76,7 @@ CASES = [
     (jobs.activity_trend, act.ACTIVITY_TREND_SQL),
     (jobs.activity_decay, act.ACTIVITY_DECAY_SQL),
     (jobs.activity_stream_counts, act.ACTIVITY_STREAM_COUNTS_SQL),
+    (jobs.activity_signals, act.ACTIVITY_SIGNALS_SQL),
 ]
 
 

@@ -71,33 +71,49 @@ def monthly_activity(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     return long.select("developer_id", month.alias("month"), F.col("commits").cast("long"))
 
 
-def activity_trend(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                   months: int = 12) -> DataFrame:
-    """Least-squares slope of the monthly counts against month index 0..months-1."""
-    slots = monthly_slots(events, as_of, months)
+def trend_slope(months: int = 12) -> Column:
+    """Least-squares slope of slots m0..m{months-1} against their index."""
     ys = [F.col(f"m{i}") for i in range(months)]
     xbar = (months - 1) / 2.0
     sxx = sum((i - xbar) ** 2 for i in range(months))
     # sum((x - xbar)(y - ybar)) equals sum((x - xbar) y) because sum(x - xbar) = 0.
     sxy = sum((F.lit(i - xbar) * y for i, y in enumerate(ys)), F.lit(0.0))
+    return sxy / F.lit(sxx)
+
+
+def period_counts(months: int = 12, split: int = 6) -> tuple[Column, Column]:
+    """Commits in the older slots [0, split) and the recent slots [split, months)."""
+    old = sum((F.col(f"m{i}") for i in range(1, split)), F.col("m0"))
+    recent = sum((F.col(f"m{i}") for i in range(split + 1, months)), F.col(f"m{split}"))
+    return old, recent
+
+
+def decay_rate(old: Column, recent: Column, delta_t: float = 1.0) -> Column:
+    """-ln(recent / old) / delta_t; null when either count is 0."""
+    return F.when((old > 0) & (recent > 0),
+                  -F.ln(recent.cast("double") / old.cast("double")) / F.lit(delta_t))
+
+
+def activity_trend(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                   months: int = 12) -> DataFrame:
+    """Least-squares slope of the monthly counts against month index 0..months-1."""
+    slots = monthly_slots(events, as_of, months)
+    ys = [F.col(f"m{i}") for i in range(months)]
     total = sum(ys[1:], ys[0])
     active = sum(((y > 0).cast("int") for y in ys[1:]), (ys[0] > 0).cast("int"))
     return slots.select("developer_id", total.cast("long").alias("commits"),
                         active.cast("int").alias("active_months"),
-                        (sxy / F.lit(sxx)).alias("commit_trend_slope"))
+                        trend_slope(months).alias("commit_trend_slope"))
 
 
 def activity_decay(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF, months: int = 12,
                    split: int = 6, delta_t: float = 1.0) -> DataFrame:
     """lambda = -ln(recent / old) / delta_t from the older and the recent period."""
     slots = monthly_slots(events, as_of, months)
-    old = sum((F.col(f"m{i}") for i in range(1, split)), F.col("m0"))
-    recent = sum((F.col(f"m{i}") for i in range(split + 1, months)), F.col(f"m{split}"))
-    lam = F.when((old > 0) & (recent > 0),
-                 -F.ln(recent.cast("double") / old.cast("double")) / F.lit(delta_t))
+    old, recent = period_counts(months, split)
     return slots.select("developer_id", old.cast("long").alias("a_old"),
                         recent.cast("long").alias("a_recent"),
-                        lam.alias("activity_decay_lambda"))
+                        decay_rate(old, recent, delta_t).alias("activity_decay_lambda"))
 
 
 def monthly_commit_counts(events: DataFrame, start: dt.date = dt.date(2023, 1, 1),
@@ -175,3 +191,48 @@ WHERE event_type = 'commit' AND committed_at >= TIMESTAMPTZ '2023-01-01 00:00:00
   AND committed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
 GROUP BY ALL
 """
+
+
+def activity_signals(profiles: DataFrame, events: DataFrame,
+                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Reported trend and decay of each developer's first snapshot next to measured ones.
+
+    The measured values come from the event feed (``activity_trend`` and
+    ``activity_decay`` over the 12 months before ``as_of``); both sides are one
+    row per developer before the join, so a developer with a huge share of the
+    feed is a single row here. Developers without commits in the window keep
+    null measurements.
+    """
+    from tierwise.operators.dedup import dedup_profiles
+    first = dedup_profiles(profiles.select("developer_id", "captured_at", "commit_trend_slope",
+                                           "activity_decay_lambda"))
+    slots = monthly_slots(events, as_of)
+    old, recent = period_counts()
+    measured = slots.select("developer_id", trend_slope().alias("measured_trend_slope"),
+                            decay_rate(old, recent).alias("measured_decay_lambda"))
+    j = first.join(measured, "developer_id", "left")
+    return j.select(
+        "developer_id", F.col("commit_trend_slope").alias("reported_trend_slope"),
+        "measured_trend_slope",
+        F.col("activity_decay_lambda").alias("reported_decay_lambda"), "measured_decay_lambda",
+        (F.col("measured_trend_slope") - F.col("commit_trend_slope")).alias("trend_gap"),
+        (F.col("measured_decay_lambda") - F.col("activity_decay_lambda")).alias("decay_gap"))
+
+
+ACTIVITY_SIGNALS_SQL = f"""
+WITH {_COMMITS_CTE}, m AS (
+  SELECT developer_id, sum((m - 5.5) * commits) / 143.0 AS measured_trend_slope,
+    sum(commits) FILTER (WHERE m < 6) AS a_old, sum(commits) FILTER (WHERE m >= 6) AS a_recent
+  FROM grid GROUP BY developer_id
+), p AS (
+  SELECT developer_id, commit_trend_slope, activity_decay_lambda FROM developer_profiles
+  QUALIFY row_number() OVER (PARTITION BY developer_id ORDER BY captured_at) = 1
+)
+SELECT p.developer_id, commit_trend_slope AS reported_trend_slope, measured_trend_slope,
+  activity_decay_lambda AS reported_decay_lambda,
+  CASE WHEN a_old > 0 AND a_recent > 0 THEN -ln(a_recent / a_old) END AS measured_decay_lambda,
+  measured_trend_slope - commit_trend_slope AS trend_gap,
+  (CASE WHEN a_old > 0 AND a_recent > 0 THEN -ln(a_recent / a_old) END) - activity_decay_lambda
+    AS decay_gap
+FROM p LEFT JOIN m USING (developer_id)
+"""

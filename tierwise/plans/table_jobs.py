@@ -463,6 +463,11 @@ def activity_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.activity_decay(_events(spark, data_dir))
 
 
+def activity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported trend and decay of each profile against those measured from the feed."""
+    return act.activity_signals(_profiles(spark, data_dir), _events(spark, data_dir))
+
+
 def activity_stream_counts(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Run the commit-count stream over the event files and return its result table."""
