@@ -268,3 +268,18 @@ def test_quality_summary_counts_rows_with_nulls_in_different_places(spark):
     r = prof.quality_summary(df, "t", "k").collect()[0]
     assert r["rows"] == 4 and r["duplicate_rows"] == 1 and r["duplicate_keys"] == 2
     assert r["null_cells"] == 3
+
+
+def test_results_sink_round_trip(spark, sf0001, scratch):
+    from tierwise.operators.evaluation import evaluate_predictions
+    from tierwise.sources.sinks import read_results, save_results
+    metrics = evaluate_predictions(
+        spark.read.parquet(os.path.join(sf0001, "model_predictions.parquet")))
+    for fmt in ("csv", "parquet", "json"):
+        path = os.path.join(scratch, f"metrics_{fmt}")
+        save_results(metrics, path, fmt)
+        save_results(metrics, path, fmt)
+        back = read_results(spark, path, fmt, schema=metrics.schema)
+        assert sorted(back.select(*metrics.columns).collect()) == sorted(metrics.collect())
+    with pytest.raises(ValueError):
+        save_results(metrics, os.path.join(scratch, "x"), "xlsx")
