@@ -63,12 +63,15 @@ def test_quantiles_cap_and_skew(spark):
     assert sk["skewness"] == 2.232 and sk["kurtosis"] == 4.987 and sk["recommendation"] == "log1p"
 
 
-def test_exact_quantiles_match_numpy_on_ties_and_groups(spark):
+@pytest.mark.parametrize("limit", [None, 2_000_000], ids=["bucketed", "single_task"])
+def test_exact_quantiles_match_numpy_on_ties_and_groups(spark, limit):
     rng = np.random.default_rng(3)
-    vals = rng.integers(0, 20, size=500).tolist() + [7] * 300
+    vals = rng.integers(0, 20, size=500).tolist() + [7] * 300 + rng.normal(size=400).tolist()
     groups = [i % 3 for i in range(len(vals))]
-    df = spark.createDataFrame(list(zip(groups, vals)), "g int, value long")
-    q = {r["g"]: r for r in exact_quantiles(df, ["g"], {"q1": 0.25, "q9": 0.9}).collect()}
+    df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, vals)],
+                               "g int, value double")
+    q = {r["g"]: r for r in exact_quantiles(df, ["g"], {"q1": 0.25, "q9": 0.9},
+                                            single_task_limit=limit).collect()}
     for g in range(3):
         arr = np.array([v for gg, v in zip(groups, vals) if gg == g], dtype=float)
         assert q[g]["q1"] == pytest.approx(np.quantile(arr, 0.25))
@@ -84,12 +87,18 @@ def test_percentile_rank_average_ties(spark):
     assert percentile_rank(one, "v").collect()[0]["pct"] == 1.0
 
 
-def test_percentile_rank_survives_repartition(spark):
+def test_percentile_rank_survives_repartition_and_matches_both_paths(spark):
     rng = np.random.default_rng(1)
-    data = [(int(v),) for v in rng.integers(0, 50, 2000)]
+    data = [(int(v),) for v in rng.integers(0, 50, 2000)] + [(int(v),) for v in
+                                                             rng.integers(0, 10**6, 3000)]
     a = percentile_rank(spark.createDataFrame(data, "v long"), "v")
-    b = percentile_rank(spark.createDataFrame(data, "v long").repartition(13), "v")
+    b = percentile_rank(spark.createDataFrame(data, "v long").repartition(13), "v",
+                        single_task_limit=None)
     assert sorted(a.collect()) == sorted(b.collect())
+    vals = np.array([d[0] for d in data])
+    for row in a.limit(50).collect():
+        below, ties = (vals < row["v"]).sum(), (vals == row["v"]).sum()
+        assert row["pct"] == pytest.approx((below + (ties + 1) / 2) / len(vals))
 
 
 def test_gini_three_equal_classes(spark):

@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
 
+# Largest number of distinct values per group ranked in a single window task.
+SINGLE_TASK_LIMIT = 2_000_000
+
 
 def _with_group(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str], bool]:
     if groups:
@@ -32,16 +35,32 @@ def _with_group(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str],
 
 
 def value_counts_with_offsets(long_df: DataFrame, groups: list[str], value: str = "value",
-                              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                              buckets: int = DEFAULT_BUCKETS,
+                              single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
     """Distinct non-null values per group with their multiplicity and offsets.
 
     Returns ``groups + [value, cnt, below, n]`` where ``below`` counts the
     group's values strictly smaller than ``value`` and ``n`` its non-null values.
+
+    The distinct-value count of the largest group is measured first (one
+    aggregation): up to ``single_task_limit`` values per group, one window
+    per group ranks them; beyond it the bucketed path spreads every group
+    over many tasks. Both give the same exact result.
     """
     df, keys, synthetic = _with_group(long_df.select(*groups, value), groups)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value)
               .agg(F.count(F.lit(1)).alias("cnt")))
+    if single_task_limit:
+        largest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if largest <= single_task_limit:
+            per_group = Window.partitionBy(*keys)
+            ordered = per_group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+            out = counts.select(
+                *keys, value, "cnt",
+                F.coalesce(F.sum("cnt").over(ordered), F.lit(0)).cast("long").alias("below"),
+                F.sum("cnt").over(per_group).cast("long").alias("n"))
+            return out.drop("_all") if synthetic else out
     probs = [i / buckets for i in range(1, buckets)]
     bounds = (counts.groupBy(*keys)
               .agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000)
@@ -76,13 +95,15 @@ def average_tie_pct(below: str = "below", cnt: str = "cnt", n: str = "n") -> F.C
 
 
 def percentile_rank_long(long_df: DataFrame, groups: list[str], value: str = "value",
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         buckets: int = DEFAULT_BUCKETS,
+                         single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
     """Value -> average-tie percentile rank per group: ``groups + [value, pct]``."""
-    ranked = value_counts_with_offsets(long_df, groups, value, buckets)
+    ranked = value_counts_with_offsets(long_df, groups, value, buckets, single_task_limit)
     return ranked.select(*groups, value, average_tie_pct().alias("pct"))
 
 
-def percentile_rank(df: DataFrame, column: str, out: str = "pct") -> DataFrame:
+def percentile_rank(df: DataFrame, column: str, out: str = "pct",
+                    single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
     """Add the average-tie percentile rank of ``column`` over the whole table.
 
     Nulls get null and are not counted. The value -> pct map has one row per
@@ -90,20 +111,22 @@ def percentile_rank(df: DataFrame, column: str, out: str = "pct") -> DataFrame:
     its measured size is under the broadcast threshold and otherwise keeps a
     shuffle join whose skewed partitions (a hot value) it splits.
     """
-    ranks = percentile_rank_long(df.select(F.col(column).alias("_v")), [], "_v")
+    ranks = percentile_rank_long(df.select(F.col(column).alias("_v")), [], "_v",
+                                 single_task_limit=single_task_limit)
     joined = df.join(ranks.withColumnRenamed("pct", out), df[column] == F.col("_v"), "left")
     return joined.drop("_v")
 
 
 def exact_quantiles(long_df: DataFrame, groups: list[str], probs: dict[str, float],
-                    value: str = "value", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    value: str = "value", buckets: int = DEFAULT_BUCKETS,
+                    single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
     """Linearly interpolated quantiles per group: ``groups + list(probs)``.
 
     For sorted non-null values x0..x(n-1) and h = p*(n-1) the quantile is
     x[floor h] + (h - floor h) * (x[floor h + 1] - x[floor h]). Groups with no
     values are absent.
     """
-    cum = value_counts_with_offsets(long_df, groups, value, buckets)
+    cum = value_counts_with_offsets(long_df, groups, value, buckets, single_task_limit)
     df, keys, synthetic = _with_group(cum, groups)
     v = F.col(value).cast("double")
     aggs = []
