@@ -148,7 +148,7 @@ def logistic_regression(data: PreparedData, c: float = 1.0, max_iter: int = 1000
     """
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, family="multinomial",
                             maxIter=max_iter, regParam=1.0 / (c * max(data.n_train, 1)),
-                            elasticNetParam=0.0, standardization=False, tol=1e-8)
+                            elasticNetParam=0.0, standardization=False, tol=1e-6)
     return lr.fit(data.train)
 
 
