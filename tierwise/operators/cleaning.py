@@ -6,9 +6,6 @@ is also usable alone.
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass, field
-
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +15,6 @@ from tierwise.operators.dedup import dedup_profiles
 from tierwise.operators.ranking import exact_quantiles, unpivot_columns
 from tierwise.schema import HEAVY_COUNTERS
 
-log = logging.getLogger(__name__)
-
 NULL_LABEL = "nan"
 
 
@@ -202,16 +197,6 @@ FROM labels
 
 # -- clean_profiles ----------------------------------------------------------
 
-@dataclass
-class CleaningReport:
-    """What each cleaning step changed."""
-    rows_in: int = 0
-    removed_inactive: int = 0
-    removed_repeats: int = 0
-    caps: list[dict] = field(default_factory=list)
-    nulls_filled: dict[str, int] = field(default_factory=dict)
-
-
 def clean_profiles(profiles: DataFrame, q: float = 0.99,
                    encoder: StringIndexerModel | None = None) -> DataFrame:
     """Drop inactive, keep first snapshots, cap tails, fill nulls, encode language.
@@ -228,22 +213,6 @@ def clean_profiles(profiles: DataFrame, q: float = 0.99,
     return apply_language_encoder(filled, model)
 
 
-def clean_profiles_report(profiles: DataFrame, q: float = 0.99) -> CleaningReport:
-    """Counts behind ``clean_profiles`` (runs a few small jobs)."""
-    report = CleaningReport()
-    report.rows_in = profiles.count()
-    active = drop_inactive(profiles)
-    n_active = active.count()
-    report.removed_inactive = report.rows_in - n_active
-    first = dedup_profiles(active)
-    report.removed_repeats = n_active - first.count()
-    caps_report, capped = winsorize_upper(first, HEAVY_COUNTERS, q)
-    report.caps = [r.asDict() for r in caps_report.collect()]
-    report.nulls_filled = {r["column"]: r["null_count"] for r in null_counts(capped).collect()}
-    log.info("cleaning: %s", report)
-    return report
-
-
 def _clean_profiles_sql() -> str:
     from tierwise.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
     caps = ", ".join(f"quantile_cont({c}, 0.99)::DOUBLE AS cap_{c}" for c in HEAVY_COUNTERS)
