@@ -117,3 +117,24 @@ def test_pca_ratios(spark, prepared):
     assert np.allclose(ratios, expected[:10], atol=1e-8)
     needed = int(np.argmax(np.cumsum(expected) >= 0.8) + 1)
     assert out[0]["components_for_80"] == needed
+
+
+def test_permutation_drops_ignore_unused_features(spark, prepared):
+    from tierwise.plans.training import permutation_drops
+    model = clf.logistic_regression(prepared)
+    used = FEATURES_33[:3]
+
+    def predict(df):
+        # Score with the first three features only: the rest must get zero drops.
+        from pyspark.ml.functions import array_to_vector, vector_to_array
+        arr = vector_to_array("features")
+        keep = F.array(*[arr[i] if i < 3 else F.lit(0.0) for i in range(len(FEATURES_33))])
+        return clf.to_predictions(model.transform(df.withColumn("features",
+                                                               array_to_vector(keep))))
+
+    out = {r["feature"]: r for r in permutation_drops(prepared.test, FEATURES_33, predict,
+                                                       repeats=2).collect()}
+    assert len(out) == len(FEATURES_33)
+    for f in FEATURES_33[3:]:
+        assert out[f]["importance_mean"] == 0.0 and out[f]["importance_std"] == 0.0
+    assert max(out[f]["importance_mean"] for f in used) > 0.0

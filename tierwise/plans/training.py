@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -190,25 +191,25 @@ def tree_importance(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .unionByName(_ranked_importance(spark, "gbm", gbm.feature_importances(), top_n))
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           repeats: int = 5, seed: int = 42) -> DataFrame:
-    """Mean and population std of the macro-F1 drop when one feature is shuffled.
+def permutation_drops(test: DataFrame, features: list[str],
+                      predict: Callable[[DataFrame], DataFrame], repeats: int = 5,
+                      seed: int = 42) -> DataFrame:
+    """``feature, importance_mean, importance_std, rank`` for any predictor.
 
-    All feature x repeat permutations are scored in one job: the test rows
-    are replicated per (feature, repeat), each copy is ranked by its own key
-    hash (bucketed ranks, no global sort), and the permuted value of row i is
-    fetched from the row holding rank i by an equi-join.
+    ``test`` has ``developer_id``, ``developer_tier`` and the scaled feature
+    columns; ``predict`` maps rows with a ``features`` vector to predictions.
+    All feature x repeat permutations are scored in one job: the test rows are
+    replicated per (feature, repeat), each copy is ranked by its own key hash
+    (bucketed ranks, no global sort), and row i takes the permuted value from
+    the row holding rank i through an equi-join.
     """
-    base = _out(spark, out_dir, "permutation_importance")
-    data = tier_data(spark, data_dir, base)
-    model = clf.rbf_svm(data, c=10.0, gamma="scale")
-    test = data.test.select(KEY, LABEL, *FEATURES_33).cache()
-    baseline = ev.evaluate_predictions(_labelled(model.predictions(
-        test.withColumn("features", array_to_vector(F.array(*FEATURES_33)))), "base"),
-        places=None).collect()[0]["f1_macro"]
+    spark = test.sparkSession
+    test = test.select(KEY, LABEL, *features).cache()
+    assembled = test.withColumn("features", array_to_vector(F.array(*features)))
+    baseline = ev.evaluate_predictions(_labelled(predict(assembled), "base"),
+                                       places=None).collect()[0]["f1_macro"]
     groups = spark.createDataFrame([(g, f, r) for g, (f, r) in enumerate(
-        (f, r) for f in range(len(FEATURES_33)) for r in range(repeats))],
-        "g int, f int, r int")
+        (f, r) for f in range(len(features)) for r in range(repeats))], "g int, f int, r int")
     pos = rank_within_class(test.withColumn("_all", F.lit(0))
                             .withColumn("_h", key_hash(seed, KEY)), "_all", "_h") \
         .select(KEY, F.col("_rank").alias("pos"))
@@ -216,28 +217,36 @@ def permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | No
     shuffled = rank_within_class(
         long.withColumn("_h", key_hash(seed + 1, F.col("g").cast("string"), F.col(KEY))),
         "g", "_h").select("g", F.col("_rank").alias("pos"),
-                          F.col("f").alias("_sf"), F.array(*FEATURES_33).alias("_src"))
+                          F.col("f").alias("_sf"), F.array(*features).alias("_src"))
     donor = shuffled.select("g", "pos", F.element_at("_src", F.col("_sf") + 1).alias("_new"))
     permuted = long.join(donor, ["g", "pos"])
-    arr = F.transform(F.array(*FEATURES_33),
+    arr = F.transform(F.array(*features),
                       lambda x, i: F.when(i == F.col("f"), F.col("_new")).otherwise(x))
-    feats_df = permuted.select(F.concat_ws(":", F.col("g"), F.col(KEY)).alias("_gk"),
-                               F.col("g"), LABEL, array_to_vector(arr).alias("features"))
-    preds = model.predictions(feats_df.withColumnRenamed("_gk", KEY), key=KEY)
-    preds = preds.withColumn("model", F.split(F.col(KEY), ":")[0])
+    rows = permuted.select(F.concat_ws(":", F.col("g"), F.col(KEY)).alias(KEY), LABEL,
+                           array_to_vector(arr).alias("features"))
+    preds = predict(rows).withColumn("model", F.split(F.col(KEY), ":")[0])
     f1 = ev.evaluate_predictions(preds, places=None).select(
         F.col("model").cast("int").alias("g"), "f1_macro")
     drops = f1.join(F.broadcast(groups), "g").select(
         "f", (F.lit(baseline) - F.col("f1_macro")).alias("drop"))
     stats = drops.groupBy("f").agg(F.avg("drop").alias("importance_mean"),
                                    F.stddev_pop("drop").alias("importance_std"))
-    names = spark.createDataFrame(list(enumerate(FEATURES_33)), "f int, feature string")
+    names = spark.createDataFrame(list(enumerate(features)), "f int, feature string")
     out = stats.join(F.broadcast(names), "f")
     rank = Window.orderBy(F.col("importance_mean").desc(), F.col("feature"))
     return out.select("feature", "importance_mean", "importance_std",
                       F.row_number().over(rank).cast("int").alias("rank"))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           repeats: int = 5, seed: int = 42) -> DataFrame:
+    """Macro-F1 drop of the RBF SVM when each of the 33 features is shuffled."""
+    base = _out(spark, out_dir, "permutation_importance")
+    data = tier_data(spark, data_dir, base)
+    model = clf.rbf_svm(data, c=10.0, gamma="scale")
+    return permutation_drops(data.test, FEATURES_33, model.predictions, repeats, seed)
+
+
 # -- the regularised network -------------------------------------------------
 
 def _export_rows(spark: SparkSession, data_dir: str):
