@@ -112,3 +112,9 @@ def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array
     """An Arrow list column with ``counts[i]`` of the values in row ``i``."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values).cast(kind))
+
+
+def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct word, and for every word the number of its distinct one."""
+    _, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    return first, number
