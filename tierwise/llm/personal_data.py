@@ -10,6 +10,7 @@ soft labels of a naive Bayes classifier over features of the span, which decides
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,14 +78,18 @@ def spans_of(text: Column, pattern: str, valid) -> Column:
     return F.aggregate(both, start, step, lambda state: state["found"])
 
 
-def base_spans(docs: DataFrame) -> DataFrame:
-    """One column of spans for each kind with a checked form, and of other numbers."""
+def base_spans(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One column of spans for each kind with a checked form, and of other numbers.
+
+    The columns to keep go along as one struct, ``kept``.
+    """
     text, none = F.col("text"), F.array().cast(f"array<{SPAN}>")
     has_digit = text.rlike("[0-9]")
     found = {kind: F.when(has_digit if not sign else F.contains(text, F.lit(sign)) & (has_digit | (kind == "email")),
                           spans_of(text, pattern, valid)).otherwise(none)
              for kind, (pattern, sign, valid) in BASE.items()}
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                       F.struct(F.lit(0).alias("_"), *keep).alias("kept"))
     docs = docs.withColumns(found | {"number": F.when(
         text.rlike("[0-9][0-9 ().-]{5,}[0-9]"), spans_of(text, NUMBER, _mail_ok)).otherwise(none)})
     taken = F.concat(*[F.col(k) for k in BASE])
@@ -172,20 +177,21 @@ def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda s: s["kind"] == kind)
 
 
-def find_personal_data(docs: DataFrame, least_odds: float = LEAST_ODDS) -> DataFrame:
+def find_personal_data(docs: DataFrame, least_odds: float = LEAST_ODDS, keep: Sequence[str] = ()) -> DataFrame:
     """Spans of personal data in each document: ``doc_id, text, spans``.
 
-    ``docs`` needs ``doc_id, text``; other columns are not read. ``spans`` is an array of
+    ``docs`` needs ``doc_id, text``; of its other columns those in ``keep`` follow. ``spans`` is an array of
     ``kind, start, end`` (code points, end exclusive) in order of kind and start. Null
     texts become empty and have none; repeated rows get equal spans; an empty table
     gives an empty one.
     """
-    found = stored(base_spans(docs), "number-spans")
+    found = stored(base_spans(docs, keep), "number-spans")
     odds = train_span_classifier(found)
     personal = [k for k, v in sorted(odds.items()) if v >= least_odds]
     spans = [_named(F.col(kind), kind) for kind in BASE]
     spans.append(_named(F.filter("number", lambda s: _features(s).isin(personal)), "number"))
-    return found.select("doc_id", "text", F.concat(*spans).alias("spans"))
+    return found.select("doc_id", "text", F.concat(*spans).alias("spans"),
+                        *[F.col("kept")[name].alias(name) for name in keep])
 
 
 def masked(text: Column, spans: Column) -> Column:
