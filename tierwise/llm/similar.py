@@ -270,7 +270,8 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
     placed = blocks.join(sizes, "block").withColumn(
         "chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-    sets = docs.join(placed, "doc_id").mapInArrow(
+    # The list of blocks grows with the documents, so it is never sent to all tasks.
+    sets = docs.join(placed.hint("merge"), "doc_id").mapInArrow(
         _sets(shingle), "doc_id long, block long, chunk int, chunks int, grams array<long>")
     tiles = (stored(sets, "shingle-sets").dropDuplicates(["doc_id"])
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
