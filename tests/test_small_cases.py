@@ -63,15 +63,13 @@ def test_quantiles_cap_and_skew(spark):
     assert sk["skewness"] == 2.232 and sk["kurtosis"] == 4.987 and sk["recommendation"] == "log1p"
 
 
-@pytest.mark.parametrize("limit", [None, 2_000_000], ids=["bucketed", "single_task"])
-def test_exact_quantiles_match_numpy_on_ties_and_groups(spark, limit):
+def test_exact_quantiles_match_numpy_on_ties_and_groups(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 20, size=500).tolist() + [7] * 300 + rng.normal(size=400).tolist()
     groups = [i % 3 for i in range(len(vals))]
     df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, vals)],
                                "g int, value double")
-    q = {r["g"]: r for r in exact_quantiles(df, ["g"], {"q1": 0.25, "q9": 0.9},
-                                            single_task_limit=limit).collect()}
+    q = {r["g"]: r for r in exact_quantiles(df, ["g"], {"q1": 0.25, "q9": 0.9}).collect()}
     for g in range(3):
         arr = np.array([v for gg, v in zip(groups, vals) if gg == g], dtype=float)
         assert q[g]["q1"] == pytest.approx(np.quantile(arr, 0.25))
@@ -87,13 +85,12 @@ def test_percentile_rank_average_ties(spark):
     assert percentile_rank(one, "v").collect()[0]["pct"] == 1.0
 
 
-def test_percentile_rank_survives_repartition_and_matches_both_paths(spark):
+def test_percentile_rank_survives_repartition(spark):
     rng = np.random.default_rng(1)
     data = [(int(v),) for v in rng.integers(0, 50, 2000)] + [(int(v),) for v in
                                                              rng.integers(0, 10**6, 3000)]
     a = percentile_rank(spark.createDataFrame(data, "v long"), "v")
-    b = percentile_rank(spark.createDataFrame(data, "v long").repartition(13), "v",
-                        single_task_limit=None)
+    b = percentile_rank(spark.createDataFrame(data, "v long").repartition(13), "v")
     assert sorted(a.collect()) == sorted(b.collect())
     vals = np.array([d[0] for d in data])
     for row in a.limit(50).collect():
@@ -258,14 +255,14 @@ def test_unpivot_keeps_nulls(spark):
 
 def test_job_reports(spark, sf0001):
     from tierwise.plans import table_jobs
-    kept = table_jobs.drop_inactive(spark, sf0001, report=True).count()
+    kept = table_jobs.drop_inactive(spark, sf0001).count()
     rep = table_jobs.report("drop_inactive")
     total = spark.read.parquet(os.path.join(sf0001, "developer_profiles.parquet")).count()
     assert rep["rows_in"] == total and rep["rows_out"] == kept
-    table_jobs.dedup_events(spark, sf0001, report=True)
+    table_jobs.dedup_events(spark, sf0001)
     rep = table_jobs.report("dedup_events")
     assert rep["removed"] > 0 and rep["rows_out"] > 0
-    table_jobs.build_feature_matrix(spark, sf0001, report=True)
+    table_jobs.build_feature_matrix(spark, sf0001)
     rep = table_jobs.report("build_feature_matrix")
     assert rep["skipped"] == ["tech_diversity", "quality_volume_ratio", "collab_index",
                               "recent_activity_ratio"] and rep["shape"][1] == 29

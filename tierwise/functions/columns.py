@@ -65,3 +65,9 @@ def pearson_r(a: Column | str, b: Column | str) -> Column:
     r = F.try_divide(F.covar_pop(xp, yp), F.stddev_pop(xp) * F.stddev_pop(yp))
     varying = (F.min(xp) < F.max(xp)) & (F.min(yp) < F.max(yp))
     return F.when((F.count(xp) >= 2) & varying, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

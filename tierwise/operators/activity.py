@@ -10,8 +10,7 @@ large share of it, so every step is a map-side-combined aggregation:
 3. trend and decay are arithmetic over those 12 slots, so the zero-filled
    month grid never has to be joined.
 
-The session time zone must be UTC (``tierwise.session.build_session`` sets
-it): months are calendar months in UTC.
+Months are calendar months in UTC, whatever the session's time zone.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.dedup import earliest_per_key
+from tierwise.functions.columns import utc_date
+from tierwise.operators.dedup import dedup_profiles, earliest_per_key
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 EVENT_COUNT_COLUMNS = ["event_id", "developer_id", "event_type", "committed_at", "ingested_at"]
@@ -53,8 +53,8 @@ def monthly_slots(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     commits = first.where((F.col("event_type") == event_type)
                           & (F.col("committed_at") >= _ts(start))
                           & (F.col("committed_at") < _ts(as_of)))
-    idx = ((F.year("committed_at") - start.year) * 12
-           + F.month("committed_at") - start.month)
+    day = utc_date("committed_at")
+    idx = (F.year(day) - start.year) * 12 + F.month(day) - start.month
     with_idx = commits.select("developer_id", idx.alias("_m"))
     return with_idx.groupBy("developer_id").agg(
         *[F.count_if(F.col("_m") == i).cast("long").alias(f"m{i}") for i in range(months)])
@@ -203,7 +203,6 @@ def activity_signals(profiles: DataFrame, events: DataFrame,
     feed is a single row here. Developers without commits in the window keep
     null measurements.
     """
-    from tierwise.operators.dedup import dedup_profiles
     first = dedup_profiles(profiles.select("developer_id", "captured_at", "commit_trend_slope",
                                            "activity_decay_lambda"))
     slots = monthly_slots(events, as_of)

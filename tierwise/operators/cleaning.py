@@ -85,7 +85,8 @@ def winsorize_upper(df: DataFrame, columns: list[str] | None = None,
     over = (long.join(F.broadcast(caps), "column")
             .groupBy("column")
             .agg(F.count_if(F.col("value") > F.col("cap")).alias("rows_capped")))
-    report = (caps.join(over, "column", "left")
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    report = (listed.join(caps, "column", "left").join(over, "column", "left")
               .select("column", "cap",
                       F.coalesce("rows_capped", F.lit(0)).cast("long").alias("rows_capped")))
     return report, apply_caps(df, caps, columns)

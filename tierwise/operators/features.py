@@ -80,7 +80,7 @@ def composite_signal_columns() -> dict[str, Column]:
                                       ln1p(F.col("total_repos") + 1)), 0, 5),
         "recent_activity_ratio": clip(
             safe_div(F.col("commits_last_90d"),
-                     safe_div(tc, F.greatest(F.lit(4.0) * years, F.lit(1.0))) + 1), 0, 10),
+                     safe_div(tc, F.when(years.isNotNull(), F.greatest(F.lit(4.0) * years, F.lit(1.0)))) + 1), 0, 10),
     }
 
 
@@ -216,7 +216,8 @@ def _sql_features(rounded: bool, composites: bool, skip_null_flags: bool = False
             "collab_index": clip_sql("ln(1.0 + pull_requests_merged + issues_closed) / "
                                      "ln(2.0 + total_repos)", 0, 5),
             "recent_activity_ratio": clip_sql(
-                "commits_last_90d / (total_commits / greatest(4 * years_active, 1.0) + 1)", 0, 10),
+                "commits_last_90d / (total_commits / CASE WHEN years_active IS NOT NULL "
+                "THEN greatest(4 * years_active, 1.0) END + 1)", 0, 10),
         })
     return feats
 

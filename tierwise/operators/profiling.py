@@ -183,7 +183,7 @@ def gini_impurity(df: DataFrame, label: str = LABEL) -> DataFrame:
     """1 - sum p_k^2 over label shares; balanced when above 0.6."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("c"))
     g = counts.agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("classes"),
-                   F.sum(F.col("c") * F.col("c")).alias("sq"))
+                   F.sum(F.col("c").cast("double") ** 2).alias("sq"))
     gini = F.lit(1.0) - F.col("sq") / (F.col("rows").cast("double") ** 2)
     return g.select(F.col("rows").cast("long"), F.col("classes").cast("int"),
                     round_half_even(gini, 4).alias("gini"), (gini > 0.6).alias("balanced"))
@@ -315,9 +315,10 @@ def iqr_outliers(df: DataFrame, columns: list[str] | None = None, k: float = 3.0
                               | (F.col("value") > F.col("upper"))).alias("outliers"),
                    F.count(F.lit(1)).alias("_n")))
     order = _column_list(df.sparkSession, columns)
-    return (fences.join(counts, "column").join(F.broadcast(order), "column").orderBy("_pos")
+    # A column without values keeps its row, with null fences and no outliers.
+    return (F.broadcast(order).join(fences, "column", "left").join(counts, "column", "left").orderBy("_pos")
             .select("column", "q1", "q3", "lower", "upper",
-                    F.col("outliers").cast("long"),
+                    F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"),
                     round_half_even(F.col("outliers") / F.col("_n"), 4).alias("outlier_share")))
 
 
@@ -494,7 +495,7 @@ def linear_association(pairs: DataFrame, x: str, y: str) -> DataFrame:
     s = s.withColumn("icpt", F.col("my") - F.col("slope") * F.col("mx"))
     ok = (F.col("n") >= 3) & F.col("varying")
     r = F.when(ok, F.col("r"))
-    t = r * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - r * r))
+    t = r * F.sqrt(F.try_divide(F.col("n") - 2, F.lit(1.0) - r * r))
     p = F.when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(_t_pvalue(t, F.col("n") - 2))
     return s.select(
         F.col("n").cast("long"), r.alias("r"), F.when(r.isNotNull(), p).alias("p_value"),

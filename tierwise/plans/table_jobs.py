@@ -34,7 +34,7 @@ from tierwise.streaming import activity_stream as stream
 
 log = logging.getLogger(__name__)
 
-# The last report of each job run with ``report=True``, by job name.
+# The last report of each job run, by job name.
 REPORTS: dict[str, dict] = {}
 
 
@@ -50,7 +50,7 @@ def _removal(job: str, before: DataFrame, after: DataFrame) -> None:
 
 
 def report(job: str) -> dict:
-    """The report of the last run of ``job`` with ``report=True``."""
+    """The report of the last run of ``job``."""
     return REPORTS.get(job, {})
 
 
@@ -72,7 +72,7 @@ def _manifest(spark: SparkSession, data_dir: str, feature_set: str) -> list[str]
 
 # -- loading and mapping ----------------------------------------------------
 
-def load_profiles(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+def load_profiles(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
     """Profiles read through the typed loader; ``report`` adds rows, columns, rows per tier."""
     df = prof_src.load_profiles(spark, table_path(data_dir, "developer_profiles"))
     if report:
@@ -107,7 +107,7 @@ def primary_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- cleaning ---------------------------------------------------------------
 
-def drop_inactive(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+def drop_inactive(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
     """Active profiles; ``report`` counts the removed rows."""
     profiles = _profiles(spark, data_dir)
     out = cln.drop_inactive(profiles)
@@ -116,7 +116,7 @@ def drop_inactive(spark: SparkSession, data_dir: str, report: bool = False) -> D
     return out
 
 
-def dedup_profiles(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+def dedup_profiles(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
     """First snapshots; ``report`` counts the removed rows."""
     profiles = _profiles(spark, data_dir)
     out = first_snapshots(profiles)
@@ -188,7 +188,7 @@ def feature_set_export(spark: SparkSession, data_dir: str,
     return fe.select_features(written, features)
 
 
-def build_feature_matrix(spark: SparkSession, data_dir: str, report: bool = False
+def build_feature_matrix(spark: SparkSession, data_dir: str, report: bool = True
                          ) -> DataFrame:
     requested = _manifest(spark, data_dir, "set_33") or FEATURES_33
     engineered = fe.engineer_features_28(cln.clean_profiles(_profiles(spark, data_dir)))
@@ -319,9 +319,18 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return smp.sample_rows(_profiles(spark, data_dir))
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return smp.fit_standard_scaler(fe.engineer_features_33(_profiles(spark, data_dir)),
-                                   FEATURES_33)
+def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the scaler on all rows; write its statistics and the scaled rows.
+
+    Returns the statistics as written under ``scaler``; the rows are under ``scaled``.
+    """
+    base = _out(spark, out_dir, "standard_scale")
+    rows = fe.engineer_features_33(_profiles(spark, data_dir))
+    smp.fit_standard_scaler(rows, FEATURES_33).write.parquet(os.path.join(base, "scaler"))
+    stats = spark.read.parquet(os.path.join(base, "scaler"))
+    fitted = {r["feature"]: (r["mean"], r["std"]) for r in stats.collect()}
+    smp.apply_standard_scaler(rows, fitted, FEATURES_33).write.parquet(os.path.join(base, "scaled"))
+    return stats
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,7 +451,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "commit_events")
 
 
-def dedup_events(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+def dedup_events(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
     """First deliveries; ``report`` counts the rows removed as repeats."""
     events = _events(spark, data_dir)
     out = act.dedup_events(events)

@@ -52,6 +52,7 @@ def load_profiles(spark: SparkSession, path: str, fmt: str | None = None,
     fmt = fmt or ("csv" if path.rstrip("/").endswith((".csv", ".txt", ".tsv")) else "parquet")
     if fmt == "csv":
         df = (spark.read.option("header", True).option("sep", delimiter)
+              .option("quote", '"').option("escape", '"').option("multiLine", True)
               .option("emptyValue", None).option("nullValue", "")
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
@@ -65,6 +66,7 @@ def load_profiles(spark: SparkSession, path: str, fmt: str | None = None,
 def write_profiles_csv(df: DataFrame, path: str) -> None:
     """Write a profile table as comma-separated text with a header row."""
     (df.write.mode("overwrite").option("header", True)
+     .option("quote", '"').option("escape", '"')
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

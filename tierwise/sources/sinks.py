@@ -17,7 +17,7 @@ def save_results(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwr
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
     writer = df.write.mode(mode)
     if fmt == "csv":
-        (writer.option("header", True)
+        (writer.option("header", True).option("quote", '"').option("escape", '"')
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(path))
@@ -31,7 +31,8 @@ def save_results(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwr
 def read_results(spark, path: str, fmt: str = "csv", schema=None) -> DataFrame:
     """Read a table written by :func:`save_results` (CSV with the given schema or as text)."""
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        reader = spark.read.option("header", True).option("quote", '"').option("escape", '"') \
+            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False) \
             .option("ignoreTrailingWhiteSpace", False)
         return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     if fmt == "parquet":

@@ -24,6 +24,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from tierwise.functions.columns import utc_date
 from pyspark.sql import types as T
 
 EVENT_SCHEMA = T.StructType([
@@ -68,7 +70,7 @@ def commit_count_stream(events: DataFrame, settings: StreamSettings) -> DataFram
                .dropDuplicatesWithinWatermark(["event_id"]))
     commits = deduped.where(F.col("event_type") == settings.event_type)
     return (commits.groupBy("developer_id",
-                            F.to_date(F.date_trunc("month", "committed_at")).alias("month"))
+                            F.trunc(utc_date("committed_at"), "month").alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("commits")))
 
 
