@@ -89,9 +89,12 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_docs: int = S
     ``und`` and score 0; so do all where nothing is labelled. Repeated rows get equal
     labels; an empty table gives an empty one.
     """
-    sample = (labelled.where("text is not null and lang is not null").select("text", "lang")
-              .orderBy(F.xxhash64("text"), "lang").limit(sample_docs).collect())
-    sample = [(r["text"], r["lang"]) for r in sample if r["text"].split()]
+    # Only hashes are ranked, so no more than the sample's texts reach the driver.
+    rows = (labelled.where("text is not null and lang is not null")
+            .select("text", "lang", F.xxhash64("text").alias("mark")))
+    last = rows.select("mark").distinct().orderBy("mark").limit(sample_docs).agg(F.max("mark")).first()[0]
+    sample = rows.where(F.col("mark") <= F.lit(last)).groupBy("mark", "lang").agg(F.first("text").alias("text"))
+    sample = [(r["text"], r["lang"]) for r in sorted(sample.collect()) if r["text"].split()]
     docs = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
     if not sample:
