@@ -6,6 +6,8 @@ All texts are made up for the tests.
 import os
 import random
 import re
+from collections import Counter
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from tierwise.llm.quality_rules import apply_quality_rules
 from tierwise.llm.repeats import remove_repeats
 from tierwise.llm.similar import similar_groups
 from tierwise.llm.toxicity import restore, score_toxicity
+from tierwise.llm.word_model import gram_weights, pair_counts, text_bits
 from tierwise.llm.words import cut_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, kept string, number int"
@@ -226,9 +229,50 @@ def test_disguised_insults_are_found(spark, none):
     assert (restore("idiiiiot!!", cost), restore("table", cost)) == ("idiot", "table")
 
 
-def test_letter_model_is_a_distribution_and_rejects_noise(spark, docs, none):
+def test_letter_model_is_a_distribution(docs):
     cost = kneser_ney(gram_counts(docs, 3), 3)
     assert (2.0 ** -cost.reshape(-1, SYMBOLS)).sum(1) == pytest.approx(1, abs=1e-4)
+
+
+def _brute_force_model(texts):
+    """Chance of a word after another (or None), and all words that the model knows."""
+    pairs = Counter(p for t in texts if (w := _split(t)) for p in zip(w, [*w[1:], "</end>"]))
+    after = Counter(second for _, second in pairs)
+
+    def discount(counts):
+        n = [0] + [max(1, sum(c == k for c in counts.values())) for k in range(1, 5)]
+        y = n[1] / (n[1] + 2 * n[2])
+        d = [0] + [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k) for k in (1, 2, 3)]
+        return lambda c: d[min(c, 3)]
+
+    off, off_after = discount(pairs), discount(after)
+    unknown = sum(map(off_after, after.values())) / len(pairs) / (len(after) + 1)
+
+    def chance(first, second):
+        alone = (after[second] - off_after(after[second])) / len(pairs) + unknown
+        seen = {p: n for p, n in pairs.items() if p[0] == first}
+        if not seen:
+            return alone
+        n, total = seen.get((first, second), 0), sum(seen.values())
+        return (n - off(n)) / total + sum(map(off, seen.values())) / total * alone
+    return chance, set(after)
+
+
+def test_word_model_matches_brute_force(spark):
+    rng = random.Random(8)
+    learnt = [_text(rng, rng.randrange(1, 40), 30) for _ in range(25)] + [None, "", " \n"]
+    asked = learnt[:5] + ["w1 w2 w3", "w1 new w2", "new", "w7 w7 w7", None, ""]
+    chance, known = _brute_force_model(learnt)
+    assert sum(chance("w1", w) for w in known) + chance("w1", "new") == pytest.approx(1)
+    weights, unknown = gram_weights(pair_counts(spark.createDataFrame([(t,) for t in learnt], "text string")))
+    rows = text_bits(spark.createDataFrame(list(enumerate(asked)), "key long, text string"), weights, unknown).collect()
+    assert {r["key"]: r["words"] for r in rows} == {k: len(_split(t)) + 1 for k, t in enumerate(asked) if _split(t)}
+    for r in rows:
+        words = [None, *_split(asked[r["key"]]), "</end>"]
+        assert r["bits"] == pytest.approx(-sum(log2(chance(a, b)) for a, b in zip(words, words[1:])))
+
+
+def test_fluency_rejects_noise(spark, none):
     rng = random.Random(7)
     good = [" ".join(rng.choices(["river", "stone", "garden", "window", "little"], k=60)) for _ in range(80)]
     noise = "".join(rng.choices("qxzjkvw%&# ", k=500))
