@@ -37,3 +37,20 @@ def test_stream_resumes_without_loss_or_double_counting(spark, sf001, scratch):
     assert first["rows_seen"] + second["rows_seen"] == len(events)
     assert first["rows_out_of_range"] + second["rows_out_of_range"] > 0
     assert_same(read_commit_counts(spark, out), ACTIVITY_STREAM_COUNTS_SQL, sf001)
+
+
+def test_clock_report_covers_more_batches_than_spark_remembers(spark, scratch):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        source = os.path.join(scratch, "feed")
+        for day in range(1, 7):
+            year = 1970 if day == 1 else 2024
+            spark.sql(f"""SELECT {day}L event_id, 'dev' developer_id, 'commit' event_type,
+                          TIMESTAMP '{year}-05-0{day} 12:00:00' committed_at""") \
+                .coalesce(1).write.mode("append").parquet(source)
+        out = os.path.join(scratch, "out")
+        report = run_commit_count_stream(spark, source, out, os.path.join(scratch, "ckpt"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert report == {"rows_seen": 6, "rows_out_of_range": 1, "batches": 6}
+    assert [r["commits"] for r in read_commit_counts(spark, out).collect()] == [5]

@@ -116,18 +116,6 @@ def activity_decay(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF, months: in
                         decay_rate(old, recent, delta_t).alias("activity_decay_lambda"))
 
 
-def monthly_commit_counts(events: DataFrame, start: dt.date = dt.date(2023, 1, 1),
-                          end: dt.date = DEFAULT_AS_OF, event_type: str = "commit") -> DataFrame:
-    """``developer_id, month, commits`` (distinct events) for months with commits in [start, end)."""
-    first = dedup_events(events, EVENT_COUNT_COLUMNS)
-    commits = first.where((F.col("event_type") == event_type)
-                          & (F.col("committed_at") >= _ts(start))
-                          & (F.col("committed_at") < _ts(end)))
-    return (commits.groupBy("developer_id",
-                            F.to_date(F.date_trunc("month", "committed_at")).alias("month"))
-            .agg(F.count(F.lit(1)).cast("long").alias("commits")))
-
-
 # -- SQL statements of the same aggregates, used to test the operators -------
 
 DEDUP_EVENTS_SQL = """

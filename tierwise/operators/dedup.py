@@ -35,8 +35,3 @@ def dedup_events(events: DataFrame, key: str = "event_id",
                  arrival_col: str = "ingested_at") -> DataFrame:
     """Collapse redelivered events: keep each event's first delivery."""
     return earliest_per_key(events, key, arrival_col)
-
-
-def removed_rows(before: DataFrame, after: DataFrame) -> int:
-    """Rows dropped by a step (runs two counts)."""
-    return before.count() - after.count()

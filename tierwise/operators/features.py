@@ -118,10 +118,6 @@ def engineer_features_28(cleaned: DataFrame) -> DataFrame:
     return add_features(cleaned, rounded=True)
 
 
-def feature_set_28(cleaned: DataFrame) -> DataFrame:
-    """``developer_id``, the 28 features in model order, ``developer_tier``."""
-    return select_features(engineer_features_28(cleaned), FEATURES_28)
-
 
 # -- the 33-feature set from raw rows ----------------------------------------
 

@@ -26,7 +26,7 @@ from tierwise.schema import (
 PERCENTILE_WEIGHTS = dict(zip(PERCENTILE_DIMENSION_FEATURES, DIMENSION_WEIGHTS.values()))
 
 # Decimal places on which batch-percentile ties are detected.
-TIE_PLACES = 9
+TIE_PLACES = 13
 
 # Soft-vote weights of the ensemble members.
 DEFAULT_VOTE_WEIGHTS = {"gbm": 3.0, "mlp": 2.0, "svm_rbf": 2.0}
@@ -149,7 +149,7 @@ def percentile_dimensions(features: DataFrame, key: str = "developer_id") -> Dat
     rank helper, joined back on (feature, value) and averaged per developer.
     """
     names = _percentile_features()
-    # Ties are taken on values rounded to 9 decimals, so that mathematically
+    # Ties are taken on values rounded to 13 decimals, so that mathematically
     # equal features computed along different floating-point paths tie.
     long = (features.select(key, *[F.round(F.col(c).cast("double"), TIE_PLACES).alias(c)
                                    for c in names])

@@ -11,7 +11,7 @@ Learners:
 * random forest (tuned preset or weak baseline),
 * multiclass boosting: one binary ``GBTClassifier`` per tier, fitted
   concurrently, probabilities normalised,
-* feed-forward network (``MultilayerPerceptronClassifier``),
+* feed-forward network (see ``tierwise.plans.network``),
 * RBF-kernel SVM approximated at scale: random Fourier features
   (Rahimi and Recht, 2007) expand the input so that a linear one-vs-rest
   ``LinearSVC`` approximates the kernel machine; per-class sigmoids map
@@ -36,7 +36,6 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     LogisticRegressionModel,
-    MultilayerPerceptronClassifier,
     OneVsRest,
     OneVsRestModel,
     RandomForestClassifier,
@@ -244,16 +243,6 @@ def mlp(data: PreparedData, hidden: tuple[int, int] = (128, 64), max_epochs: int
     return train_network(fit_rows, held, len(data.features), {0: 1.0, 1: 1.0, 2: 1.0}, cfg)
 
 
-def mllib_mlp(data: PreparedData, hidden: tuple[int, ...] = (128, 64), max_iter: int = 200,
-              seed: int = 42, train: DataFrame | None = None):
-    """MLlib's network: sigmoid hidden units, softmax output, L-BFGS."""
-    train = train if train is not None else data.train
-    layers = [len(data.features), *hidden, CLASSES]
-    net = MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL,
-                                         layers=layers, maxIter=max_iter, seed=seed,
-                                         solver="l-bfgs", tol=1e-6)
-    return net.fit(train)
-
 
 # -- RBF SVM through random Fourier features ---------------------------------
 
@@ -365,9 +354,14 @@ def _fit_sigmoids(margins: DataFrame) -> list[tuple[float, float]]:
 
 
 def rbf_svm(data: PreparedData, c: float = 10.0, gamma: float | str = "scale",
-            components: int = 400, seed: int = 42, max_iter: int = 30,
-            train: DataFrame | None = None, calibration: DataFrame | None = None) -> RbfSvm:
-    """Approximate RBF SVM; sigmoids are fitted on ``calibration`` (default: train)."""
+            components: int = 400, seed: int = 42, max_iter: int = 1000,
+            tolerance: float = 1e-4, train: DataFrame | None = None,
+            calibration: DataFrame | None = None) -> RbfSvm:
+    """Approximate RBF SVM; sigmoids are fitted on ``calibration`` (default: train).
+
+    The solver stops when a step improves its objective by less than the share
+    ``tolerance``; ``max_iter`` only guards against endless runs.
+    """
     train = train if train is not None else data.train
     d = len(data.features)
     if gamma == "scale":
@@ -385,7 +379,7 @@ def rbf_svm(data: PreparedData, c: float = 10.0, gamma: float | str = "scale",
     expanded = svm.expand(train.repartition(parts)).select("rff", LABEL).cache()
     expanded.count()
     base = LinearSVC(featuresCol="rff", labelCol=LABEL, regParam=1.0 / (c * max(n, 1)),
-                     maxIter=max_iter, standardization=False)
+                     maxIter=max_iter, tol=tolerance, standardization=False)
     svm.ovr = OneVsRest(classifier=base, featuresCol="rff", labelCol=LABEL,
                         parallelism=CLASSES).fit(expanded)
     expanded.unpersist()

@@ -9,9 +9,10 @@ Structured Streaming job over a folder of event files read in arrival order:
   allowance (45 days), and ``dropDuplicatesWithinWatermark`` counts each
   ``event_id`` once however often it is redelivered;
 * commits are counted per (developer, calendar month) in a stateful
-  aggregation, and every micro-batch replaces the result table with the
-  aggregate's complete content (``foreachBatch``), which is idempotent when a
-  batch is replayed after a failure.
+  aggregation, and every micro-batch writes the counts that it changed to a
+  folder of its own. A batch replayed after a failure overwrites only its own
+  folder, so readers always find a whole table. Counts only grow, so the
+  largest one of a developer and month is the latest.
 
 Progress and state live in the checkpoint folder, so a stopped query resumes
 where it left off without losing or double counting events.
@@ -20,13 +21,17 @@ where it left off without losing or double counting events.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from tierwise.functions.columns import utc_date
-from pyspark.sql import types as T
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -74,6 +79,33 @@ def commit_count_stream(events: DataFrame, settings: StreamSettings) -> DataFram
             .agg(F.count(F.lit(1)).cast("long").alias("commits")))
 
 
+class ClockReport(StreamingQueryListener):
+    """Sums the clock check over all batches of one stream, however many there are."""
+
+    def __init__(self, name: str):
+        self._name, self._id = name, None
+        self.ended = threading.Event()
+        self.totals = {"rows_seen": 0, "rows_out_of_range": 0, "batches": 0}
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._name:
+            self._id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        check = event.progress.observedMetrics.get("clock_check")
+        if event.progress.runId == self._id and check is not None and event.progress.numInputRows:
+            self.totals["batches"] += 1
+            for name in ("rows_seen", "rows_out_of_range"):
+                self.totals[name] += int(check[name] or 0)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._id:
+            self.ended.set()
+
+
 def run_commit_count_stream(spark: SparkSession, source: str, result_path: str,
                             checkpoint: str, settings: StreamSettings | None = None) -> dict:
     """Process every file available under ``source`` now, then stop.
@@ -89,27 +121,24 @@ def run_commit_count_stream(spark: SparkSession, source: str, result_path: str,
     counts = commit_count_stream(events, settings)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    query = (counts.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_batch))
-    handle = query.trigger(availableNow=True).start()
-    handle.awaitTermination()
-    seen = out = batches = 0
-    for p in handle.recentProgress:
-        if p.get("numInputRows", 0) == 0 and not p.get("observedMetrics"):
-            continue
-        batches += 1
-        m = p.get("observedMetrics", {}).get("clock_check")
-        if m is not None:
-            seen += int(m["rows_seen"] or 0)
-            out += int(m["rows_out_of_range"] or 0)
-    exc = handle.exception()
-    if exc is not None:
-        raise RuntimeError(str(exc))
-    return {"rows_seen": seen, "rows_out_of_range": out, "batches": batches}
+        batch.write.mode("overwrite").parquet(os.path.join(result_path, f"batch={batch_id}"))
+
+    name = f"commit-counts-{uuid.uuid4().hex}"
+    report = ClockReport(name)
+    spark.streams.addListener(report)
+    try:
+        handle = (counts.writeStream.outputMode("update").queryName(name)
+                  .option("checkpointLocation", checkpoint)
+                  .foreachBatch(write_batch).trigger(availableNow=True).start())
+        handle.awaitTermination()
+        # Reports arrive in order, so all batches are in once the end is.
+        report.ended.wait(timeout=60)
+    finally:
+        spark.streams.removeListener(report)
+    return report.totals
 
 
 def read_commit_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select("developer_id", "month", "commits")
+    """The latest count of each developer and month."""
+    return (spark.read.parquet(result_path).groupBy("developer_id", "month")
+            .agg(F.max("commits").alias("commits")))
