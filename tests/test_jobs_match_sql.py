@@ -7,6 +7,7 @@ import pytest
 from tests.oracle import assert_same
 from tierwise.operators import activity as act
 from tierwise.operators import cleaning as cln
+from tierwise.operators import drift
 from tierwise.operators import evaluation as ev
 from tierwise.operators import features as fe
 from tierwise.operators import languages as lang
@@ -14,6 +15,7 @@ from tierwise.operators import profiling as prof
 from tierwise.operators import sampling as smp
 from tierwise.operators import scoring as sc
 from tierwise.plans import table_jobs as jobs
+from tierwise.plans import training
 from tierwise.sources import external as ext
 from tierwise.sources import profiles as prof_src
 
@@ -77,6 +79,12 @@ CASES = [
     (jobs.activity_decay, act.ACTIVITY_DECAY_SQL),
     (jobs.activity_stream_counts, act.ACTIVITY_STREAM_COUNTS_SQL),
     (jobs.activity_signals, act.ACTIVITY_SIGNALS_SQL),
+    (jobs.profiles_from_events, act.PROFILES_FROM_EVENTS_SQL),
+    (jobs.normal_fit, prof.NORMAL_FIT_SQL),
+    (jobs.explain_scores, sc.EXPLAIN_SCORES_SQL),
+    (jobs.error_overlap, ev.ERROR_OVERLAP_SQL),
+    (jobs.errors_by_profile_type, ev.ERRORS_BY_PROFILE_TYPE_SQL),
+    (training.scoring_drift, drift.SCORING_DRIFT_SQL),
 ]
 
 

@@ -105,6 +105,15 @@ def test_network_trains_and_round_trips(spark, prepared):
     assert sorted(preds.collect()) == sorted(again.collect())
 
 
+def test_epoch_history_is_whole_and_stops_in_time(spark, sf001):
+    from tierwise.plans.training import history_by_epoch
+    rows = history_by_epoch(spark, sf001, max_epochs=20).collect()
+    assert [r["epoch"] for r in rows] == list(range(1, len(rows) + 1))
+    best = min(rows, key=lambda r: (r["val_loss"], r["epoch"]))
+    assert len(rows) == min(best["epoch"] + 15, 20) and best["val_loss"] < np.log(3)
+    assert all(r["loss"] > 0 and 0 <= r["accuracy"] <= 1 and 0 <= r["val_accuracy"] <= 1 for r in rows)
+
+
 def test_pca_ratios(spark, prepared):
     out = explained_variance(prepared.train, FEATURES_33).collect()
     ratios = [r["explained_ratio"] for r in out]

@@ -46,6 +46,17 @@ def language_entropy(c: Column | str, places: int = 4) -> Column:
     return F.when(raw.isNull() | (raw == ""), F.lit(0.0)).otherwise(value)
 
 
+def entropy_of_counts(counts: Column, places: int = 4) -> Column:
+    """:func:`language_entropy` of a list that holds each language as often as ``counts`` says."""
+    total = F.aggregate(counts, F.lit(0.0), lambda acc, k: acc + k)
+
+    def term(acc: Column, k: Column) -> Column:
+        p = k / (total + F.lit(1e-9))
+        return acc - p * F.log2(p + F.lit(1e-9))
+
+    return round_half_even(F.aggregate(counts, F.lit(0.0), term), places) + F.lit(0.0)
+
+
 def primary_language(c: Column | str) -> Column:
     """Text before the first ',' (all of it if none); null or '' -> 'Unknown'."""
     raw = col_(c)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import utc_date
+from tierwise.functions.language import UNKNOWN_LANGUAGE, entropy_of_counts
 from tierwise.operators.dedup import dedup_profiles, earliest_per_key
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -223,3 +224,96 @@ SELECT p.developer_id, commit_trend_slope AS reported_trend_slope, measured_tren
     AS decay_gap
 FROM p LEFT JOIN m USING (developer_id)
 """
+
+
+def profiles_from_events(events: DataFrame, start: dt.date = dt.date(2023, 1, 1),
+                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Activity profile of each developer, built from the raw event feed.
+
+    Events are first counted by developer, repository and language, then along
+    repositories and along languages in one grouping. A developer with a large share of
+    the feed is thus summed up in every task, and only their languages are ever listed.
+    """
+    window = 12
+    first = dedup_events(events.withColumn("letters", F.length("message")),
+                         [*EVENT_COUNT_COLUMNS, "repo_id", "language", "letters"])
+    first = first.where((F.col("committed_at") >= _ts(start)) & (F.col("committed_at") < _ts(as_of)))
+    commit = F.col("event_type") == "commit"
+    day, since = utc_date("committed_at"), _month_start(as_of, window)
+    month = (F.year(day) - since.year) * 12 + F.month(day) - since.month
+    sums = {
+        "total_commits": F.count_if(commit),
+        "commits_last_90d": F.count_if(commit & (F.col("committed_at") >= _ts(as_of - dt.timedelta(days=90)))),
+        "pull_requests_merged": F.count_if(F.col("event_type") == "pull_request_merged"),
+        "issues_closed": F.count_if(F.col("event_type") == "issue_closed"),
+        "letters": F.sum(F.when(commit, F.col("letters"))),
+        "messages": F.count(F.when(commit, F.col("letters"))),
+        **{f"m{i}": F.count_if(commit & (month == i)) for i in range(window)},
+    }
+    counted = (first.groupBy("developer_id", "repo_id", F.when(commit, F.col("language")).alias("language"))
+               .agg(*[c.alias(name) for name, c in sums.items()]))
+    # ``by_repo`` is 1 on rows of a repository and 0 on rows of a language.
+    either = (counted.withColumn("spoken", F.col("language"))
+              .groupingSets([["developer_id", "repo_id"], ["developer_id", "language"]],
+                            "developer_id", "repo_id", "language")
+              .agg(F.grouping("language").alias("by_repo"), F.count("spoken").alias("languages"),
+                   *[F.sum(name).alias(name) for name in sums]))
+    by_repo = F.col("by_repo") == 1
+    language = F.struct((-F.col("total_commits")).alias("less"), "language")
+    whole = either.groupBy("developer_id").agg(
+        F.count_if(by_repo).alias("total_repos"),
+        F.avg(F.when(by_repo & (F.col("languages") > 0), F.col("languages"))).alias("languages_per_repo_avg"),
+        F.array_sort(F.collect_list(F.when(~by_repo & F.col("language").isNotNull(), language))).alias("ranked"),
+        *[F.sum(F.when(by_repo, F.col(name))).alias(name) for name in sums])
+    return whole.select(
+        "developer_id", "total_commits", "commits_last_90d", "pull_requests_merged", "issues_closed", "total_repos",
+        F.size("ranked").cast("long").alias("language_count"),
+        entropy_of_counts(F.transform("ranked", lambda x: -x["less"])).alias("language_entropy"),
+        F.coalesce(F.get("ranked", F.lit(0))["language"], F.lit(UNKNOWN_LANGUAGE)).alias("primary_language"),
+        "languages_per_repo_avg", F.try_divide("letters", "messages").alias("commit_message_avg_len"),
+        trend_slope(window).alias("commit_trend_slope"),
+        decay_rate(*period_counts(window)).alias("activity_decay_lambda"))
+
+
+PROFILES_FROM_EVENTS_SQL = """
+WITH first AS (
+  SELECT * FROM commit_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+), e AS (
+  SELECT *, event_type = 'commit' AS is_commit, (year(committed_at) - 2024) * 12 + month(committed_at) - 1 AS m
+  FROM first WHERE committed_at >= TIMESTAMPTZ '2023-01-01 00:00:00+00'
+    AND committed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+), spoken AS (
+  SELECT *, sum(k) OVER (PARTITION BY developer_id) AS n
+  FROM (SELECT developer_id, language, count(*) AS k FROM e
+        WHERE is_commit AND language IS NOT NULL GROUP BY ALL)
+), lang AS (
+  SELECT developer_id, count(*) AS language_count,
+    round_even(sum(-k / (n + 1e-9) * log2(k / (n + 1e-9) + 1e-9)) * 10000.0, 0) / 10000.0 + 0.0 AS language_entropy,
+    first(language ORDER BY k DESC, language) AS primary_language
+  FROM spoken GROUP BY developer_id
+), per_repo AS (
+  SELECT developer_id, avg(n) AS languages_per_repo_avg
+  FROM (SELECT developer_id, repo_id, count(DISTINCT language) AS n FROM e
+        WHERE is_commit AND language IS NOT NULL GROUP BY ALL)
+  GROUP BY developer_id
+), months AS (
+  SELECT developer_id, sum(m - 5.5) / 143.0 AS slope, count(*) FILTER (WHERE m < 6) AS a_old,
+    count(*) FILTER (WHERE m >= 6) AS a_recent
+  FROM e WHERE is_commit AND m >= 0 GROUP BY developer_id
+), total AS (
+  SELECT developer_id, count(*) FILTER (WHERE is_commit) AS total_commits,
+    count(*) FILTER (WHERE is_commit AND committed_at >= TIMESTAMPTZ '2024-10-03 00:00:00+00') AS commits_last_90d,
+    count(*) FILTER (WHERE event_type = 'pull_request_merged') AS pull_requests_merged,
+    count(*) FILTER (WHERE event_type = 'issue_closed') AS issues_closed,
+    count(DISTINCT repo_id) AS total_repos, avg(length(message)) FILTER (WHERE is_commit) AS commit_message_avg_len
+  FROM e GROUP BY developer_id
+)
+SELECT developer_id, total_commits, commits_last_90d, pull_requests_merged, issues_closed, total_repos,
+  coalesce(language_count, 0) AS language_count, coalesce(language_entropy, 0.0)::DOUBLE AS language_entropy,
+  coalesce(primary_language, 'Unknown') AS primary_language, languages_per_repo_avg, commit_message_avg_len,
+  coalesce(slope, 0)::DOUBLE AS commit_trend_slope,
+  CASE WHEN a_old > 0 AND a_recent > 0 THEN -ln(a_recent / a_old) END AS activity_decay_lambda
+FROM total LEFT JOIN lang USING (developer_id) LEFT JOIN per_repo USING (developer_id)
+LEFT JOIN months USING (developer_id)
+"""

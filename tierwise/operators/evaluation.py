@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import round_half_even
+from tierwise.operators.dedup import dedup_profiles
 
 CLASSES = [0, 1, 2]
 
@@ -464,3 +465,75 @@ FROM zs
 
 
 EXPLAIN_FAILURES_SQL = _explain_failures_sql()
+
+
+# -- where models fail ---------------------------------------------------------
+
+def error_overlap(predictions: DataFrame) -> DataFrame:
+    """How far each pair of models fails on the same developers, to choose ensemble members.
+
+    Developers are first counted by which models scored them and which of those
+    failed. There are few such patterns, whatever the number of developers, so
+    pairs of models are formed on a tiny table.
+    """
+    failed = F.struct("model", (F.col("actual") != F.col("predicted")).alias("failed"))
+    patterns = (predictions.groupBy("developer_id").agg(F.array_sort(F.collect_set(failed)).alias("models"))
+                .groupBy("models").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (patterns.select("n", "models", F.explode("models").alias("a"))
+             .select("n", "a", F.explode("models").alias("b")).where("a.model < b.model"))
+    a, b = F.col("a.failed"), F.col("b.failed")
+
+    def developers(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(0)).cast("long")
+
+    counts = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.sum("n").cast("long").alias("developers"), developers(a & b).alias("both_wrong"),
+        developers(a & ~b).alias("only_a_wrong"), developers(~a & b).alias("only_b_wrong"))
+    n, both = F.col("developers").cast("double"), F.col("both_wrong")
+    wrong_a, wrong_b = both + F.col("only_a_wrong"), both + F.col("only_b_wrong")
+    spread = F.sqrt(wrong_a * (n - wrong_a)) * F.sqrt(wrong_b * (n - wrong_b))
+    return counts.withColumn("error_correlation", F.try_divide(n * both - wrong_a.cast("double") * wrong_b, spread))
+
+
+def errors_by_profile_type(predictions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Error, underrating and overrating shares of each model per kind of profile.
+
+    The kind is that of the developer's first snapshot; developers without a
+    profile form a kind of their own (null).
+    """
+    kinds = dedup_profiles(profiles.select("developer_id", "captured_at", "profile_type"))
+    actual, predicted = F.col("actual"), F.col("predicted")
+
+    def share(which: Column) -> Column:
+        return F.count_if(which) / F.count(F.lit(1))
+
+    return (predictions.join(kinds.drop("captured_at"), "developer_id", "left")
+            .groupBy("model", "profile_type").agg(
+                F.count(F.lit(1)).alias("predictions"), F.count_if(predicted != actual).alias("errors"),
+                share(predicted != actual).alias("error_rate"), share(predicted < actual).alias("under_rate"),
+                share(predicted > actual).alias("over_rate")))
+
+
+ERROR_OVERLAP_SQL = """
+WITH f AS (SELECT developer_id, model, (actual <> predicted)::INTEGER AS failed FROM model_predictions)
+SELECT a.model AS model_a, b.model AS model_b, count(*)::BIGINT AS developers,
+  sum(a.failed * b.failed)::BIGINT AS both_wrong, sum(a.failed * (1 - b.failed))::BIGINT AS only_a_wrong,
+  sum((1 - a.failed) * b.failed)::BIGINT AS only_b_wrong,
+  CASE WHEN min(a.failed) < max(a.failed) AND min(b.failed) < max(b.failed)
+       THEN corr(a.failed, b.failed) END AS error_correlation
+FROM f a JOIN f b ON a.developer_id = b.developer_id AND a.model < b.model
+GROUP BY ALL
+"""
+
+ERRORS_BY_PROFILE_TYPE_SQL = """
+WITH kinds AS (
+  SELECT developer_id, profile_type FROM developer_profiles
+  QUALIFY row_number() OVER (PARTITION BY developer_id ORDER BY captured_at) = 1
+)
+SELECT model, profile_type, count(*)::BIGINT AS predictions,
+  count(*) FILTER (WHERE predicted <> actual)::BIGINT AS errors,
+  avg((predicted <> actual)::INTEGER) AS error_rate, avg((predicted < actual)::INTEGER) AS under_rate,
+  avg((predicted > actual)::INTEGER) AS over_rate
+FROM model_predictions LEFT JOIN kinds USING (developer_id)
+GROUP BY ALL
+"""

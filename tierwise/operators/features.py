@@ -181,7 +181,7 @@ def feature_names(manifest: DataFrame, feature_set: str) -> list[str]:
 
 # -- SQL statements of the same features, used to test the operators ---------
 
-def _sql_features(rounded: bool, composites: bool, skip_null_flags: bool = False
+def sql_features(rounded: bool, composites: bool, skip_null_flags: bool = False
                   ) -> dict[str, str]:
     def r4(e: str) -> str:
         return f"round_even(({e}) * 10000.0, 0) / 10000.0" if rounded else f"({e})"
@@ -235,13 +235,13 @@ def _sql_select(features: list[str], exprs: dict[str, str], fill_zero: bool) ->
 
 def _feature_set_export_sql() -> str:
     from tierwise.operators.cleaning import CLEAN_PROFILES_SQL
-    exprs = _sql_features(rounded=True, composites=False)
+    exprs = sql_features(rounded=True, composites=False)
     return (f"WITH cleaned AS ({CLEAN_PROFILES_SQL})\nSELECT\n  "
             f"{_sql_select(FEATURES_28, exprs, fill_zero=False)}\nFROM cleaned")
 
 
 def _engineer_features_33_sql() -> str:
-    exprs = _sql_features(rounded=False, composites=True)
+    exprs = sql_features(rounded=False, composites=True)
     return f"""
 WITH first AS (
   SELECT * FROM developer_profiles
@@ -261,7 +261,7 @@ FROM encoded
 
 def _build_feature_matrix_sql() -> str:
     kept = FEATURES_28 + ["consistency_score"]
-    exprs = _sql_features(rounded=True, composites=False)
+    exprs = sql_features(rounded=True, composites=False)
     from tierwise.operators.cleaning import CLEAN_PROFILES_SQL
     return (f"WITH cleaned AS ({CLEAN_PROFILES_SQL})\nSELECT\n  "
             f"{_sql_select(kept, exprs, fill_zero=True)}\nFROM cleaned")
@@ -301,7 +301,7 @@ def align_external_features(users: DataFrame, manifest: list[str],
 
 def _align_features_sql() -> str:
     from tierwise.sources.external import MAP_EXTERNAL_SCHEMA_SQL
-    exprs = _sql_features(rounded=True, composites=False, skip_null_flags=True)
+    exprs = sql_features(rounded=True, composites=False, skip_null_flags=True)
     cols = ["user_id"]
     for f in FEATURES_33:
         t = _SQL_TYPES.get(f, "DOUBLE")

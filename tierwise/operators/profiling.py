@@ -7,13 +7,15 @@ bucketed rank helper so no column is ever sorted in a single task.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.functions.columns import ln1p, pearson_r, round_half_even
+from tierwise.functions.columns import ln1p, nan_to_null, pearson_r, round_half_even
 from tierwise.operators.ranking import exact_quantiles, unpivot_columns
 from tierwise.schema import HEAVY_COUNTERS, LABEL, LOG_COUNTERS, PROFILE_SCHEMA, numeric_columns
 
@@ -394,7 +396,13 @@ def histogram(df: DataFrame, value: Column | None = None, by: str = LABEL,
     Every group gets all ``bins`` rows, empty ones with count 0.
     """
     v = value if value is not None else ln1p("total_commits")
-    vals = df.select(F.col(by).alias("_g"), v.alias("_v")).where(F.col("_v").isNotNull())
+    return _binned(df.select(F.col(by).alias("_g"), v.alias("_v")), bins) \
+        .select(F.col("_g").cast("int").alias(by), "bin", "lower", "upper", "count")
+
+
+def _binned(vals: DataFrame, bins: int) -> DataFrame:
+    """``_g, bin, lower, upper, count`` of the non-null values ``_v`` of each group ``_g``."""
+    vals = vals.where(F.col("_v").isNotNull())
     ranges = vals.groupBy("_g").agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     ranges = ranges.withColumn("w", width)
@@ -403,15 +411,38 @@ def histogram(df: DataFrame, value: Column | None = None, by: str = LABEL,
     counts = (vals.join(F.broadcast(ranges), "_g")
               .groupBy("_g", idx.cast("int").alias("bin"))
               .agg(F.count(F.lit(1)).alias("count")))
-    grid = ranges.crossJoin(F.broadcast(df.sparkSession.range(bins)
+    grid = ranges.crossJoin(F.broadcast(vals.sparkSession.range(bins)
                                         .select(F.col("id").cast("int").alias("bin"))))
     return (grid.join(counts, ["_g", "bin"], "left")
-            .select(F.col("_g").cast("int").alias(by), "bin",
+            .select("_g", "bin",
                     (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
                     (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+NORMAL_FIT_COLUMNS = ["total_commits", "stars_received", "pull_requests_merged", "language_entropy",
+                      "has_readme_pct", "commit_trend_slope"]
+
+
+def normal_fit(df: DataFrame, columns: list[str] | None = None, bins: int = 55) -> DataFrame:
+    """Log-scaled distribution of key signals next to a fitted normal curve, by bin.
+
+    ``expected`` is the number of values that the curve puts in the bin; it is null
+    for a column with a single distinct value.
+    """
+    columns = columns or NORMAL_FIT_COLUMNS
+    vals = (df.select(*[nan_to_null(ln1p(c)).alias(c) for c in columns])
+            .unpivot([], columns, "_g", "_v").where("_v is not null"))
+    fitted = vals.groupBy("_g").agg(F.count("_v").alias("n"), F.avg("_v").alias("mean"),
+                                    F.stddev_samp("_v").alias("sd"))
+    width = F.col("upper") - F.col("lower")
+    z = F.try_divide((F.col("lower") + F.col("upper")) / 2 - F.col("mean"), F.col("sd"))
+    density = F.try_divide(F.exp(-z * z / 2), F.col("sd") * math.sqrt(2 * math.pi))
+    return _binned(vals, bins).join(F.broadcast(fitted), "_g").select(
+        F.col("_g").alias("column"), "bin", "lower", "upper", "count",
+        (F.col("n") * width * density).alias("expected"))
+
+
 def zscore(df: DataFrame, column: str = "total_commits",
            ids: tuple[str, ...] = ("developer_id", "captured_at")) -> DataFrame:
     """(x - mean) / (sample std + 1e-9) against the whole table, 3 places."""
@@ -706,3 +737,25 @@ SELECT developer_id, captured_at, total_commits,
       "((SELECT stddev_samp(total_commits) FROM developer_profiles) + 1e-9)", 3)} AS z
 FROM developer_profiles
 """
+
+
+NORMAL_FIT_SQL = f"""
+WITH x AS (
+  SELECT * FROM (SELECT {", ".join(f"{c}::DOUBLE AS {c}" for c in NORMAL_FIT_COLUMNS)} FROM developer_profiles)
+  UNPIVOT (x FOR col IN ({", ".join(NORMAL_FIT_COLUMNS)}))
+), v AS (
+  SELECT col, ln(1.0 + x) AS v FROM (SELECT * FROM x WHERE x > -1 AND NOT isnan(x))
+), r AS (
+  SELECT col, min(v) AS lo, (max(v) - min(v)) / 55.0 AS w, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS sd
+  FROM v GROUP BY col
+), c AS (
+  SELECT col, (CASE WHEN w = 0 THEN 0 ELSE least(floor((v - lo) / w), 54) END)::INTEGER AS bin, count(*) AS cnt
+  FROM v JOIN r USING (col) GROUP BY ALL
+)
+SELECT r.col AS "column", g.bin::INTEGER AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper,
+  coalesce(cnt, 0)::BIGINT AS count,
+  CASE WHEN sd > 0 THEN n * w * exp(-(((lo + (g.bin + 0.5) * w - mean) / sd) ** 2) / 2) / (sd * sqrt(2 * pi())) END
+    AS expected
+FROM r CROSS JOIN (SELECT range AS bin FROM range(55)) g
+LEFT JOIN c ON c.col = r.col AND c.bin = g.bin
+"""

@@ -11,7 +11,12 @@ from pyspark.sql import types as T
 
 from tierwise.functions.columns import clip, ln1p, round_half_even
 from tierwise.operators.dedup import dedup_profiles
-from tierwise.operators.ranking import exact_quantiles, percentile_rank_long
+from tierwise.operators.ranking import (
+    average_tie_pct,
+    exact_quantiles,
+    percentile_rank_long,
+    value_counts_with_offsets,
+)
 from tierwise.schema import (
     DEFAULT_TIER_CUTS,
     DIMENSION_WEIGHTS,
@@ -276,6 +281,36 @@ def continuous_scores(probabilities: DataFrame, features: DataFrame,
         *[round_half_even(c, 3).alias(c) for c in PROB_COLUMNS])
 
 
+def explain_scores(probabilities: DataFrame, features: DataFrame, key: str = "developer_id",
+                   batch: DataFrame | None = None) -> DataFrame:
+    """Points that each feature and the tier add to a developer's score against the batch average.
+
+    Arguments are those of :func:`continuous_scores`. The mean percentile of n ranked
+    values is (n + 1) / 2n whatever their ties, so it needs no second pass.
+    """
+    names = _percentile_features()
+    points = {f: sum(65 * w / len(of) for of, w in
+                     zip(PERCENTILE_DIMENSION_FEATURES.values(), PERCENTILE_WEIGHTS.values()) if f in of)
+              for f in names}
+    batch = (batch if batch is not None else probabilities).select(key).distinct()
+    long = (batch.join(features.select(key, *[F.col(c).cast("double").alias(c) for c in names]), key, "left")
+            .fillna(0.0, subset=names).unpivot([key], names, "component", "value")
+            .withColumn("tie", F.round("value", TIE_PLACES)))
+    ranks = value_counts_with_offsets(long, ["component"], "tie").select(
+        "component", "tie", average_tie_pct().alias("percentile"), "n")
+    worth = F.element_at(F.create_map(*[F.lit(x) for pair in points.items() for x in pair]), F.col("component"))
+    of_features = (long.join(ranks, ["component", "tie"]).join(probabilities.select(key), key, "left_semi")
+                   .select(key, "component", "value", "percentile",
+                           (worth * (F.col("percentile") - (F.col("n") + 1) / (2 * F.col("n")))).alias("contribution")))
+    tiers = probabilities.select(key, argmax3(*[F.col(c) for c in PROB_COLUMNS]).alias("tier"))
+    middle = F.element_at(F.array(*[F.lit(float(m)) for m in TIER_MIDPOINTS]), F.col("tier") + 1)
+    of_tiers = (tiers.crossJoin(F.broadcast(tiers.agg(F.avg(middle).alias("mean"))))
+                .select(key, F.lit("tier").alias("component"), F.col("tier").cast("double").alias("value"),
+                        F.lit(None).cast("double").alias("percentile"),
+                        (0.35 * (middle - F.col("mean"))).alias("contribution")))
+    return of_features.unionByName(of_tiers)
+
+
 def score_summary(scores: DataFrame, confident: float = 0.80) -> DataFrame:
     """Per tier and overall (null tier): score range and mean, confidence share."""
     return scores.rollup("tier").agg(
@@ -437,14 +472,17 @@ votes AS (
 SOFT_VOTE_SQL = f"WITH {SOFT_VOTE_CTE}\nSELECT * FROM voted"
 
 
-def _continuous_scoring_sql() -> str:
+def _scored_batch_sql() -> str:
     from tierwise.operators.features import ENGINEER_FEATURES_33_SQL
-    names = _percentile_features()
-    fills = ", ".join(f"coalesce(f.{c}, 0.0) AS {c}" for c in names)
-    batch = (f"WITH {SOFT_VOTE_CTE}, feats AS ({ENGINEER_FEATURES_33_SQL}), "
-             f"ids AS (SELECT DISTINCT developer_id FROM model_predictions), "
-             f"batch AS (SELECT ids.developer_id, {fills} FROM ids "
-             f"LEFT JOIN feats f USING (developer_id))")
+    fills = ", ".join(f"coalesce(f.{c}, 0.0) AS {c}" for c in _percentile_features())
+    return (f"WITH {SOFT_VOTE_CTE}, feats AS ({ENGINEER_FEATURES_33_SQL}), "
+            f"ids AS (SELECT DISTINCT developer_id FROM model_predictions), "
+            f"batch AS (SELECT ids.developer_id, {fills} FROM ids "
+            f"LEFT JOIN feats f USING (developer_id))")
+
+
+def _continuous_scoring_sql() -> str:
+    batch = _scored_batch_sql()
     tier = "voted.predicted"
     score = _clip_sql(f"65.0 * raw_score + 0.35 * (CASE {tier} WHEN 0 THEN 16.5 "
                       f"WHEN 1 THEN 46.5 ELSE 83.0 END)", 0, 100)
@@ -468,3 +506,24 @@ SELECT tier, count(*)::BIGINT AS developers, min(dna_score) AS min_score,
   avg(CASE WHEN confidence > 0.8 THEN 1.0 ELSE 0.0 END) AS share_confident
 FROM scores GROUP BY ROLLUP (tier)
 """
+
+
+def _explain_scores_sql() -> str:
+    worth = " + ".join(
+        f"CASE WHEN feature IN ({', '.join(repr(f) for f in of)}) THEN 65.0 * {w} / {len(of)} ELSE 0 END"
+        for of, w in zip(PERCENTILE_DIMENSION_FEATURES.values(), PERCENTILE_WEIGHTS.values()))
+    return _percentile_dims_sql(_scored_batch_sql()) + f""", parts AS (
+  SELECT developer_id, feature AS component, value, pct AS percentile, ({worth}) * pct AS part
+  FROM long JOIN ranks USING (feature, value)
+  UNION ALL
+  SELECT developer_id, 'tier', predicted, NULL,
+    0.35 * (CASE predicted WHEN 0 THEN 16.5 WHEN 1 THEN 46.5 ELSE 83.0 END)
+  FROM voted
+)
+SELECT developer_id, component, value::DOUBLE AS value, percentile::DOUBLE AS percentile,
+  (part - avg(part) OVER (PARTITION BY component))::DOUBLE AS contribution
+FROM parts
+"""
+
+
+EXPLAIN_SCORES_SQL = _explain_scores_sql()

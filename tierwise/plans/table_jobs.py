@@ -284,6 +284,10 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.histogram(_profiles(spark, data_dir))
 
 
+def normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.normal_fit(_profiles(spark, data_dir))
+
+
 def zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.zscore(_profiles(spark, data_dir))
 
@@ -382,6 +386,13 @@ def continuous_scoring(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature and the predicted tier add to the scores of ``continuous_scoring``."""
+    preds = _predictions(spark, data_dir)
+    feats = fe.engineer_features_33(_profiles(spark, data_dir))
+    return sc.explain_scores(sc.soft_vote(preds), feats, batch=preds)
+
+
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = _predictions(spark, data_dir)
     feats = fe.engineer_features_33(_profiles(spark, data_dir))
@@ -445,6 +456,14 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.majority_baseline(_predictions(spark, data_dir))
 
 
+def error_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.error_overlap(_predictions(spark, data_dir))
+
+
+def errors_by_profile_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.errors_by_profile_type(_predictions(spark, data_dir), _profiles(spark, data_dir))
+
+
 # -- commit activity --------------------------------------------------------
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,6 +496,13 @@ def activity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.activity_signals(_profiles(spark, data_dir), _events(spark, data_dir))
 
 
+def profiles_from_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build activity profiles from the event feed, write the table and return it."""
+    path = os.path.join(_out(spark, out_dir, "profiles_from_events"), "profiles")
+    act.profiles_from_events(_events(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def activity_stream_counts(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Run the commit-count stream over the event files and return its result table."""

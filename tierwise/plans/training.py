@@ -318,6 +318,32 @@ def deep_network_training(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(os.path.join(base, "variants"))
 
 
+def history_by_epoch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     max_epochs: int = 100) -> DataFrame:
+    """Loss and accuracy of the full network on train and validation rows after each epoch."""
+    from tierwise.operators.sampling import SPLITS_80_10_10, class_weights
+    from tierwise.plans.network import NetConfig, train_network
+    from tierwise.schema import FEATURES_28
+    rows, _ = _export_rows(spark, data_dir)
+    data = clf.prepare(rows, FEATURES_28, SPLITS_80_10_10, 42, work_dir=_out(spark, out_dir, "history_by_epoch"))
+    weights = {r[LABEL]: r["weight"] for r in class_weights(data.train).collect()}
+    net = train_network(data.train, data.validation, len(FEATURES_28), weights, NetConfig(max_epochs=max_epochs))
+    names = ["epoch", "loss", "val_loss", "accuracy", "val_accuracy"]
+    return spark.createDataFrame([tuple(h[n] for n in names) for h in net.history],
+                                 "epoch int, loss double, val_loss double, accuracy double, val_accuracy double")
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the features of an external export with those that the tier network is trained on."""
+    from tierwise.operators.drift import feature_drift
+    from tierwise.operators.features import align_to_manifest, external_features, feature_names
+    from tierwise.schema import FEATURES_28
+    rows, encoder = _export_rows(spark, data_dir)
+    manifest = feature_names(read_table(spark, data_dir, "feature_manifest"), "set_28") or FEATURES_28
+    users = external_features(read_table(spark, data_dir, "external_users"), encoder)
+    return feature_drift(rows, align_to_manifest(users, manifest)[0], manifest)
+
+
 def score_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     max_epochs: int = 50) -> DataFrame:
     """Train the network on cleaned profiles, then score an external export row by row.
