@@ -60,3 +60,20 @@ def test_scaler_statistics_and_rows_are_written(spark, sf0001, scratch):
     assert stats.count() == spark.read.parquet(os.path.join(out, "scaler")).count() == 33
     means = spark.read.parquet(os.path.join(out, "scaled")).agg(F.avg("commit_velocity")).first()[0]
     assert means == pytest.approx(0, abs=1e-6)
+
+
+def test_linear_association_matches_least_squares(spark, sf0001):
+    import numpy as np
+    rows = read_table(spark, sf0001, "developer_profiles").select("language_entropy", "years_active")
+    got = profiling.linear_association(rows, "language_entropy", "years_active").first()
+    x, y = rows.dropna().toPandas().to_numpy(float).T
+    assert got["r"] == pytest.approx(np.corrcoef(x, y)[0, 1])
+    assert 0 <= got["p_value"] <= 1
+
+
+def test_sampled_rows_are_rows_of_the_table(spark, sf0001):
+    from tierwise.operators.sampling import sample_rows
+    rows = read_table(spark, sf0001, "developer_profiles")
+    drawn = sample_rows(rows, 40)
+    assert drawn.count() == 40 and drawn.exceptAll(rows).isEmpty()
+    assert sorted(map(str, drawn.collect())) == sorted(map(str, sample_rows(rows.repartition(5), 40).collect()))

@@ -147,3 +147,53 @@ def test_permutation_drops_ignore_unused_features(spark, prepared):
     for f in FEATURES_33[3:]:
         assert out[f]["importance_mean"] == 0.0 and out[f]["importance_std"] == 0.0
     assert max(out[f]["importance_mean"] for f in used) > 0.0
+
+
+def test_calibrated_svm_and_vote_keep_every_row(prepared, scratch):
+    svm = clf.calibrated_svm(prepared, folds=2, components=100)
+    _check_predictions(svm.predictions(prepared.test), 0.2)
+    network = net.train_network(prepared.train, prepared.validation, len(FEATURES_33),
+                                {0: 1.0, 1: 1.0, 2: 1.0}, net.NetConfig(max_epochs=5))
+    boosted = clf.boosting(prepared, stages=5)
+    voted = clf.SoftVoteEnsemble(boosted, network, svm).predictions(prepared.test)
+    _check_predictions(voted, 0.2)
+    members = [{r["developer_id"]: r for r in m.predictions(prepared.test).collect()}
+               for m in (boosted, network, svm)]
+    rows = voted.collect()
+    assert len(rows) == prepared.test.count()
+    for r in rows:
+        g, n, s = (m[r["developer_id"]]["prob_expert"] for m in members)
+        assert r["prob_expert"] == pytest.approx((3 * g + 2 * n + 2 * s) / 7, abs=1e-9)
+
+
+def test_cross_validation_scales_on_the_other_folds(prepared):
+    from tierwise.plans import tuning
+    folded = tuning.fold_table(prepared.train, 3)
+    rows = tuning.scaled_without(folded, FEATURES_33, 0)
+    name = "log_total_commits"
+    inside = rows.where("fold != 0").agg(F.avg(name), F.stddev_pop(name)).first()
+    assert inside[0] == pytest.approx(0, abs=1e-9) and inside[1] == pytest.approx(1)
+    scores = tuning.cross_validate(folded, FEATURES_33, [tuning.lr_fit(prepared)], 3)[0]
+    assert len(scores) == 3 and all(0.5 < s <= 1 for s in scores)
+
+
+def test_tree_importances_are_ranked_shares(spark, sf0001):
+    from tierwise.plans.training import tree_importance
+    rows = tree_importance(spark, sf0001, top_n=33, gbm_stages=3).collect()
+    for model in ("random_forest", "gbm"):
+        own = sorted((r for r in rows if r["model"] == model), key=lambda r: r["rank"])
+        shares = [r["importance"] for r in own]
+        assert [r["rank"] for r in own] == list(range(1, 34))
+        assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
+
+
+def test_network_variants_and_new_users(spark, sf0001, scratch):
+    from tierwise.plans import training
+    variants = training.deep_network_training(spark, sf0001, os.path.join(scratch, "deep"), max_epochs=3).collect()
+    assert {r["variant"] for r in variants} == {"full", "no_dropout", "no_batchnorm"}
+    assert all(r["epochs_run"] == 3 and 0 <= r["f1_macro"] <= 1 for r in variants)
+    users = read_table(spark, sf0001, "external_users")
+    scored = training.score_new_users(spark, sf0001, os.path.join(scratch, "users"), max_epochs=3)
+    assert scored.count() == users.count() and scored.select(*users.columns).exceptAll(users).isEmpty()
+    names = {(r[0], r[1]) for r in scored.select("predicted_tier_index", "predicted_tier_name").distinct().collect()}
+    assert names <= {(0, "Beginner"), (1, "Intermediate"), (2, "Expert")}

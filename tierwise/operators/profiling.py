@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwise.functions.columns import ln1p, nan_to_null, pearson_r, round_half_even
+from tierwise.operators.dedup import row_fingerprint
 from tierwise.operators.ranking import exact_quantiles, unpivot_columns
 from tierwise.schema import HEAVY_COUNTERS, LABEL, LOG_COUNTERS, PROFILE_SCHEMA, numeric_columns
 
@@ -29,20 +30,6 @@ def _column_list(spark, names: list[str]) -> DataFrame:
 
 # -- quality_report ----------------------------------------------------------
 
-def row_fingerprint(df: DataFrame) -> list[Column]:
-    """Two independent 64-bit hashes of a whole row, nulls marked by position.
-
-    Spark's multi-column hashes skip nulls, so (a, null) and (null, a) would
-    hash alike; a bit mask of null positions is hashed with the values. Two
-    distinct rows share both hashes with probability about 2^-128.
-    """
-    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
-                      for c in df.columns])
-    cols = [F.col(c) for c in df.columns]
-    return [F.xxhash64(mask, *cols).alias("_h1"),
-            F.xxhash64(F.lit("row"), mask, *cols).alias("_h2")]
-
-
 def quality_summary(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Rows, columns, null cells, repeated keys and repeated whole rows of one table.
 

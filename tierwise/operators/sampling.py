@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.operators.dedup import row_fingerprint
 from tierwise.schema import LABEL
 
 SPLITS_70_15_15 = {"train": 0.70, "validation": 0.15, "test": 0.15}
@@ -107,31 +108,32 @@ def sample_rows(df: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame:
     """``min(n, complete rows)`` complete rows without replacement, fixed by seed and content.
 
     Equivalent to giving every row copy an independent uniform key and keeping
-    the n smallest, but skew-safe: identical rows are first counted (a
-    map-side-combined aggregation, so a group of copies holding a third of the
-    table is one row), and each distinct row with c copies materialises only
-    its min(c, n) smallest keys. Those are the first order statistics of c
-    uniforms, built from seeded exponentials (Renyi's representation:
-    S_k = sum_{i<=k} E_i / (c - i + 1) increases with k). The final top-n is a
-    distributed ``TakeOrderedAndProject``.
+    the n smallest, but skew-safe: copies are first counted by a fingerprint of
+    the row (combined in each task, so a group holding a third of the table is
+    one row), and each distinct row with c copies gets only its min(c, n)
+    smallest keys. Those are the first order statistics of c uniforms, built
+    from seeded exponentials (Renyi's representation:
+    S_k = sum_{i<=k} E_i / (c - i + 1) increases with k). Whole rows are read
+    only for the fingerprints drawn, which are at most n.
     """
-    cols = df.columns
-    counted = df.dropna().groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    content = F.to_json(F.struct(*[F.col(c) for c in cols]))
-    counted = counted.withColumn("_row", content)
-    m = F.least(F.col("_c"), F.lit(n))
+    marks = dict(zip(("_h1", "_h2"), row_fingerprint(df)))
+    marked = df.dropna().withColumns(marks)
+    counted = marked.groupBy(*marks).agg(F.count(F.lit(1)).alias("_c"))
 
     def spacing(i: Column) -> Column:
-        u = key_hash(seed, F.col("_row"), i.cast("string"))
+        u = key_hash(seed, *marks, i.cast("string"))
         return -F.log1p(-u) / (F.col("_c") - i + 1).cast("double")
 
     keys = F.aggregate(
-        F.sequence(F.lit(1), m.cast("int")),
+        F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(n)).cast("int")),
         F.array().cast("array<double>"),
         lambda acc, i: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0))
                                              + spacing(i))))
-    drawn = counted.select(*cols, F.explode(keys).alias("_key"))
-    return drawn.orderBy("_key").limit(n).drop("_key")
+    drawn = (counted.select(*marks, F.explode(keys).alias("_key")).orderBy("_key").limit(n)
+             .groupBy(*marks).agg(F.count(F.lit(1)).cast("int").alias("_times")))
+    row = F.any_value(F.struct(*df.columns)).alias("_row")
+    return (marked.join(F.broadcast(drawn), list(marks)).groupBy(*marks, "_times").agg(row)
+            .select("_row.*", F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")).drop("_copy"))
 
 
 def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:

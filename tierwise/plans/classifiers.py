@@ -393,23 +393,20 @@ class CalibratedSvm:
     """An SVM per fold of train, each with sigmoids fitted on its held-out fold."""
     members: list = field(default_factory=list)
 
-    def probabilities(self, df: DataFrame, key: str = KEY) -> DataFrame:
-        parts = [m.probabilities(df).select(key, *[F.col(c).alias(f"{c}_{i}")
-                                                   for c in PROB_COLUMNS])
-                 for i, m in enumerate(self.members)]
-        joined = df.select(key, LABEL)
-        for p in parts:
-            joined = joined.join(p, key)
+    def probabilities(self, df: DataFrame) -> DataFrame:
+        """``df`` with the members' mean probabilities; all score the row in one pass."""
+        out = df
+        for i, m in enumerate(self.members):
+            out = m.probabilities(out).withColumnsRenamed({c: f"{c}_{i}" for c in PROB_COLUMNS})
         k = len(self.members)
-        return joined.select(key, LABEL, *[
-            (sum((F.col(f"{c}_{i}") for i in range(1, k)), F.col(f"{c}_0")) / k).alias(c)
-            for c in PROB_COLUMNS])
+        out = out.withColumns({c: sum((F.col(f"{c}_{i}") for i in range(1, k)), F.col(f"{c}_0")) / k
+                               for c in PROB_COLUMNS})
+        return out.drop(*[f"{c}_{i}" for c in PROB_COLUMNS for i in range(k)])
 
     def predictions(self, df: DataFrame, key: str = KEY) -> DataFrame:
-        p = self.probabilities(df, key)
-        return p.select(key, F.col(LABEL).cast("int").alias("actual"),
-                        argmax3(*[F.col(c) for c in PROB_COLUMNS]).alias("predicted"),
-                        *PROB_COLUMNS)
+        return self.probabilities(df).select(
+            key, F.col(LABEL).cast("int").alias("actual"),
+            argmax3(*[F.col(c) for c in PROB_COLUMNS]).alias("predicted"), *PROB_COLUMNS)
 
     def save(self, path: str) -> None:
         for i, m in enumerate(self.members):
@@ -443,20 +440,17 @@ class SoftVoteEnsemble:
     weights: dict = field(default_factory=lambda: dict(ENSEMBLE_WEIGHTS))
 
     def predictions(self, df: DataFrame, key: str = KEY) -> DataFrame:
-        g = self.gbm.predictions(df, key).select(key, "actual", *[F.col(c).alias(f"g_{c}")
-                                                                 for c in PROB_COLUMNS])
-        m = self.net.probabilities(df, key).select(
-            key, *[F.col(c).alias(f"n_{c}") for c in PROB_COLUMNS])
-        s = self.svm.predictions(df, key).select(key, *[F.col(c).alias(f"s_{c}")
-                                                        for c in PROB_COLUMNS])
+        """Weighted mean of the members' probabilities, with no join between members."""
+        by = {name: [f"{name}_{c}" for c in PROB_COLUMNS] for name in ("gbm", "svm")}
+        rows = df.select(key, F.col(LABEL).cast("int").alias(LABEL), "features")
+        scored = self.gbm.transform(rows).withColumnsRenamed(dict(zip(PROB_COLUMNS, by["gbm"])))
+        scored = self.svm.probabilities(scored).withColumnsRenamed(dict(zip(PROB_COLUMNS, by["svm"])))
+        scored = self.net.score_rows(scored, [key, LABEL, *by["gbm"], *by["svm"]])
         w = self.weights
-        total = sum(w.values())
-        j = g.join(m, key).join(s, key)
-        voted = j.select(key, "actual", *[
-            ((w["gbm"] * F.col(f"g_{c}") + w["mlp"] * F.col(f"n_{c}")
-              + w["svm"] * F.col(f"s_{c}")) / total).alias(c) for c in PROB_COLUMNS])
-        return voted.select(key, "actual",
-                            argmax3(*[F.col(c) for c in PROB_COLUMNS]).alias("predicted"),
+        voted = scored.select(key, F.col(LABEL).alias("actual"), *[
+            ((w["gbm"] * F.col(g) + w["mlp"] * F.col(c) + w["svm"] * F.col(s)) / sum(w.values())).alias(c)
+            for c, g, s in zip(PROB_COLUMNS, by["gbm"], by["svm"])])
+        return voted.select(key, "actual", argmax3(*[F.col(c) for c in PROB_COLUMNS]).alias("predicted"),
                             *PROB_COLUMNS)
 
     def save(self, path: str) -> None:

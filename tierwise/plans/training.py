@@ -198,10 +198,10 @@ def permutation_drops(test: DataFrame, features: list[str],
 
     ``test`` has ``developer_id``, ``developer_tier`` and the scaled feature
     columns; ``predict`` maps rows with a ``features`` vector to predictions.
-    All feature x repeat permutations are scored in one job: the test rows are
-    replicated per (feature, repeat), each copy is ranked by its own key hash
-    (bucketed ranks, no global sort), and row i takes the permuted value from
-    the row holding rank i through an equi-join.
+    All feature x repeat permutations are scored in one job. Each one ranks the
+    values of its feature by a hash of its own; the row at place i takes the
+    value of rank i. Only these single values are shuffled, and a row's copies
+    are made where it is scored.
     """
     spark = test.sparkSession
     test = test.select(KEY, LABEL, *features).cache()
@@ -210,18 +210,16 @@ def permutation_drops(test: DataFrame, features: list[str],
                                        places=None).collect()[0]["f1_macro"]
     groups = spark.createDataFrame([(g, f, r) for g, (f, r) in enumerate(
         (f, r) for f in range(len(features)) for r in range(repeats))], "g int, f int, r int")
-    pos = rank_within_class(test.withColumn("_all", F.lit(0))
-                            .withColumn("_h", key_hash(seed, KEY)), "_all", "_h") \
-        .select(KEY, F.col("_rank").alias("pos"))
-    long = test.join(pos, KEY).crossJoin(F.broadcast(groups))
-    shuffled = rank_within_class(
-        long.withColumn("_h", key_hash(seed + 1, F.col("g").cast("string"), F.col(KEY))),
-        "g", "_h").select("g", F.col("_rank").alias("pos"),
-                          F.col("f").alias("_sf"), F.array(*features).alias("_src"))
-    donor = shuffled.select("g", "pos", F.element_at("_src", F.col("_sf") + 1).alias("_new"))
-    permuted = long.join(donor, ["g", "pos"])
+    placed = rank_within_class(test.withColumn("_all", F.lit(0)).withColumn("_h", key_hash(seed, KEY)),
+                               "_all", "_h")
+    values = (test.select(KEY, F.posexplode(F.array(*features)).alias("f", "new"))
+              .join(F.broadcast(groups), "f")
+              .withColumn("_h", key_hash(seed + 1, F.col("g").cast("string"), F.col(KEY))))
+    swaps = (rank_within_class(values, "g", "_h").groupBy("_rank")
+             .agg(F.collect_list(F.struct("g", "f", "new")).alias("swaps")))
+    permuted = placed.join(swaps, "_rank").select(KEY, LABEL, *features, F.inline("swaps"))
     arr = F.transform(F.array(*features),
-                      lambda x, i: F.when(i == F.col("f"), F.col("_new")).otherwise(x))
+                      lambda x, i: F.when(i == F.col("f"), F.col("new")).otherwise(x))
     rows = permuted.select(F.concat_ws(":", F.col("g"), F.col(KEY)).alias(KEY), LABEL,
                            array_to_vector(arr).alias("features"))
     preds = predict(rows).withColumn("model", F.split(F.col(KEY), ":")[0])
