@@ -77,3 +77,15 @@ def test_sampled_rows_are_rows_of_the_table(spark, sf0001):
     drawn = sample_rows(rows, 40)
     assert drawn.count() == 40 and drawn.exceptAll(rows).isEmpty()
     assert sorted(map(str, drawn.collect())) == sorted(map(str, sample_rows(rows.repartition(5), 40).collect()))
+
+
+def test_approximate_quartiles_are_near_values_of_the_column(spark, sf0001):
+    import numpy as np
+    rows = read_table(spark, sf0001, "developer_profiles")
+    for r in profiling.approx_describe(rows).collect():
+        x = np.sort(rows.select(F.col(r["column"]).cast("double")).dropna().toPandas().to_numpy()[:, 0])
+        assert (r["count"], r["min"], r["max"]) == (len(x), x[0], x[-1])
+        assert r["mean"] == pytest.approx(x.mean()) and r["std"] == pytest.approx(x.std(ddof=1))
+        for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            low, high = np.searchsorted(x, r[name], "left"), np.searchsorted(x, r[name], "right")
+            assert low < high and low - 0.01 * len(x) - 1 <= p * len(x) <= high + 0.01 * len(x) + 1

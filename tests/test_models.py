@@ -197,3 +197,9 @@ def test_network_variants_and_new_users(spark, sf0001, scratch):
     assert scored.count() == users.count() and scored.select(*users.columns).exceptAll(users).isEmpty()
     names = {(r[0], r[1]) for r in scored.select("predicted_tier_index", "predicted_tier_name").distinct().collect()}
     assert names <= {(0, "Beginner"), (1, "Intermediate"), (2, "Expert")}
+
+
+def test_first_stages_equal_a_shorter_fit(prepared):
+    short = clf.boosting(prepared, stages=3).predictions(prepared.test).collect()
+    cut = clf.boosting(prepared, stages=5).first_stages(3).predictions(prepared.test).collect()
+    assert sorted(short) == sorted(cut)

@@ -128,16 +128,17 @@ def percentile_rank_rows(profiles: DataFrame, column: str = "total_commits",
             .select(*ids, column, "pct"))
 
 
+def _weighted_dimensions() -> Column:
+    """Raw score: the dimensions' means times their weights."""
+    return sum((F.lit(float(w)) * F.col(dim) for dim, w in PERCENTILE_WEIGHTS.items()), F.lit(0.0))
+
+
 def _dimension_means(long_pct: DataFrame, key: str) -> DataFrame:
     aggs = []
     for dim, feats in PERCENTILE_DIMENSION_FEATURES.items():
         aggs.append(F.avg(F.when(F.col("feature").isin(feats), F.col("pct"))).alias(dim))
     grouped = long_pct.groupBy(key).agg(*aggs)
-    raw = None
-    for dim, w in PERCENTILE_WEIGHTS.items():
-        term = F.lit(float(w)) * F.col(dim)
-        raw = term if raw is None else raw + term
-    return grouped.select(key, *PERCENTILE_DIMENSION_FEATURES, raw.alias("raw_score"))
+    return grouped.select(key, *PERCENTILE_DIMENSION_FEATURES, _weighted_dimensions().alias("raw_score"))
 
 
 def _percentile_features() -> list[str]:
@@ -189,9 +190,12 @@ def approx_percentile_dimensions(features: DataFrame, key: str = "developer_id",
     for c in names:
         sketch = np.asarray(sk[c] or [], dtype=float)
         cols.append(_approx_pct_udf(sketch, n)(F.col(c).cast("double")).alias(c))
-    scored = features.select(*cols)
-    long = scored.unpivot([key], names, "feature", "pct")
-    return _dimension_means(long, key)
+    # All percentiles of a developer are in one row, so their means need no shuffle.
+    means = [F.try_divide(sum((F.coalesce(f, F.lit(0.0)) for f in of), F.lit(0.0)),
+                          sum((F.col(f).isNotNull().cast("int") for f in of), F.lit(0))).alias(dim)
+             for dim, of in PERCENTILE_DIMENSION_FEATURES.items()]
+    return (features.select(*cols).select(key, *means)
+            .select(key, *PERCENTILE_DIMENSION_FEATURES, _weighted_dimensions().alias("raw_score")))
 
 
 def _approx_pct_udf(sketch: np.ndarray, n: float):

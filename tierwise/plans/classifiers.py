@@ -32,6 +32,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
@@ -42,7 +43,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,6 +170,15 @@ def random_forest(data: PreparedData, trees: int = 300, depth: int = 30, leaf: i
 
 # -- multiclass boosting -----------------------------------------------------
 
+def _first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    jvm = SparkSession.active().sparkContext._jvm
+    trees = JavaWrapper._new_java_array([t._java_obj for t in model.trees[:n]],
+                                        jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel)
+    weights = JavaWrapper._new_java_array(model.treeWeights[:n], jvm.double)
+    return GBTClassificationModel(
+        jvm.org.apache.spark.ml.classification.GBTClassificationModel(f"{model.uid}_{n}", trees, weights))
+
+
 @dataclass
 class OneVsRestBoosting:
     """One binary boosted-tree model per class; probabilities normalised to sum 1."""
@@ -195,13 +206,16 @@ class OneVsRestBoosting:
         total = imp.sum()
         return imp / total if total > 0 else imp
 
+    def first_stages(self, n: int) -> "OneVsRestBoosting":
+        """The model after its first ``n`` stages, the same as if no more had been fitted."""
+        return OneVsRestBoosting([_first_trees(m, n) for m in self.models])
+
     def save(self, path: str) -> None:
         for k, m in enumerate(self.models):
             m.write().overwrite().save(os.path.join(path, f"class_{k}"))
 
     @classmethod
     def load(cls, path: str) -> "OneVsRestBoosting":
-        from pyspark.ml.classification import GBTClassificationModel
         return cls([GBTClassificationModel.load(os.path.join(path, f"class_{k}"))
                     for k in range(CLASSES)])
 
@@ -322,7 +336,6 @@ class RbfSvm:
 
 def write_json(meta: dict, path: str) -> None:
     """Write a small JSON document as one text file through Spark (any file system)."""
-    from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(path)

@@ -115,17 +115,19 @@ def ensemble_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None
 # -- the whole run -----------------------------------------------------------
 
 def fit_all(data: clf.PreparedData, gbm_stages: int = 400) -> dict[str, DataFrame]:
-    """Fit the six tier models concurrently; return their test predictions."""
+    """Fit the six tier models concurrently; return their test predictions.
+
+    The ensemble votes with the first 300 stages of the boosted model.
+    """
     with ThreadPoolExecutor(max_workers=6) as pool:
         f_lr = pool.submit(clf.logistic_regression, data)
         f_svm = pool.submit(clf.rbf_svm, data, 10.0, "scale")
         f_rf = pool.submit(clf.random_forest, data, **clf.FOREST_PRESET)
         f_mlp = pool.submit(clf.mlp, data)
         f_gbm = pool.submit(clf.boosting, data, gbm_stages)
-        f_gbm300 = pool.submit(clf.boosting, data, 300)
         f_cal = pool.submit(clf.calibrated_svm, data, c=10.0, gamma="scale")
         net = f_mlp.result()
-        ens = clf.SoftVoteEnsemble(f_gbm300.result(), net, f_cal.result())
+        ens = clf.SoftVoteEnsemble(f_gbm.result().first_stages(300), net, f_cal.result())
         test = data.test
         return {
             "logistic_regression": clf.to_predictions(f_lr.result().transform(test)),
