@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tierwise.llm import similar
 from tierwise.llm.byte_gru import ByteGru
 from tierwise.llm.fluency import judge_fluency
 from tierwise.llm.language_id import identify_language
@@ -118,6 +119,25 @@ def test_similar_groups_match_brute_force(spark, none):
     assert similar_groups(none).count() == 0
 
 
+def test_a_large_group_is_compared_in_small_tables(spark, monkeypatch):
+    rng = random.Random(6)
+    words = _text(rng, 200).split()
+    texts = [" ".join([*words[:k % 200], f"new{k}", *words[k % 200 + 1:]]) for k in range(400)]
+    compare = similar._tile_links
+
+    def small_only(percent):
+        links = compare(percent)
+
+        def checked(table: pa.Table) -> pa.Table:
+            assert table.num_rows < 100, table.num_rows
+            return links(table)
+        return checked
+
+    monkeypatch.setattr(similar, "_tile_links", small_only)
+    groups = similar_groups(spark.createDataFrame(_rows(texts), SCHEMA), chunk=20)
+    assert {r["component_id"] for r in groups.collect()} == {0}
+
+
 def test_mix_reaches_targets(docs, none):
     rows = mix_sources(docs).collect()
     total = sum(r["size"] for r in rows)

@@ -14,8 +14,9 @@ percentage. The join is exact and runs in three steps:
    is left with all below it. What remains is compared n-gram by n-gram.
 3. Links become components. Pairs that links already connect need no comparison.
 
-Blocks of any size are cut into tiles, pairs of chunks of bounded size, so no task
-holds a whole block.
+Blocks of any size are cut into tiles, pairs of chunks of bounded size. A tile of a
+large block is compared alone and small blocks are compared together, so no task holds
+a whole large block.
 """
 
 from __future__ import annotations
@@ -277,9 +278,11 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .withColumn("i", F.least("chunk", "with")).withColumn("j", F.greatest("chunk", "with")))
     packs = max(1, blocks.count() // chunk)
-    links = (tiles.withColumn("pack", F.pmod(F.xxhash64("block", "i", "j"), F.lit(packs)))
-             .select("pack", "doc_id", "block", "i", "j", "chunk", "grams")
-             .groupBy("pack").applyInArrow(_tile_links(percent), "u long, v long"))
+    # Blocks of one chunk share a pack; every other tile is a group of its own.
+    links = (tiles.withColumn("pack", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("block"), F.lit(packs))))
+             .withColumn("large", F.when(F.col("chunks") > 1, F.col("block")))
+             .select("pack", "large", "doc_id", "block", "i", "j", "chunk", "grams")
+             .groupBy("pack", "large", "i", "j").applyInArrow(_tile_links(percent), "u long, v long"))
     groups = components(links).withColumnRenamed("node", "first_id")
     placed = (members.distinct().join(groups, "first_id", "left")
               .select("doc_id", F.coalesce("component", "first_id").alias("component_id")))
