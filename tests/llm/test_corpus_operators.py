@@ -231,6 +231,21 @@ def test_languages_of_held_out_texts(spark, none):
     assert identify_language(none, docs).count() == identify_language(none, none).count() == 0
 
 
+def test_doubled_and_spaced_insults_are_found(spark):
+    rng = random.Random(7)
+    usual = ["river", "stone", "garden", "window", "little", "table", "idea", "radio", "order", "moon", "summer"]
+    # These texts and their disguised insults are made up for the test.
+    rows = [(i, " ".join(rng.choices(usual, k=30) + ([["moron", "blödian"][i % 8 // 4]] if i % 4 == 0 else [])))
+            for i in range(400)]
+    hidden = ["mooron", "morron", "a m o r o n", "m o r o n.", "(m o r o n) I", "b l ö d i a n", "blöddian"]
+    clean = ["moon", "summer", "a b c", "I. a. o."]
+    docs = spark.createDataFrame(
+        rows + [(900 + i, f"garden {x} table") for i, x in enumerate(hidden + clean)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] for r in score_toxicity(docs, labels).collect()}
+    assert [x for i, x in enumerate(hidden + clean) if got[900 + i] > 0.7] == hidden
+
+
 def test_disguised_insults_are_found(spark, none):
     rng = random.Random(6)
     usual = ["river", "stone", "garden", "window", "little", "table", "idea", "radio", "order", "united"]

@@ -4,7 +4,8 @@ Insults are often written with digits and signs for letters, letters repeated, o
 spaces between them. Such a word is the output of a noisy channel: its characters
 span a lattice of what they may stand for, and the Viterbi path that a letter model
 of the whole corpus finds likeliest restores it. Restored words and their beginnings
-are then looked up among those that labelled texts show to be telling.
+are then looked up among those that labelled texts show to be telling. A doubled letter
+may be meant or not, so such a word is looked up both as written and as restored.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: Bits for leaving a sign out and for reading a letter in place of one.
 LEFT_OUT, REPLACED = 14.0, 0.5
 _EDGE = re.compile(r"^(?:([^\w\s])\1+|[^\w\s$@|+*!])+|(?:([^\w\s])\2+|[^\w\s$@|+*]|!)+$")
-_PLAIN = re.compile(r"^(?:([^\W\d_])(?!\1\1))*$")
+_PLAIN = re.compile(r"^(?:([^\W\d_])(?!\1))*$")
 _RUNS = re.compile(r"(.)\1*", re.S)
 
 
@@ -44,9 +45,13 @@ def _number(letter: str) -> int:
 def restore(word: str, cost: np.ndarray) -> str:
     """The likeliest plain spelling of a word in lower case.
 
-    ``cost`` has the bits of letter trigrams. Plain words come back as they are.
+    ``cost`` has the bits of letter trigrams. Words of letters without a repeated one
+    come back as they are.
     """
-    word = _EDGE.sub("", word)
+    return _likeliest(_EDGE.sub("", word), cost)
+
+
+def _likeliest(word: str, cost: np.ndarray) -> str:
     if _PLAIN.match(word) or not any(c.isalpha() for c in word):
         return word
     paths = {(0, 0): (0.0, "")}
@@ -71,25 +76,44 @@ def restore(word: str, cost: np.ndarray) -> str:
     return min((bits + float(cost[(a * SYMBOLS + b) * SYMBOLS]), text) for (a, b), (bits, text) in paths.items())[1]
 
 
-def _clues(word: str) -> list[str]:
-    """The word and its beginnings; these catch endings that were never seen."""
-    return [word, *(word[:k] + "~" for k in STEMS if k < len(word))]
+def _spellings(word: str, cost: np.ndarray) -> list[str]:
+    """What a word without signs at its edges may be read as."""
+    likeliest = _likeliest(word, cost)
+    return [word, likeliest] if word != likeliest and word.isalpha() else [likeliest]
+
+
+def _clues(spellings: list[str]) -> list[str]:
+    """The spellings and their beginnings; these catch endings that were never seen."""
+    return [c for word in map(str.lower, spellings)
+            for c in (word, *(word[:k] + "~" for k in STEMS if k < len(word)))]
+
+
+def _spaced(letters: list[str], cost: np.ndarray) -> list[str]:
+    """What letters with spaces between them may be read as.
+
+    The first and the last may be words of their own, such as "a" or "I".
+    """
+    runs = [letters[a:len(letters) - b] for a in (0, 1) for b in (0, 1)]
+    return [s for run in runs if len(run) > 2 for s in _spellings(_EDGE.sub("", "".join(run)), cost)]
 
 
-def _restored(words: Words, cost: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Distinct restored words, with the number and the text of each occurrence.
+def _restored(words: Words, cost: np.ndarray) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
+    """Spellings of distinct words, with the number and the text of each occurrence.
 
-    Three or more single characters in a row also count as one word.
+    Three or more single characters in a row, signs at their edges aside, also count as
+    one word.
     """
     first, number = distinct_words(words)
     raw = words.data.tobytes()
-    found = [restore(raw[a:b].decode(), cost) for a, b in zip(words.starts[first], words.ends[first])]
+    written = [raw[a:b].decode() for a, b in zip(words.starts[first], words.ends[first])]
+    bare = [_EDGE.sub("", w) for w in written]
+    found = [_spellings(w, cost) for w in bare]
+    letters = [b or w for b, w in zip(bare, written)]
     text = words.text_of
-    single = np.flatnonzero(words.ends - words.starts == 1)
+    single = np.flatnonzero(np.array([len(x) == 1 for x in letters], bool)[number])
     new = np.flatnonzero((np.diff(single) > 1) | (np.diff(text[single]) > 0)) + 1
     joined = [run for run in np.split(single, new) if len(run) > 2]
-    found += [restore(raw[words.starts[r[0]]:words.ends[r[-1]]].translate(None, b" \t\n\r\v\f").decode(), cost)
-              for r in joined]
+    found += [_spaced([letters[k] for k in number[r]], cost) for r in joined]
     number = np.concatenate([number, len(first) + np.arange(len(joined))])
     return found, number, np.concatenate([text, np.array([text[r[0]] for r in joined], np.int64)])
 
@@ -99,7 +123,7 @@ def _count_clues(cost: np.ndarray):
         for batch in slices(batches):
             found, number, text = _restored(cut_words(batch.column("text"), lower=True), cost)
             names: dict[str, int] = {}
-            clues = [[names.setdefault(c, len(names)) for c in _clues(w.lower())] for w in found]
+            clues = [[names.setdefault(c, len(names)) for c in _clues(w)] for w in found]
             size = np.array([len(c) for c in clues], np.int64)
             flat = np.array([c for own in clues for c in own], np.int64)
             start = np.cumsum(size) - size
@@ -139,8 +163,8 @@ def _score(usual: float, clues: dict[str, float], cost: np.ndarray):
     gains = np.array([0.0, *clues.values()])
     place = {clue: k for k, clue in enumerate(clues, 1)}
 
-    def best(word: str) -> int:
-        return max((place.get(c, 0) for c in _clues(word.lower())), key=gains.__getitem__)
+    def best(spellings: list[str]) -> int:
+        return max((place.get(c, 0) for c in _clues(spellings)), key=gains.__getitem__)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
