@@ -231,6 +231,16 @@ def test_languages_of_held_out_texts(spark, none):
     assert identify_language(none, docs).count() == identify_language(none, none).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(4)
+    parts = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ver", "eit"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(40)), k, "", "", "", 0)
+            for i, k in enumerate(["bb"] * 4 + ["aa"] * 800)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_language(docs, docs.where("doc_id > 1"), 20).collect()}
+    assert all(got[i] == k for i, _, k, *_ in rows)
+
+
 def test_doubled_and_spaced_insults_are_found(spark):
     rng = random.Random(7)
     usual = ["river", "stone", "garden", "window", "little", "table", "idea", "radio", "order", "moon", "summer"]

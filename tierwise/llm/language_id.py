@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.byte_gru import ByteGru
@@ -80,20 +80,42 @@ def _label(net: ByteGru, languages: list[str]):
     return label
 
 
+def _share(sizes: list[int], most: int) -> int:
+    """How many texts each language may give so that all together give at most ``most``.
+
+    What rare languages leave of their share goes to the others; each gives one at least.
+    """
+    each = most
+    for k, size in enumerate(sorted(sizes)):
+        each = max(1, most // (len(sizes) - k))
+        if size > each:
+            break
+        most -= size
+    return each
+
+
 def identify_language(docs: DataFrame, labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """The likeliest language of each text: ``doc_id, lang_pred, score``.
 
     ``docs`` needs ``doc_id, text``; ``labelled`` needs ``text, lang`` and may be large: the
-    network is fitted on ``sample_docs`` of its rows, chosen by a hash of the text. Rows
-    without text or language teach nothing. Texts that are null or have no letter get
-    ``und`` and score 0; so do all where nothing is labelled. Repeated rows get equal
-    labels; an empty table gives an empty one.
+    network is fitted on at most ``sample_docs`` of its rows, chosen by a hash of the text
+    and spread evenly over the languages, so that rare ones are learned too. Rows without
+    text or language teach nothing. Texts that are null or have no letter get ``und`` and
+    score 0; so do all where nothing is labelled. Repeated rows get equal labels; an empty
+    table gives an empty one.
     """
     # Only hashes are ranked, so no more than the sample's texts reach the driver.
     rows = (labelled.where("text is not null and lang is not null")
             .select("text", "lang", F.xxhash64("text").alias("mark")))
-    last = rows.select("mark").distinct().orderBy("mark").limit(sample_docs).agg(F.max("mark")).first()[0]
-    sample = rows.where(F.col("mark") <= F.lit(last)).groupBy("mark", "lang").agg(F.first("text").alias("text"))
+    marks = rows.select("lang", "mark").distinct()
+    each = _share([r["count"] for r in marks.groupBy("lang").count().collect()], sample_docs)
+    # Ranked in parts first, so that no task sorts all hashes of a common language.
+    for part in (F.pmod("mark", F.lit(1024)), F.lit(0)):
+        own = Window.partitionBy("lang", part).orderBy("mark")
+        marks = marks.withColumn("place", F.row_number().over(own)).where(F.col("place") <= each).drop("place")
+    last = marks.groupBy("lang").agg(F.max("mark").alias("last"))
+    sample = (rows.join(F.broadcast(last), "lang").where("mark <= last")
+              .groupBy("mark", "lang").agg(F.first("text").alias("text")))
     sample = [(r["text"], r["lang"]) for r in sorted(sample.collect()) if r["text"].split()]
     docs = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
