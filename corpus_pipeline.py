@@ -18,6 +18,8 @@ from tierwise.llm.toxicity import THRESHOLD, score_toxicity
 from tierwise.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Documents that share this percentage of their runs of so many words are near copies.
+COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies. Rows without an id stay."""
-    groups = similar_groups(docs)
+    groups = similar_groups(docs, shingle=COPY_WORDS, percent=COPY_PERCENT)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return named.select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from tierwise.llm import similar
 from tierwise.llm.byte_gru import ByteGru
 from tierwise.llm.fluency import judge_fluency
@@ -138,6 +139,15 @@ def test_a_large_group_is_compared_in_small_tables(spark, monkeypatch):
     assert {r["component_id"] for r in groups.collect()} == {0}
 
 
+def test_edited_copies_leave_the_corpus(spark):
+    rng = random.Random(8)
+    first, other = _text(rng, 200, 5000), _text(rng, 200, 5000)
+    texts = [first, first + " " + _text(rng, 30, 5000), other, other + " " + _text(rng, 80, 5000)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r["doc_id"] for r in drop_near_copies(spark, docs, "").collect()) == [0, 2, 3]
+
+
 def test_mix_reaches_targets(docs, none):
     rows = mix_sources(docs).collect()
     total = sum(r["size"] for r in rows)
