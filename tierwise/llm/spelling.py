@@ -67,11 +67,12 @@ def _index(codes: np.ndarray, ranks: np.ndarray, weights: np.ndarray):
     """Keys under which each word is looked up and found; ``codes`` lists all bigrams in order."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = np.asarray(batch.column("word").to_pylist(), dtype=np.str_)
-            lengths = np.char.str_len(words)
+            words = batch.column("word").to_pylist()
+            lengths = np.array([len(w) for w in words], np.int64)
             for length in np.unique(lengths):
                 rows = np.flatnonzero(lengths == length)
-                letters = words[rows].astype(f"<U{length}").view(np.uint32).reshape(len(rows), length).astype(np.int64)
+                letters = np.array([words[i] for i in rows], f"<U{length}").view(np.uint32)
+                letters = letters.reshape(len(rows), length).astype(np.int64)
                 at = np.searchsorted(codes, (letters[:, :-1] << 21) | letters[:, 1:])
                 rank = ranks[at]
                 last = np.partition(rank, PREFIX - 1, axis=1)[:, PREFIX - 1]

@@ -73,8 +73,11 @@ class Words:
         return mixed(np.add.reduceat(terms, first) + sizes.astype(np.uint64))
 
 
-def cut_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Cut texts into words; a null text has none. ``lower`` folds A to Z only."""
+def cut_words(texts: pa.Array, lower: bool = False, word_byte: np.ndarray = _WORD_BYTE) -> Words:
+    """Cut texts into words; a null text has none. ``lower`` folds A to Z only.
+
+    ``word_byte`` tells for each of the 256 bytes whether words hold it.
+    """
     if texts.null_count:
         texts = texts.fill_null("")
     texts = texts.cast(pa.large_string())
@@ -84,7 +87,7 @@ def cut_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    inside = _WORD_BYTE[data]
+    inside = word_byte[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, stops = inside.copy(), inside.copy()
@@ -108,6 +111,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 yield batch.slice(a, b - a)
 
 
+def strings(words: Words, which: np.ndarray) -> pa.Array:
+    """The given words as an Arrow column."""
+    sizes = (words.ends - words.starts)[which]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(offsets[-1]) - np.repeat(offsets[:-1] - words.starts[which], sizes)
+    return pa.StringArray.from_buffers(
+        len(which), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(words.data[at])))
+
+
 def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column with ``counts[i]`` of the values in row ``i``."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
