@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.perfect_hash import PerfectHash
 from tierwise.llm.storage import stored
-from tierwise.llm.words import Words, cut_words, distinct_words, slices, strings
+from tierwise.llm.words import Words, cut_words, slices, strings
 from tierwise.sources.tables import read_table
 
 MIN_DOCS = 3
@@ -49,112 +49,111 @@ def _numbered(*columns: pa.Array) -> tuple[list[tuple], np.ndarray]:
     return list(known), np.array([known[r] for r in rows], np.int64)
 
 
+def _counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and how often each occurs."""
+    codes = np.sort(codes)
+    at = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    return codes[at], np.diff(np.append(at, len(codes)))
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = _terms(batch.column("text"))
-        first, number = distinct_words(words)
+        _, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if not len(first):
             continue
         langs, lang = _numbered(batch.column("lang"))
-        once = np.unique(words.text_of * len(first) + number)
-        code, docs = np.unique(lang[once // len(first)] * len(first) + once % len(first), return_counts=True)
+        once, _ = _counted(words.text_of * len(first) + number)
+        code, docs = _counted(lang[once // len(first)] * len(first) + once % len(first))
         yield pa.RecordBatch.from_arrays(
             [pa.array([langs[i][0] for i in code // len(first)], pa.string()),
              strings(words, first[code % len(first)]), pa.array(docs, pa.int64())], ["lang", "term", "docs"])
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = _terms(batch.column("term")).hashes()
         part = prints % np.asarray(batch.column("parts")).astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), batch.column("term"), pa.array(part.astype(np.int64)),
-             pa.array(prints.view(np.int64))], ["lang", "term", "part", "print"])
+            [batch.column("lang"), pa.array(part.astype(np.int64) + np.asarray(batch.column("first"))),
+             batch.column("term"), pa.array(prints.view(np.int64))], ["lang", "shard", "term", "print"])
 
 
-def _hash_part(table: pa.Table) -> pa.Table:
+def _hash_shard(table: pa.Table) -> pa.Table:
     made = PerfectHash(table.column("term").combine_chunks(), table.column("print").to_numpy().view(np.uint64))
-    return pa.table({"lang": table.column("lang")[:1], "part": table.column("part")[:1],
+    return pa.table({"lang": table.column("lang")[:1], "shard": table.column("shard")[:1],
                      "terms": pa.array([table.num_rows], pa.int64()),
                      "hash": pa.array([pickle.dumps(made)], pa.binary())})
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lang, part, made in zip(*(batch.column(c).to_pylist() for c in ("lang", "part", "hash"))):
+        for shard, made in zip(*(batch.column(c).to_pylist() for c in ("shard", "hash"))):
             keys = pickle.loads(made).keys
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(keys), pa.string()), pa.array(np.full(len(keys), part)),
-                 pa.array(np.arange(len(keys))), keys], ["lang", "part", "slot", "term"])
+                [pa.array(np.full(len(keys), shard)), pa.array(np.arange(len(keys))), keys], ["shard", "slot", "term"])
 
 
 def _recount(hashes: Broadcast):
     """Occurrences of each known term in each group, by slot."""
     def flush(dense: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source, part), counts in dense.items():
+        for (source, shard), counts in dense.items():
             slot = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(slot), pa.string()), pa.array([source] * len(slot), pa.string()),
-                 pa.array(np.full(len(slot), part)), pa.array(slot), pa.array(counts[slot])],
-                ["lang", "source", "part", "slot", "n"])
+                [pa.repeat(pa.scalar(source, pa.string()), len(slot)), pa.array(np.full(len(slot), shard)),
+                 pa.array(slot), pa.array(counts[slot])], ["source", "shard", "slot", "n"])
         dense.clear()
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense, cells = {}, 0
         for batch in slices(batches):
             words = _terms(batch.column("text"))
-            first, number = distinct_words(words)
+            prints, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
             if not len(first):
                 continue
-            prints, terms = words.hashes()[first], strings(words, first)
+            terms = strings(words, first)
             groups, group = _numbered(batch.column("lang"), batch.column("source"))
-            code, n = np.unique(group[words.text_of] * len(first) + number, return_counts=True)
-            owner, term = code // len(first), code % len(first)
-            found: dict[tuple[str, int], np.ndarray] = {}
+            code, n = _counted(group[words.text_of] * len(first) + number)
+            cuts = np.searchsorted(code, np.arange(len(groups) + 1) * len(first))
+            found: dict[int, np.ndarray] = {}
             for g, (lang, source) in enumerate(groups):
-                parts, known = hashes.value.get(lang, (1, {}))
-                rows = np.flatnonzero(owner == g)
-                part = (prints[term[rows]] % np.uint64(parts)).astype(np.int64)
-                for p, made in known.items():
-                    if (lang, p) not in found:
-                        slots = np.full(len(first), -1, np.int64)
-                        mine = np.flatnonzero(prints % np.uint64(parts) == p)
-                        slots[mine] = made.slots(terms.take(pa.array(mine)), prints[mine])
-                        found[lang, p] = slots
-                    here = rows[part == p]
-                    slot = found[lang, p][term[here]]
-                    if (lang, source, p) not in dense:
+                start, parts, known = hashes.value.get(lang, (0, 1, {}))
+                term, times = code[cuts[g]:cuts[g + 1]] - g * len(first), n[cuts[g]:cuts[g + 1]]
+                for shard, made in known.items():
+                    if shard not in found:
+                        found[shard] = np.full(len(first), -1, np.int64)
+                        mine = np.flatnonzero(prints % np.uint64(parts) == shard - start)
+                        found[shard][mine] = made.slots(terms.take(pa.array(mine)), prints[mine])
+                    slot = found[shard][term]
+                    if (source, shard) not in dense:
                         if cells > CELLS:
                             yield from flush(dense)
                             cells = 0
-                        dense[lang, source, p] = np.zeros(len(made.keys), np.int64)
+                        dense[source, shard] = np.zeros(len(made.keys), np.int64)
                         cells += len(made.keys)
-                    dense[lang, source, p][slot[slot >= 0]] += n[here][slot >= 0]
+                    dense[source, shard][slot[slot >= 0]] += times[slot >= 0]
         yield from flush(dense)
     return recount
 
 
-def _counts(docs: DataFrame, hashed: DataFrame, parts: dict[str, int]) -> DataFrame:
-    """``lang, source, part, slot, n``: one pass over the texts for each bounded set of shards."""
+def _counts(docs: DataFrame, hashed: DataFrame, langs: dict[str, tuple[int, int]]) -> DataFrame:
+    """``source, shard, slot, n``: one pass over the texts for each bounded set of shards."""
     spark = docs.sparkSession
-    sizes = hashed.select("lang", "part", F.length("hash").alias("bytes")).orderBy("lang", "part").collect()
-    total, rounds = None, [[]]
-    used = 0
-    for row in sizes:
+    rounds, used = [[]], 0
+    for row in hashed.select("shard", F.length("hash").alias("bytes")).orderBy("shard").collect():
         if rounds[-1] and used + row.bytes > BROADCAST_BYTES:
             rounds.append([])
             used = 0
-        rounds[-1].append((row.lang, row.part))
+        rounds[-1].append(row.shard)
         used += row.bytes
-    for chosen in rounds:
-        wanted = F.struct("lang", "part").isin([F.struct(F.lit(a), F.lit(b).cast("long")) for a, b in chosen]) \
-            if chosen else F.lit(False)
-        known: dict[str, tuple[int, dict]] = {}
-        for row in hashed.where(wanted).collect():
-            known.setdefault(row.lang, (parts[row.lang], {}))[1][row.part] = pickle.loads(row.hash)
+    total = None
+    for shards in rounds:
+        known: dict[str, tuple[int, int, dict]] = {}
+        for row in hashed.where(F.col("shard").between(shards[0], shards[-1]) if shards else F.lit(False)).collect():
+            known.setdefault(row.lang, (*langs[row.lang], {}))[2][row.shard] = pickle.loads(row.hash)
         sent = spark.sparkContext.broadcast(known)
-        counts = docs.mapInArrow(_recount(sent), "lang string, source string, part long, slot long, n long")
-        counts = stored(counts.groupBy("lang", "source", "part", "slot").agg(F.sum("n").alias("n")), "slot-counts")
+        counts = docs.mapInArrow(_recount(sent), "source string, shard long, slot long, n long")
+        counts = stored(counts.groupBy("shard", "slot", "source").agg(F.sum("n").alias("n")), "slot-counts")
         sent.destroy()
         total = counts if total is None else total.unionByName(counts)
     return total
@@ -171,7 +170,7 @@ def _gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _pair_sums(key: tuple, counts: pa.Table, groups: pa.Table) -> pa.Table:
+def _pair_sums(counts: pa.Table, groups: pa.Table) -> pa.Table:
     """Sum of the gaps over one shard's terms, for each two sources of the language."""
     sources = groups.column("source").to_pylist()
     number = {s: i for i, s in enumerate(sources)}
@@ -190,7 +189,7 @@ def _pair_sums(key: tuple, counts: pa.Table, groups: pa.Table) -> pa.Table:
             gap = own - shares
             total[i] += (gap * gap // shares).sum(1)
     i, j = np.nonzero(~np.eye(len(sources), dtype=bool))
-    return pa.table({"lang": pa.array([key[0].as_py()] * len(i), pa.string()),
+    return pa.table({"lang": pa.repeat(groups.column("lang")[0], len(i)),
                      "source": pa.array([sources[k] for k in i], pa.string()),
                      "item": pa.array([sources[k] for k in j], pa.string()), "value": pa.array(total[i, j])})
 
@@ -221,24 +220,26 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERM
     vocabulary = stored(docs.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, docs long")
                         .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs),
                         "vocabulary")
+    # One row a language.
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("vocabulary")).withColumn(
         "parts", F.ceil(F.col("vocabulary") / SHARD_TERMS))
-    hashed = stored(vocabulary.join(sizes, "lang").select("lang", "term", "parts")
-                    .mapInArrow(_parts, "lang string, term string, part long, print long")
-                    .groupBy("lang", "part").applyInArrow(_hash_part, "lang string, part long, terms long, hash binary"),
-                    "perfect-hashes")
-    counts = _counts(docs, hashed, {r.lang: r.parts for r in sizes.collect()})
+    sizes = stored(sizes.withColumn("first", F.sum("parts").over(Window.orderBy("lang")) - F.col("parts")), "languages")
+    hashed = stored(vocabulary.join(sizes, "lang").select("lang", "term", "parts", "first")
+                    .mapInArrow(_shards, "lang string, shard long, term string, print long").groupBy("shard")
+                    .applyInArrow(_hash_shard, "lang string, shard long, terms long, hash binary"), "perfect-hashes")
+    counts = (_counts(docs, hashed, {r.lang: (r.first, r.parts) for r in sizes.collect()})
+              .join(hashed.select("lang", "shard"), "shard"))
 
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = stored(groups.join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
                     .select("lang", "source", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "vocabulary"))), "groups")
     shares = stored(counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "part", "slot", "n", _share(F.col("n")).alias("share")), "shares")
+        "lang", "source", "shard", "slot", "n", _share(F.col("n")).alias("share")), "shares")
 
-    of_shard = groups.where("vocabulary > 0").join(hashed.select("lang", "part", "terms"), "lang").select(
-        "lang", "part", "source", "terms", _share(F.lit(0)).alias("absent"))
-    sums = (shares.select("lang", "part", "source", "slot", "share").groupBy("lang", "part")
-            .cogroup(of_shard.groupBy("lang", "part"))
+    of_shard = groups.where("vocabulary > 0").join(hashed.select("lang", "shard", "terms"), "lang").select(
+        "lang", "shard", "source", "terms", _share(F.lit(0)).alias("absent"))
+    sums = (shares.select("shard", "source", "slot", "share").groupBy("shard")
+            .cogroup(of_shard.groupBy("shard"))
             .applyInArrow(_pair_sums, "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     names = groups.select("lang", "source")
@@ -246,10 +247,10 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERM
              .join(sums, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0))))
 
     whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("vocabulary").alias("vocabulary"))
-    terms = (shares.groupBy("lang", "part", "slot").agg(F.sum("n").alias("n")).join(whole, "lang")
-             .select("lang", "part", "slot", _share(F.col("n")).alias("usual"))
-             .join(hashed.mapInArrow(_slots, "lang string, part long, slot long, term string"), ["lang", "part", "slot"]))
-    telling = (shares.join(terms, ["lang", "part", "slot"]).where("share > usual")
+    terms = (shares.groupBy("lang", "shard", "slot").agg(F.sum("n").alias("n")).join(whole, "lang")
+             .select("shard", "slot", _share(F.col("n")).alias("usual"))
+             .join(hashed.select("shard", "hash").mapInArrow(_slots, "shard long, slot long, term string"), ["shard", "slot"]))
+    telling = (shares.join(terms, ["shard", "slot"]).where("share > usual")
                .select("lang", "source", F.col("term").alias("item"), _gap(F.col("share"), F.col("usual")).alias("value")))
     return _ranked(pairs, "pair").unionByName(_ranked(telling, "term").where(F.col("rank") <= top))
 

@@ -166,10 +166,40 @@ def _tile_pairs(limits: list[tuple[int, int]], percent: int):
                 a, b = compare(marks, group, sizes, left[k:k + 64], right)
                 us.append(np.minimum(node[a], node[b]))
                 vs.append(np.maximum(node[a], node[b]))
-        return pa.table({"u": np.concatenate(us), "v": np.concatenate(vs)}).group_by(["u", "v"]).aggregate([])
+        pairs = pa.table({"u": np.concatenate(us), "v": np.concatenate(vs)}).group_by(["u", "v"]).aggregate([])
+        return (pairs.append_column("place", pa.array(np.full(len(pairs), table.column("place")[0].as_py())))
+                .append_column("size", pa.array(np.full(len(pairs), len(table)))))
     return tile_pairs
 
 
+def _tile_links(percent: int):
+    """Compare the full sets of pairs, but for those that earlier links of the tile connect."""
+    def tile_links(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        node, flat = sets.column("node").to_numpy(), sets.column("grams").combine_chunks()
+        values, at = np.asarray(flat.flatten()), np.asarray(flat.offsets)
+        grams = [values[x:y] for x, y in zip(at - at[0], at[1:] - at[0])]
+        order = np.argsort(node)
+        ends = [order[np.searchsorted(node, pairs.column(c).to_numpy(), sorter=order)] for c in ("u", "v")]
+        above = list(range(len(node)))
+
+        def root(x: int) -> int:
+            while above[x] != x:
+                above[x] = x = above[above[x]]
+            return x
+
+        found = []
+        for k, (a, b) in enumerate(zip(*(e.tolist() for e in ends))):
+            top, other = root(a), root(b)
+            if top == other:
+                continue
+            both = len(np.intersect1d(grams[a], grams[b], assume_unique=True))
+            if both * (100 + percent) >= (len(grams[a]) + len(grams[b])) * percent:
+                above[top] = other
+                found.append(k)
+        return pairs.select(["u", "v"]).take(pa.array(found, pa.int64()))
+    return tile_links
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets reach the similarity."""
     for end in ("u", "v"):
@@ -251,12 +281,16 @@ def resembling_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .withColumn("i", F.least("chunk", "with")).withColumn("j", F.greatest("chunk", "with")))
     packs = max(1, apart.count() // chunk)
-    # Small buckets share a pack; every tile of a larger one is a group of its own.
-    pack = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("key"), F.lit(packs)))
-    large = F.when(F.col("chunks") > 1, F.col("key"))
-    rest = (tiles.withColumn("pack", pack).withColumn("large", large).groupBy("pack", "large", "i", "j")
-            .applyInArrow(_tile_pairs(limits, percent), "u long, v long").distinct())
-    groups = components(links.unionByName(stored(_confirmed(rest, sets, percent), "links")))
+    # Small buckets share a place; every tile of a larger one has its own.
+    place = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("key"), F.lit(packs))).otherwise(F.xxhash64("key", "i", "j"))
+    rest = (tiles.withColumn("place", place).groupBy("place")
+            .applyInArrow(_tile_pairs(limits, percent), "u long, v long, place long, size long"))
+    # A pair is compared in its largest tile, so that few tiles need a document's set.
+    rest = stored(rest.groupBy("u", "v").agg(F.max(F.struct("size", "place")).alias("best"))
+                  .select("u", "v", "best.place"), "likely-pairs")
+    needed = rest.select(F.col("place").alias("at"), F.explode(F.array("u", "v")).alias("node")).distinct().join(sets, "node")
+    last = rest.groupBy("place").cogroup(needed.groupBy("at")).applyInArrow(_tile_links(percent), "u long, v long")
+    groups = components(links.unionByName(stored(last, "links")))
 
     placed = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))

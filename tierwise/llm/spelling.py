@@ -4,8 +4,10 @@ Words that differ by one edit are found without comparing all of them. One edit
 can break only one of two bigrams that don't overlap, so the other one still stands
 in the near word, shifted by one place at most. Each word therefore chooses two such
 *pivots*, the rarest possible, and looks them up among the rarest bigrams (the
-*prefix*) of other words, by place and length. Of two near words, the one whose prefix
-ends with the rarer bigram is sure to find the other; every find is verified.
+*prefix*) of other words. Of two near words, the one whose prefix ends with the rarer
+bigram is sure to find the other. The edit is either behind the pivot or before it, so
+a lookup names the place from the unchanged end and all letters up to there; finds whose
+lengths or letters differ too much are dropped, and the rest is verified.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.storage import stored
+from tierwise.llm.words import joined
 
 #: Runs of letters: A to Z and the letters of Latin-1.
 LETTERS = r"[A-Za-zÀ-ÿ]+"
@@ -59,8 +62,15 @@ def choose_pivots(weights: np.ndarray) -> np.ndarray:
     return pair
 
 
-def _key(gram: np.ndarray, place: np.ndarray, length: np.ndarray) -> np.ndarray:
-    return (gram * 65_537 + place) * 65_537 + length
+def _ends(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bigram, a fingerprint of the word up to its end and one of the word from its start."""
+    rows, length = letters.shape
+    ahead, behind = np.empty((rows, length - 1), np.uint64), np.empty((rows, length - 1), np.uint64)
+    before, after = letters[:, 0].astype(np.uint64), letters[:, -1].astype(np.uint64)
+    for k in range(length - 1):
+        ahead[:, k] = before = joined(before, letters[:, k + 1], 41)
+        behind[:, -1 - k] = after = joined(after, letters[:, -2 - k], 42)
+    return ahead, behind
 
 
 def _index(codes: np.ndarray, ranks: np.ndarray, weights: np.ndarray):
@@ -78,18 +88,18 @@ def _index(codes: np.ndarray, ranks: np.ndarray, weights: np.ndarray):
                 last = np.partition(rank, PREFIX - 1, axis=1)[:, PREFIX - 1]
                 listed = rank <= last[:, None]
                 pivots = choose_pivots(np.where(listed, weights[at], FAR))
-                place = np.arange(length - 1)
-                found = [pa.array(_key(r[m], place[m], length)) for r, m in zip(rank, listed)]
-                gram = np.take_along_axis(rank, pivots, axis=1)
-                # The other word is as long, or longer or shorter by one letter before or after the pivot.
-                shifts = ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))
-                sought = np.concatenate([_key(gram, pivots + move, length + grow) for move, grow in shifts], axis=1)
+                ends = _ends(letters)
+                found = np.concatenate([joined(e, length, 43) for e in ends], axis=1).view(np.int64)
+                found = [pa.array(f[m]) for f, m in zip(found, np.tile(listed, 2))]
+                # The other word is as long, or longer or shorter by one letter.
+                sought = np.concatenate([joined(np.take_along_axis(e, pivots, axis=1), length + grow, 43)
+                                         for e in ends for grow in (-1, 0, 1)], axis=1).view(np.int64)
+                held = np.bitwise_or.reduce(np.uint64(1) << (letters % 64).astype(np.uint64), axis=1)
                 taken = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [taken.column("word"), taken.column("n"), pa.array(last),
-                     pa.array(list(sought), pa.list_(pa.int64())),
-                     pa.array([f.to_numpy() for f in found], pa.list_(pa.int64()))],
-                    ["word", "n", "last", "sought", "found"])
+                    [taken.column("word"), taken.column("n"), pa.array(last), pa.array(held.view(np.int64)),
+                     pa.array(list(sought), pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
+                    ["word", "n", "last", "held", "sought", "found"])
     return index
 
 
@@ -106,11 +116,14 @@ def near_words(words: DataFrame) -> DataFrame:
     order = np.argsort(codes)
     index = _index(codes[order], order.astype(np.int64), grams["weight"].to_numpy(np.int64)[order])
     indexed = stored(words.select("word", "n").mapInArrow(
-        index, "word string, n long, last long, sought array<long>, found array<long>"), "pivots")
-    seekers = indexed.select("word", "n", "last", F.explode(F.array_distinct("sought")).alias("key"))
+        index, "word string, n long, last long, held long, sought array<long>, found array<long>"), "pivots")
+    seekers = indexed.select("word", "n", "last", "held", F.explode(F.array_distinct("sought")).alias("key"))
     listed = indexed.select(F.col("word").alias("near"), F.col("n").alias("near_n"),
-                            F.col("last").alias("near_last"), F.explode("found").alias("key"))
-    pairs = (seekers.join(listed, "key").where("last <= near_last and word != near")
+                            F.col("last").alias("near_last"), F.col("held").alias("near_held"),
+                            F.explode("found").alias("key"))
+    # One edit takes at most one letter away and brings at most one.
+    alike = F.bit_count(F.col("held").bitwiseXOR(F.col("near_held"))) <= 2
+    pairs = (seekers.join(listed, "key").where(alike).where("last <= near_last and word != near")
              .where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n"))
     back = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"),
                         F.col("word").alias("near"), F.col("n").alias("near_n"))
