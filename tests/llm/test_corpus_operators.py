@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_near_copies, mix
 from tierwise.llm import similar
 from tierwise.llm.byte_gru import ByteGru
 from tierwise.llm.fluency import judge_fluency
@@ -159,6 +159,35 @@ def test_mix_reaches_targets(docs, none):
     assert mix_sources(none).count() == 0
 
 
+def test_long_documents_have_better_odds_in_the_mix(spark):
+    rows = [(i, "w " * (10 if i % 2 else 1000), s) for i in range(400) for s in ("a", "b")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3), share=1.2)
+    copies = {}
+    for r in mixed.collect():
+        assert r["taken"] <= 2 * r["size"]
+        copies.setdefault((r["target"], r["size"]), []).append(r["taken"] / r["size"])
+    assert sorted({t for t, _ in copies}) == pytest.approx([0.6 * 202_000, 1.8 * 202_000])
+    for target in {t for t, _ in copies}:
+        long, short = (np.mean(copies[target, n]) for n in (1000, 10))
+        # The odds are in proportion to ln 1001 and ln 11.
+        assert long > short * 1.5
+        assert sum(np.array(copies[target, 1000]) * 1000) + sum(np.array(copies[target, 10]) * 10) == pytest.approx(target, abs=1)
+
+
+def test_pipeline_stages_judge_each_row_by_itself(spark):
+    rng = random.Random(4)
+    a, b, c, d = (_text(rng, 80, 5000) for _ in range(4))
+    docs = spark.createDataFrame(
+        [(1, a), (1, b), (2, a), (None, c), (None, d), (None, a), (5, c), (6, ""), (6, ""), (None, None)],
+        "doc_id long, text string").selectExpr("*", "'en' lang", "'s' source", "1L n_chars")
+    left = sorted(((str(r["doc_id"]), r["text"]) for r in drop_near_copies(spark, docs, "").collect()), key=str)
+    assert left == sorted([("1", a), ("1", b), ("None", d), ("5", c), ("6", ""), ("6", ""), ("None", None)], key=str)
+    rows = [(None, _text(rng, 100, 5000)) for _ in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' lang", "'s' source", "1L n_chars")
+    assert mix(spark, docs, "").count() == 135
+    assert mix(spark, docs.limit(0), "").count() == drop_near_copies(spark, docs.limit(0), "").count() == 0
+
+
 def test_quality_counts(docs, none, texts):
     got = {r["doc_id"]: r for r in apply_quality_rules(docs).collect()}
     assert got[texts.index("a a a a")]["n_repeat_words"] == 4

@@ -45,3 +45,16 @@ def components(edges: DataFrame) -> DataFrame:
         edges = stored(small.where("u != v").distinct(), "edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def least_ids(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``group`` and ``component_id``, the least ``doc_id`` of the group, to rows of documents.
+
+    ``rows`` has ``doc_id, n_shingles, node``, and ``groups`` the ``component`` of each
+    linked ``node``. Rows without n-grams have no group and their own id.
+    """
+    placed = rows.join(groups, "node", "left").withColumn(
+        "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))).drop("component", "node")
+    firsts = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    least = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
+    return placed.join(firsts, "group", "left").withColumn("component_id", least).drop("least")

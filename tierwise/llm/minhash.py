@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm.graph import components
-from tierwise.llm.similar import shingle_sets
+from tierwise.llm.graph import components, least_ids
+from tierwise.llm.similar import keyed_sets, set_names, shingle_sets
 from tierwise.llm.storage import stored
 from tierwise.llm.words import cut_words, joined, lists, mixed, slices
 from tierwise.sources.tables import read_table
@@ -60,16 +60,6 @@ def least_matches(size: int, percent: int, miss: float = MISS) -> list[tuple[int
     return out
 
 
-def _names(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of each set; 0 for an empty one."""
-    total = np.zeros(len(sizes), np.uint64)
-    full = np.flatnonzero(sizes)
-    if len(full):
-        at = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
-        total[full] = mixed(np.add.reduceat(mixed(grams + np.uint64(29)), at) + sizes[full].astype(np.uint64))
-    return total.view(np.int64)
-
-
 def signatures(grams: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
     """``n`` minima for each set that isn't empty, one row a set."""
     at = np.concatenate([[0], np.cumsum(sizes[sizes > 0])[:-1]]).astype(np.int64)
@@ -97,25 +87,12 @@ def _sign(n: int, bands: int):
                 for row, i in enumerate(full):
                     marks[i] = low[row].tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(_names(grams, sizes)),
+                [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(set_names(grams, sizes)),
                  pa.array(marks, pa.binary()), lists(keys, np.where(sizes > 0, bands, 0), pa.int64())],
                 ["doc_id", "row", "n_shingles", "node", "marks", "keys"])
     return sign
 
 
-def _sets(n: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = cut_words(batch.column("text"), lower=True)
-            grams, text = shingle_sets(words, n)
-            sizes = np.bincount(text, minlength=words.n_texts)
-            out = pa.RecordBatch.from_arrays(
-                [batch.column("node"), lists(grams.view(np.int64), sizes, pa.int64())], ["node", "grams"])
-            # Another text may have the same id.
-            yield out.filter(pa.array(_names(grams, sizes) == np.asarray(batch.column("node"))))
-    return sets
-
-
 def _matrix(marks: pa.Array, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), size)
 
@@ -250,7 +227,7 @@ def resembling_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
     # The list of candidates grows with the documents, so it is never sent to all tasks.
     holders = nodes.select("node", "row").join(live.select("node").distinct().hint("merge"), "node")
     sets = stored(docs.join(holders.hint("merge"), "row").select("node", "text")
-                  .mapInArrow(_sets(shingle), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-sets")
+                  .mapInArrow(keyed_sets(shingle), "node long, grams array<long>").dropDuplicates(["node"]), "shingle-sets")
     marks = nodes.select("node", "marks")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -292,13 +269,9 @@ def resembling_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
     last = rest.groupBy("place").cogroup(needed.groupBy("at")).applyInArrow(_tile_links(percent), "u long, v long")
     groups = components(links.unionByName(stored(last, "links")))
 
-    placed = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
-        "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
-    firsts = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
-    least = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
-    return (placed.join(firsts, "group", "left").withColumn("component_id", least)
-            .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    rows = least_ids(signed.select("doc_id", "n_shingles", "node"), groups)
+    return rows.select("doc_id", "n_shingles", "component_id",
+                       F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def _of(end: str, turn: int) -> Column:

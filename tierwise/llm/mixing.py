@@ -1,9 +1,11 @@
 """Mixing the documents of several sources to target weights.
 
-Each source gets a number of words to supply. Where that is more than it has, all
-of its documents are taken whole as often as fits; the rest is a Pareto order
-sample: documents are ranked by random odds ``u / (1 - u)`` over the odds of being
-included, and taken from the lowest rank on until the words are reached.
+Each source gets a number of words to supply. A document's expected number of copies
+grows with the logarithm of its length, as longer texts teach more than their share of
+short ones, and is scaled so that the source's copies add up to its target. Whole copies
+are certain. The rest is a Pareto order sample: documents are ranked by random odds
+``u / (1 - u)`` over the odds of their remaining share, and taken from the lowest rank on
+until the words are reached.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from tierwise.sources.tables import read_table
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 SEED = 20
 
 
@@ -57,44 +59,67 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
                          F.least("most", F.col("weight") * F.lit(level)).alias("target"))
 
 
+def expected_copies(sized: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Copies that a document of each size is to get on average: ``source_no, size, expected``.
+
+    They are ``most`` or a multiple of ``ln(1 + size)``, whichever is less. The multiple
+    follows from the sums over shorter documents, with the longer ones at ``most``: of all
+    places to divide them, the right one gives the largest.
+    """
+    sizes = (sized.where("size > 0").groupBy("source_no", "size").agg(F.count("*").alias("n"))
+             .withColumn("weight", F.log1p("size")))
+    upto = Window.partitionBy("source_no").orderBy("size")
+    longer = Window.partitionBy("source_no").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    words = F.col("n") * F.col("size")
+    level = ((F.col("target") - most * F.coalesce(F.sum(words).over(longer), F.lit(0)))
+             / F.sum(words * F.col("weight")).over(upto))
+    levels = (sizes.join(targets.select("source_no", "target"), "source_no").withColumn("level", level)
+              .groupBy("source_no").agg(F.max("level").alias("level")))
+    return sizes.join(levels, "source_no").select(
+        "source_no", "size", F.least(F.lit(float(most)), F.col("level") * F.col("weight")).alias("expected"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                 most: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``docs`` needs ``doc_id, text, source``; other columns are not read. Returns
-    ``doc_id, size, source_size, target, taken`` for each input row. ``taken`` counts
-    repeats; it is a multiple of the size but for one document a source, of which the
-    mix takes only the words that were missing. Null and empty texts have size 0, and
-    nothing is taken of them; null is a source like others. Rows with equal ids or
-    none are ranked by their size. The same rows always give the same mix. An empty
-    table gives an empty one.
+    ``doc_id, row, size, source_size, target, taken`` for each input row, ``row`` being
+    ``xxhash64(doc_id, text)``. ``taken`` counts repeats; it is a multiple of the size but
+    for one document a source, of which the mix takes only the words that were missing.
+    Null and empty texts have size 0, and nothing is taken of them; null is a source like
+    others. Texts of any length are counted whole. The same rows always give the same mix,
+    but which of several equal rows is taken more often is open. An empty table gives an
+    empty one.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sized-texts")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                               F.xxhash64("doc_id", "text").alias("row")), "sized-texts")
     targets = source_targets(sized, weights, share, most)
-    rest = F.col("target") / F.greatest("source_size", F.lit(1))
-    placed = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
-              .select("doc_id", "size", "source_no", "source_size", "target",
-                      F.floor(rest).alias("copies"), (rest - F.floor(rest)).alias("chance"),
-                      ((F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / (1 << 52)).alias("u"),
-                      F.ceil(F.col("n_docs") / BUCKET_ROWS).alias("buckets"))
-              .withColumn("bucket", F.floor(F.col("u") * F.col("buckets")))
-              .withColumn("rank", F.col("u") / (1 - F.col("u"))
-                          * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-300))))
-    # Inclusion odds are the same within a source, so buckets of u are ranges of ranks.
-    buckets = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("words"))
+    sized = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source")
+    copies = stored(expected_copies(sized.select("source_no", "size"), targets, most), "expected-copies")
+    # A share this close to a whole copy is one but for rounding.
+    whole = F.floor(F.coalesce("expected", F.lit(0.0)) + 1e-9)
+    u = (F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    chance = F.greatest(F.col("expected") - F.col("copies"), F.lit(1e-12))
+    placed = (sized.join(copies, ["source_no", "size"], "left").withColumn("copies", whole)
+              .withColumn("open", F.when(F.col("copies") < most, F.col("size")).otherwise(0))
+              .withColumn("rank", F.coalesce(u / (1 - u) * (1 - chance) / chance, F.lit(0.0)))
+              # Ranks from 0 to infinity are laid out from 0 to 1.
+              .withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * F.ceil(F.col("n_docs") / BUCKET_ROWS))))
+    certain = placed.groupBy("source_no").agg(F.sum(F.col("copies") * F.col("size")).alias("certain"))
+    buckets = placed.groupBy("source_no", "bucket").agg(F.sum("open").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("source_no", "bucket",
-                             F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    within = (Window.partitionBy("source_no", "bucket").orderBy("rank", "doc_id", "size")
+    buckets = buckets.join(certain, "source_no").select(
+        "source_no", "bucket", (F.col("certain") + F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("offset"))
+    within = (Window.partitionBy("source_no", "bucket").orderBy("rank", "row")
               .rowsBetween(Window.unboundedPreceding, -1))
-    missing = (F.round(F.col("target")).cast("long") - F.col("copies") * F.col("source_size")
-               - F.col("offset") - F.coalesce(F.sum("size").over(within), F.lit(0)))
+    missing = (F.round(F.col("target")).cast("long") - F.col("offset") - F.coalesce(F.sum("open").over(within), F.lit(0)))
     return (placed.join(buckets, ["source_no", "bucket"])
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", "row", "size", "source_size", "target",
                     (F.col("copies") * F.col("size")
-                     + F.greatest(F.lit(0), F.least("size", missing))).cast("long").alias("taken")))
+                     + F.greatest(F.lit(0), F.least("open", missing))).cast("long").alias("taken")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of each document when sources are mixed 3 : 1 : 2 to one and a half corpora."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    return mix_sources(read_table(spark, data_dir, "documents")).drop("row")

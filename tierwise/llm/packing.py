@@ -22,7 +22,8 @@ from tierwise.sources.tables import read_table
 
 SEQUENCE = 4096
 END_ID = 2
-GROUP_DOCS = 2000
+#: Text of one group; a longer document is a group's only large one.
+GROUP_BYTES = 8 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -98,23 +99,25 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, i
 def _pack_group(path: str, length: int, end_id: int):
     def pack_group(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids = [np.append(x, np.uint32(end_id)).astype("<u4")
-               for x in word_tokenizer(path).encode(table.column("text").to_pylist())]
+        ids, sizes = word_tokenizer(path).encode(table.column("text").combine_chunks())
+        ids = np.insert(ids, np.cumsum(sizes), np.uint32(end_id)).astype("<u4")
+        sizes += 1
+        first = np.cumsum(sizes) - sizes
         rows = [(d, start, size, number, offset)
-                for number, pieces in enumerate(pack([len(x) for x in ids], length))
+                for number, pieces in enumerate(pack(sizes.tolist(), length))
                 for (d, start, size), offset in zip(pieces, np.cumsum([0] + [p[2] for p in pieces]))]
         doc, start, size, number, offset = (np.array(x, np.int64) for x in zip(*rows))
         group = table.column("group")[0].as_py()
         return pa.table({
             "doc_id": table.column("doc_id").take(pa.array(doc)), "start": start, "length": size,
-            "ids": pa.array([ids[d][s:s + n].tobytes() for d, s, n in zip(doc, start, size)], pa.binary()),
-            "doc_tokens": np.array([len(x) for x in ids], np.int64)[doc],
+            "ids": pa.array([ids[a:a + n].tobytes() for a, n in zip(first[doc] + start, size)], pa.binary()),
+            "doc_tokens": sizes[doc],
             "sequence_id": (group << 32) + number, "offset": offset})
     return pack_group
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE,
-                   end_id: int = END_ID, group_docs: int = GROUP_DOCS) -> DataFrame:
+                   end_id: int = END_ID, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Cut documents into pieces and place them in sequences of ``length`` tokens.
 
     ``docs`` needs ``doc_id`` (whole number) and ``text``; other columns are not read.
@@ -122,12 +125,14 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     that TOKENIZER_DIR names. Returns for each piece ``doc_id, start, length, ids``
     (little-endian unsigned 32-bit), ``doc_tokens, sequence_id, offset``. Each document
     ends with ``end_id``, so null and empty texts have one token. Rows with equal or
-    null ids are packed each on its own. An empty table gives an empty one.
+    null ids are packed each on its own. Texts are read whole at any length. An empty
+    table gives an empty one.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    groups = docs.count() // group_docs + 1
-    return (docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes + 1
+    # Equal rows of different partitions go to different groups.
+    return (docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(groups)))
             .groupBy("group").applyInArrow(
                 _pack_group(path, length, end_id),
                 "doc_id long, start long, length long, ids binary, doc_tokens long, "

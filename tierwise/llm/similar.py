@@ -7,14 +7,15 @@ percentage. The join is exact and runs in three steps:
    from their sizes. Each set is dealt by hash into more than ``d`` parts, so linked
    sets have equal parts, and a set may leave out its weakest ones: the strongest
    equal part is then still listed by both. Documents that list an equal part, also
-   through others, form a block.
+   through others, form a block. Tasks settle equal parts within their slice of texts and
+   pass on one document for each part, packed by range of keys, in a single exchange.
 2. Signature trees. In a block, documents are leaves of a tree; each node has the
    OR of the bitmaps of n-grams below and the range of their set sizes. Two trees are
    walked together, and a pair of nodes whose largest possible overlap is too small
    is left with all below it. What remains is compared n-gram by n-gram.
 3. Links become components. Pairs that links already connect need no comparison.
 
-Blocks of any size are cut into tiles, pairs of chunks of bounded size. A tile of a
+Documents with equal sets count as one. Blocks of any size are cut into tiles, pairs of chunks of bounded size. A tile of a
 large block is compared alone and small blocks are compared together, so no task holds
 a whole large block.
 """
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm.graph import components
+from tierwise.llm.graph import components, least_ids
 from tierwise.llm.storage import stored
 from tierwise.llm.words import Words, cut_words, joined, lists, mixed, slices
 from tierwise.sources.tables import read_table
@@ -39,6 +40,8 @@ CHUNK = 2000
 BAND = 1.4
 BITMAP_BYTES = 512
 FANOUT = 8
+#: Keys that one task compares.
+BUCKET_KEYS = 1 << 20
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,37 +102,77 @@ def _part_keys(grams: np.ndarray, text: np.ndarray, sizes: np.ndarray,
     return keys[order], owners[order]
 
 
-def _describe(n: int, percent: int):
+def set_names(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of each set; 0 for an empty one."""
+    total = np.zeros(len(sizes), np.uint64)
+    full = np.flatnonzero(sizes)
+    if len(full):
+        at = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
+        total[full] = mixed(np.add.reduceat(mixed(grams + np.uint64(29)), at) + sizes[full].astype(np.uint64))
+    return total.view(np.int64)
+
+
+def _describe(n: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = cut_words(batch.column("text"), lower=True)
             grams, text = shingle_sets(words, n)
             sizes = np.bincount(text, minlength=words.n_texts)
-            prints = []
-            for seed in (31, 32):
-                total = np.zeros(words.n_texts, np.uint64)
-                full = np.flatnonzero(sizes)
-                if len(full):
-                    at = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
-                    total[full] = np.add.reduceat(mixed(grams * np.uint64(5) + np.uint64(seed)), at)
-                prints.append(pa.array(total.view(np.int64)))
-            keys, owners = _part_keys(grams, text, sizes, percent)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *prints,
-                 lists(keys.view(np.int64), np.bincount(owners, minlength=len(sizes)), pa.int64())],
-                ["doc_id", "n_shingles", "print_a", "print_b", "keys"])
+                [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()),
+                 pa.array(set_names(grams, sizes))], ["doc_id", "row", "n_shingles", "node"])
     return describe
 
 
-def _sets(n: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_of_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One node for each key, and the links of the other nodes to it."""
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    first = nodes[new][np.cumsum(new) - 1] if len(keys) else nodes
+    links = np.unique(np.stack([nodes, first], axis=1)[nodes != first], axis=0)
+    return keys[new], nodes[new], links[:, 0], links[:, 1]
+
+
+def _packed_keys(n: int, percent: int, buckets: int):
+    def packed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = cut_words(batch.column("text"), lower=True)
             grams, text = shingle_sets(words, n)
+            sizes = np.bincount(text, minlength=words.n_texts)
+            names = set_names(grams, sizes)
+            keys, owners = _part_keys(grams, text, sizes, percent)
+            keys, nodes, u, v = _first_of_key(keys, names[owners])
+            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            own, counts = np.unique(bucket, return_counts=True)
+            # Links found here travel with the first pack.
+            found = np.zeros(len(own), np.int64)
+            found[:1] = len(u)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("block"), batch.column("chunk"), batch.column("chunks"),
-                 lists(grams.view(np.int64), np.bincount(text, minlength=words.n_texts), pa.int64())],
-                ["doc_id", "block", "chunk", "chunks", "grams"])
+                [pa.array(own), *(lists(x, c, pa.int64()) for x, c in (
+                    (keys.view(np.int64), counts), (nodes, counts), (u, found), (v, found)))],
+                ["bucket", "keys", "nodes", "u", "v"])
+    return packed_keys
+
+
+def _key_links(table: pa.Table) -> pa.Table:
+    keys, nodes, u, v = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "nodes", "u", "v"))
+    _, _, more_u, more_v = _first_of_key(keys, nodes)
+    return pa.table({"u": np.concatenate([u, more_u]), "v": np.concatenate([v, more_v])})
+
+
+def keyed_sets(n: int, *kept: str):
+    """The sets of texts whose ``node`` names them, with some columns of their rows."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = cut_words(batch.column("text"), lower=True)
+            grams, text = shingle_sets(words, n)
+            sizes = np.bincount(text, minlength=words.n_texts)
+            out = pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in ("node", *kept)] + [lists(grams.view(np.int64), sizes, pa.int64())],
+                ["node", *kept, "grams"])
+            yield out.filter(pa.array(set_names(grams, sizes) == np.asarray(batch.column("node"))))
     return sets
 
 
@@ -215,7 +258,7 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
 
 def _tile_links(percent: int):
     def tile_links(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("node").to_numpy()
         flat = table.column("grams").combine_chunks()
         values, at = np.asarray(flat.flatten()).view(np.uint64), np.asarray(flat.offsets)
         sets = [values[x:y] for x, y in zip(at - at[0], at[1:] - at[0])]
@@ -248,46 +291,50 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     read. Returns ``doc_id, n_shingles, component_id`` for each input row, the last
     being the least id in its group. ``percent`` (75 to 99) is the least similarity.
     Case is ignored for A to Z. Null texts and texts without words have no n-grams,
-    link with nothing and are their own group, as are rows without an id, whose
-    group is null. An empty table gives an empty one.
+    link with nothing and are their own group. Rows without an id take part; their
+    group has the least id of the others, or null. Different texts under one id are
+    judged apart, equal rows alike. Texts are read whole at any length. An empty table
+    gives an empty one.
+    """
+    groups = similar_rows(docs.withColumn("row", F.xxhash64("doc_id", "text")), shingle, percent, chunk)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def similar_rows(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, chunk: int = CHUNK) -> DataFrame:
+    """As ``similar_groups`` for documents with a column ``row`` (long) that names each row.
+
+    Equal rows may share a name. Returns ``row`` and ``group`` too, the same number for
+    all rows of a group and null for rows without words.
     """
     if not 75 <= percent <= 99:
         raise ValueError("percent must be from 75 to 99")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "row")
     described = stored(docs.mapInArrow(
-        _describe(shingle, percent),
-        "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), "shingle-keys")
-    able = described.where("n_shingles > 0 and doc_id is not null")
-    alike = ["print_a", "print_b", "n_shingles"]
-    firsts = able.groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
-    members = stored(able.drop("keys").join(firsts, alike).select("doc_id", "first_id"), "equal-sets")
-    distinct = members.where("doc_id = first_id").select("doc_id").distinct()
-
-    listed = able.join(distinct, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    least = (listed.groupBy("key").agg(F.min("doc_id").alias("v"), F.max("doc_id").alias("last"))
-             .where("v < last").drop("last"))
-    blocks = components(listed.join(least, "key").select(F.col("doc_id").alias("u"), "v"))
-    blocks = stored(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "blocks")
+        _describe(shingle), "doc_id long, row long, n_shingles long, node long"), "shingle-counts")
+    # A set lists a key for about half of its n-grams at the lowest percentage.
+    listed = described.agg(F.sum("n_shingles")).first()[0] or 0
+    packs = docs.select("text").mapInArrow(
+        _packed_keys(shingle, percent, max(1, listed * 5 * (100 - percent) // 200 // BUCKET_KEYS)),
+        "bucket long, keys array<long>, nodes array<long>, u array<long>, v array<long>")
+    blocks = components(packs.groupBy("bucket").applyInArrow(_key_links, "u long, v long"))
+    blocks = stored(blocks.select("node", F.col("component").alias("block")), "blocks")
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
-    placed = blocks.join(sizes, "block").withColumn(
-        "chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+    holders = described.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
+    placed = blocks.join(sizes, "block").join(holders, "node").withColumn(
+        "chunk", F.pmod(F.xxhash64("node", F.lit(1)), F.col("chunks")).cast("int"))
     # The list of blocks grows with the documents, so it is never sent to all tasks.
-    sets = docs.join(placed.hint("merge"), "doc_id").mapInArrow(
-        _sets(shingle), "doc_id long, block long, chunk int, chunks int, grams array<long>")
-    tiles = (stored(sets, "shingle-sets").dropDuplicates(["doc_id"])
+    sets = docs.join(placed.hint("merge"), "row").select("node", "block", "chunk", "chunks", "text").mapInArrow(
+        keyed_sets(shingle, "block", "chunk", "chunks"), "node long, block long, chunk int, chunks int, grams array<long>")
+    tiles = (stored(sets, "shingle-sets").dropDuplicates(["node"])
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .withColumn("i", F.least("chunk", "with")).withColumn("j", F.greatest("chunk", "with")))
     packs = max(1, blocks.count() // chunk)
     # Blocks of one chunk share a pack; every other tile is a group of its own.
     links = (tiles.withColumn("pack", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("block"), F.lit(packs))))
              .withColumn("large", F.when(F.col("chunks") > 1, F.col("block")))
-             .select("pack", "large", "doc_id", "block", "i", "j", "chunk", "grams")
+             .select("pack", "large", "node", "block", "i", "j", "chunk", "grams")
              .groupBy("pack", "large", "i", "j").applyInArrow(_tile_links(percent), "u long, v long"))
-    groups = components(links).withColumnRenamed("node", "first_id")
-    placed = (members.distinct().join(groups, "first_id", "left")
-              .select("doc_id", F.coalesce("component", "first_id").alias("component_id")))
-    return (described.select("doc_id", "n_shingles").join(placed, "doc_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    return least_ids(described, components(links))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ may be meant or not, so such a word is looked up both as written and as restored
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierwise.llm.letter_model import SYMBOLS, gram_counts, kneser_ney
 from tierwise.llm.words import Words, cut_words, distinct_words, slices
@@ -159,7 +160,7 @@ def learn_clues(labelled: DataFrame, cost: np.ndarray) -> tuple[float, dict[str,
     return usual, {clue: float(np.log(p / (1 - p))) - usual for clue, p in sorted(chance.items())}
 
 
-def _score(usual: float, clues: dict[str, float], cost: np.ndarray):
+def _score(usual: float, clues: dict[str, float], cost: np.ndarray, kept: Sequence[str]):
     gains = np.array([0.0, *clues.values()])
     place = {clue: k for k, clue in enumerate(clues, 1)}
 
@@ -173,12 +174,13 @@ def _score(usual: float, clues: dict[str, float], cost: np.ndarray):
             pair = np.unique(text[clue > 0] * len(gains) + clue[clue > 0])
             total = usual + np.bincount(pair // len(gains), gains[pair % len(gains)], batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-total)))], ["doc_id", "score"])
+                [*(batch.column(c) for c in kept), pa.array(1 / (1 + np.exp(-total)))], [*kept, "score"])
     return score
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = LABELLED_DOCS) -> DataFrame:
-    """A toxicity score from 0 to 1 for each text: ``doc_id, score``.
+def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = LABELLED_DOCS,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """A toxicity score from 0 to 1 for each text: ``doc_id``, the columns to ``keep``, ``score``.
 
     ``docs`` needs ``doc_id`` (whole number) and ``text``; ``labels`` needs ``doc_id, toxic``
     (0 or 1, null ignored), of which ``most_labelled`` rows chosen by a hash of the id are
@@ -186,14 +188,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = LABE
     labels; without labels it is next to 0. Repeated rows score alike; an empty table
     gives an empty one.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       *(c for c in keep if c != "text"))
     cost = kneser_ney(gram_counts(docs, ORDER), ORDER)
     # The limit bounds what is broadcast.
     sample = (labels.where("toxic is not null and doc_id is not null")
               .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(most_labelled))
     usual, clues = learn_clues(docs.join(F.broadcast(sample), "doc_id").select("text", "toxic"), cost)
-    return docs.mapInArrow(_score(usual, clues, cost), "doc_id long, score double")
+    kept = docs.select("doc_id", *keep)
+    schema = T.StructType([*kept.schema, T.StructField("score", T.DoubleType())])
+    return docs.mapInArrow(_score(usual, clues, cost, kept.columns), schema)
 
 
 def _held_out() -> Column:
