@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tierwise.llm.mixing import mix_sources
 from tierwise.llm.packing import pack_documents
 from tierwise.llm.personal_data import find_personal_data, masked
-from tierwise.llm.similar import similar_groups
+from tierwise.llm.similar import similar_rows
 from tierwise.llm.storage import stored
+from tierwise.llm.text_sql import word_count
 from tierwise.llm.toxicity import THRESHOLD, score_toxicity
 from tierwise.sources.tables import read_table
 
@@ -23,18 +24,24 @@ COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that score as toxic. Rows without an id stay."""
-    scores = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    toxic = scores.where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*COLUMNS)
+    """Leave out documents that score as toxic. Each row is judged by its own text."""
+    scores = score_toxicity(docs, read_table(spark, sf_dir, "labels"), keep=COLUMNS[1:])
+    return scores.where(F.col("score") < THRESHOLD).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies. Rows without an id stay."""
-    groups = similar_groups(docs, shingle=COPY_WORDS, percent=COPY_PERCENT)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
+    """Keep one document of each group of near copies, the one with the least id.
+
+    Texts without words are no copies and stay. A row without an id stays only where
+    none of its copies has one.
+    """
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    rows = similar_rows(docs, COPY_WORDS, COPY_PERCENT).where("group is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = rows.groupBy("group").agg(F.min(order).alias("first")).select("first.row")
+    wordless = docs.where(word_count(F.col("text")) == 0)
+    first = docs.where(word_count(F.col("text")) > 0).join(kept, "row", "left_semi").dropDuplicates(["row"])
+    return first.unionByName(wordless).select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +53,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources reach their target weights."""
-    copies = (mix_sources(docs).withColumn("copies", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int"))
-              .groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
+    copies = (mix_sources(docs).groupBy("row", "size").agg(F.sum("taken").alias("taken"))
+              .select("row", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies"))
+              .where("copies > 0"))
+    distinct = docs.withColumn("row", F.xxhash64("doc_id", "text")).dropDuplicates(["row"])
+    return (distinct.join(copies, "row")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS))
 
 
