@@ -113,67 +113,63 @@ def _likely(limits: list[tuple[int, int]]):
     return likely
 
 
-def _tile_pairs(limits: list[tuple[int, int]], percent: int):
-    """Likely pairs of documents of one bucket that no link connects yet."""
-    size = limits[-1][0]
-
-    def compare(marks, group, sizes, left, right):
-        a = np.repeat(left, len(right))
-        b = np.tile(right, len(left))
-        small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
-        fits = (group[a] != group[b]) & (small * 100 >= large * percent)
-        a, b = a[fits], b[fits]
-        matches, done = np.zeros(len(a), np.int64), 0
-        for n, least in limits:
-            matches = matches + (marks[a, done:n] == marks[b, done:n]).sum(1)
-            fits = matches >= least
-            a, b, matches, done = a[fits], b[fits], matches[fits], n
-        return a, b
-
-    def tile_pairs(table: pa.Table) -> pa.Table:
-        marks = _matrix(table.column("marks").combine_chunks(), size)
-        node, group, sizes, key, chunk, i, j = (
-            table.column(c).to_numpy() for c in ("node", "component", "n_shingles", "key", "chunk", "i", "j"))
-        order = np.argsort(key, kind="stable")
-        us, vs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for rows in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
-            left = rows[chunk[rows] == i[rows]]
-            right = left if i[rows[0]] == j[rows[0]] else rows[chunk[rows] == j[rows]]
-            for k in range(0, len(left), 64):
-                a, b = compare(marks, group, sizes, left[k:k + 64], right)
-                us.append(np.minimum(node[a], node[b]))
-                vs.append(np.maximum(node[a], node[b]))
-        pairs = pa.table({"u": np.concatenate(us), "v": np.concatenate(vs)}).group_by(["u", "v"]).aggregate([])
-        return (pairs.append_column("place", pa.array(np.full(len(pairs), table.column("place")[0].as_py())))
-                .append_column("size", pa.array(np.full(len(pairs), len(table)))))
-    return tile_pairs
-
-
-def _tile_links(percent: int):
-    """Compare the full sets of pairs, but for those that earlier links of the tile connect."""
-    def tile_links(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-        node, flat = sets.column("node").to_numpy(), sets.column("grams").combine_chunks()
+def _likely_in_tile(table: pa.Table, limits: list[tuple[int, int]], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Likely pairs of rows in one bucket that no link connects yet, some at a time."""
+    marks = _matrix(table.column("marks").combine_chunks(), limits[-1][0])
+    group, sizes, key, chunk, i, j = (
+        table.column(c).to_numpy() for c in ("component", "n_shingles", "key", "chunk", "i", "j"))
+    order = np.argsort(key, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+        left = rows[chunk[rows] == i[rows]]
+        right = left if i[rows[0]] == j[rows[0]] else rows[chunk[rows] == j[rows]]
+        for k in range(0, len(left), 64):
+            a, b = np.repeat(left[k:k + 64], len(right)), np.tile(right, len(left[k:k + 64]))
+            small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+            fits = (group[a] < group[b]) if right is left else (group[a] != group[b])
+            fits &= small * 100 >= large * percent
+            a, b = a[fits], b[fits]
+            matches, done = np.zeros(len(a), np.int64), 0
+            for n, least in limits:
+                matches = matches + (marks[a, done:n] == marks[b, done:n]).sum(1)
+                fits = matches >= least
+                a, b, matches, done = a[fits], b[fits], matches[fits], n
+            yield a, b
+
+
+def _tile_nodes(limits: list[tuple[int, int]], percent: int):
+    """Documents of a tile that are in a likely pair."""
+    def tile_nodes(table: pa.Table) -> pa.Table:
+        paired = np.zeros(len(table), bool)
+        for a, b in _likely_in_tile(table, limits, percent):
+            paired[a] = paired[b] = True
+        return table.select(["place", "node"]).filter(pa.array(paired)).group_by(["place", "node"]).aggregate([])
+    return tile_nodes
+
+
+def _tile_links(limits: list[tuple[int, int]], percent: int):
+    """Compare the full sets of a tile's likely pairs, but for those that its earlier links connect."""
+    def tile_links(table: pa.Table) -> pa.Table:
+        node, flat = table.column("node").to_numpy(), table.column("grams").combine_chunks()
         values, at = np.asarray(flat.flatten()), np.asarray(flat.offsets)
         grams = [values[x:y] for x, y in zip(at - at[0], at[1:] - at[0])]
-        order = np.argsort(node)
-        ends = [order[np.searchsorted(node, pairs.column(c).to_numpy(), sorter=order)] for c in ("u", "v")]
-        above = list(range(len(node)))
+        known, group = np.unique(table.column("component").to_numpy(), return_inverse=True)
+        above, group, links = list(range(len(known))), group.tolist(), []
 
         def root(x: int) -> int:
             while above[x] != x:
                 above[x] = x = above[above[x]]
             return x
 
-        found = []
-        for k, (a, b) in enumerate(zip(*(e.tolist() for e in ends))):
-            top, other = root(a), root(b)
-            if top == other:
-                continue
-            both = len(np.intersect1d(grams[a], grams[b], assume_unique=True))
-            if both * (100 + percent) >= (len(grams[a]) + len(grams[b])) * percent:
-                above[top] = other
-                found.append(k)
-        return pairs.select(["u", "v"]).take(pa.array(found, pa.int64()))
+        for pairs in _likely_in_tile(table, limits, percent):
+            for a, b in zip(*(rows.tolist() for rows in pairs)):
+                top, other = root(group[a]), root(group[b])
+                if top == other:
+                    continue
+                both = len(np.intersect1d(grams[a], grams[b], assume_unique=True))
+                if both * (100 + percent) >= (len(grams[a]) + len(grams[b])) * percent:
+                    above[top] = other
+                    links.append((node[a], node[b]))
+        return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
     return tile_links
 
 
@@ -260,13 +256,11 @@ def resembling_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
     packs = max(1, apart.count() // chunk)
     # Small buckets share a place; every tile of a larger one has its own.
     place = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("key"), F.lit(packs))).otherwise(F.xxhash64("key", "i", "j"))
-    rest = (tiles.withColumn("place", place).groupBy("place")
-            .applyInArrow(_tile_pairs(limits, percent), "u long, v long, place long, size long"))
-    # A pair is compared in its largest tile, so that few tiles need a document's set.
-    rest = stored(rest.groupBy("u", "v").agg(F.max(F.struct("size", "place")).alias("best"))
-                  .select("u", "v", "best.place"), "likely-pairs")
-    needed = rest.select(F.col("place").alias("at"), F.explode(F.array("u", "v")).alias("node")).distinct().join(sets, "node")
-    last = rest.groupBy("place").cogroup(needed.groupBy("at")).applyInArrow(_tile_links(percent), "u long, v long")
+    tiles = tiles.withColumn("place", place).drop("members", "low", "high", "chunks", "with")
+    # Only documents in a likely pair bring their whole sets.
+    needed = stored(tiles.groupBy("place").applyInArrow(_tile_nodes(limits, percent), "place long, node long"), "likely")
+    last = (tiles.join(needed, ["place", "node"]).join(sets, "node")
+            .groupBy("place").applyInArrow(_tile_links(limits, percent), "u long, v long"))
     groups = components(links.unionByName(stored(last, "links")))
 
     rows = least_ids(signed.select("doc_id", "n_shingles", "node"), groups)

@@ -36,7 +36,8 @@ from tierwise.sources.tables import read_table
 
 SHINGLE = 3
 PERCENT = 90
-CHUNK = 2000
+#: Sets and n-grams of a chunk.
+CHUNK, CHUNK_GRAMS = 8000, 1 << 22
 BAND = 1.4
 BITMAP_BYTES = 512
 FANOUT = 8
@@ -317,10 +318,12 @@ def similar_rows(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
         _packed_keys(shingle, percent, max(1, listed * 5 * (100 - percent) // 200 // BUCKET_KEYS)),
         "bucket long, keys array<long>, nodes array<long>, u array<long>, v array<long>")
     blocks = components(packs.groupBy("bucket").applyInArrow(_key_links, "u long, v long"))
-    blocks = stored(blocks.select("node", F.col("component").alias("block")), "blocks")
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
-    holders = described.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
-    placed = blocks.join(sizes, "block").join(holders, "node").withColumn(
+    blocks = blocks.select("node", F.col("component").alias("block"))
+    holders = described.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("n_shingles").alias("size"))
+    blocks = stored(blocks.join(holders, "node"), "blocks")
+    sizes = blocks.groupBy("block").agg(F.greatest(
+        F.ceil(F.count("*") / chunk), F.ceil(F.sum("size") / CHUNK_GRAMS)).cast("int").alias("chunks"))
+    placed = blocks.join(sizes, "block").withColumn(
         "chunk", F.pmod(F.xxhash64("node", F.lit(1)), F.col("chunks")).cast("int"))
     # The list of blocks grows with the documents, so it is never sent to all tasks.
     sets = docs.join(placed.hint("merge"), "row").select("node", "block", "chunk", "chunks", "text").mapInArrow(
@@ -328,7 +331,8 @@ def similar_rows(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     tiles = (stored(sets, "shingle-sets").dropDuplicates(["node"])
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .withColumn("i", F.least("chunk", "with")).withColumn("j", F.greatest("chunk", "with")))
-    packs = max(1, blocks.count() // chunk)
+    held = blocks.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    packs = max(1, held[0] // chunk, held[1] // CHUNK_GRAMS)
     # Blocks of one chunk share a pack; every other tile is a group of its own.
     links = (tiles.withColumn("pack", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("block"), F.lit(packs))))
              .withColumn("large", F.when(F.col("chunks") > 1, F.col("block")))

@@ -5,9 +5,10 @@ can break only one of two bigrams that don't overlap, so the other one still sta
 in the near word, shifted by one place at most. Each word therefore chooses two such
 *pivots*, the rarest possible, and looks them up among the rarest bigrams (the
 *prefix*) of other words. Of two near words, the one whose prefix ends with the rarer
-bigram is sure to find the other. The edit is either behind the pivot or before it, so
-a lookup names the place from the unchanged end and all letters up to there; finds whose
-lengths or letters differ too much are dropped, and the rest is verified.
+bigram is sure to find the other. An edit lies on one side of any place between the two
+pivots, so all letters on the other side are unchanged: a lookup names the first pivot with
+the letters before it and some behind it, or the second with those behind it and some
+before. Finds whose letters differ too much are dropped, and the rest is verified.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ RATIO = 2
 #: Grams that one edit leaves at least one pivot of: 2 letters x 1 edit + 1.
 PREFIX = 3
 FAR = np.int64(1 << 40)
+#: Letters between the pivots that a lookup may take in.
+REACH = 3
 
 
 def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -88,18 +91,26 @@ def _index(codes: np.ndarray, ranks: np.ndarray, weights: np.ndarray):
                 last = np.partition(rank, PREFIX - 1, axis=1)[:, PREFIX - 1]
                 listed = rank <= last[:, None]
                 pivots = choose_pivots(np.where(listed, weights[at], FAR))
-                ends = _ends(letters)
-                found = np.concatenate([joined(e, length, 43) for e in ends], axis=1).view(np.int64)
-                found = [pa.array(f[m]) for f, m in zip(found, np.tile(listed, 2))]
+                ahead, behind = _ends(letters)
+                within = [listed.copy(), listed.copy()]
+                for k in range(1, min(REACH, length - 2) + 1):
+                    within[0][:, k:] |= listed[:, :-k]
+                    within[1][:, :-k] |= listed[:, k:]
+                found = np.concatenate([joined(e, length, 43) for e in (ahead, behind)], axis=1).view(np.int64)
+                found = [pa.array(f[m]) for f, m in zip(found, np.concatenate(within, axis=1))]
+                middle = np.clip(length // 2, pivots[:, 0] + 2, pivots[:, 1])
+                upto = np.minimum(middle, pivots[:, 0] + 2 + REACH) - 2
+                start = np.maximum(middle, pivots[:, 1] - REACH)
                 # The other word is as long, or longer or shorter by one letter.
-                sought = np.concatenate([joined(np.take_along_axis(e, pivots, axis=1), length + grow, 43)
-                                         for e in ends for grow in (-1, 0, 1)], axis=1).view(np.int64)
-                held = np.bitwise_or.reduce(np.uint64(1) << (letters % 64).astype(np.uint64), axis=1)
+                rest = np.arange(len(rows))
+                sought = np.stack([joined(e, length + grow, 43) for e in (ahead[rest, upto], behind[rest, start])
+                                   for grow in (-1, 0, 1)], axis=1).view(np.int64)
+                odd = np.bitwise_xor.reduce(np.uint64(1) << (letters % 64).astype(np.uint64), axis=1)
                 taken = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [taken.column("word"), taken.column("n"), pa.array(last), pa.array(held.view(np.int64)),
+                    [taken.column("word"), taken.column("n"), pa.array(last), pa.array(odd.view(np.int64)),
                      pa.array(list(sought), pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
-                    ["word", "n", "last", "held", "sought", "found"])
+                    ["word", "n", "last", "odd", "sought", "found"])
     return index
 
 
@@ -116,18 +127,18 @@ def near_words(words: DataFrame) -> DataFrame:
     order = np.argsort(codes)
     index = _index(codes[order], order.astype(np.int64), grams["weight"].to_numpy(np.int64)[order])
     indexed = stored(words.select("word", "n").mapInArrow(
-        index, "word string, n long, last long, held long, sought array<long>, found array<long>"), "pivots")
-    seekers = indexed.select("word", "n", "last", "held", F.explode(F.array_distinct("sought")).alias("key"))
+        index, "word string, n long, last long, odd long, sought array<long>, found array<long>"), "pivots")
+    seekers = indexed.select("word", "n", "last", "odd", F.explode(F.array_distinct("sought")).alias("key"))
     listed = indexed.select(F.col("word").alias("near"), F.col("n").alias("near_n"),
-                            F.col("last").alias("near_last"), F.col("held").alias("near_held"),
+                            F.col("last").alias("near_last"), F.col("odd").alias("near_odd"),
                             F.explode("found").alias("key"))
-    # One edit takes at most one letter away and brings at most one.
-    alike = F.bit_count(F.col("held").bitwiseXOR(F.col("near_held"))) <= 2
+    # Letters that occur an odd number of times: one edit changes two of them at most.
+    alike = F.bit_count(F.col("odd").bitwiseXOR(F.col("near_odd"))) <= 2
     pairs = (seekers.join(listed, "key").where(alike).where("last <= near_last and word != near")
-             .where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n"))
-    back = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"),
-                        F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return pairs.unionByName(back).distinct()
+             .where(F.levenshtein("word", "near", 1) == 1))
+    ways = [F.struct(F.col(a).alias("word"), F.col(f"{x}n").alias("n"), F.col(b).alias("near"), F.col(f"{y}n").alias("near_n"))
+            for a, x, b, y in (("word", "", "near", "near_"), ("near", "near_", "word", ""))]
+    return pairs.select(F.inline(F.array(*ways))).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
