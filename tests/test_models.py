@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tierwise.operators import evaluation as ev
 from tierwise.operators.features import engineer_features_33
 from tierwise.plans import classifiers as clf
+from tierwise.plans import kernel_svm, nested_forest, tuning
 from tierwise.plans import network as net
-from tierwise.plans.projection import explained_variance
+from tierwise.plans.projection import explained_variance, fit_pca, project
+from tierwise.plans.reduction import SCHEMA, partial, summed
 from tierwise.schema import FEATURES_33, PROB_COLUMNS
 from tierwise.sources.tables import read_table
 
@@ -203,3 +205,87 @@ def test_first_stages_equal_a_shorter_fit(prepared):
     short = clf.boosting(prepared, stages=3).predictions(prepared.test).collect()
     cut = clf.boosting(prepared, stages=5).first_stages(3).predictions(prepared.test).collect()
     assert sorted(short) == sorted(cut)
+
+
+def test_sums_of_any_number_of_partitions(spark):
+    for parts in (1, 3, 70):
+        rows = spark.range(500).repartition(parts, "id")
+
+        def add(batches):
+            yield partial(sum((np.array([b.column("id").to_numpy().sum(), b.num_rows]) for b in batches), np.zeros(2)))
+        assert list(summed(rows.mapInArrow(add, SCHEMA), parts, 2)) == [499 * 250, 500]
+
+
+def test_machines_fitted_together_equal_separate_ones(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 2))
+    label = (x[:, 0] ** 2 + x[:, 1] ** 2 > 1.4).astype(int) * (1 + (x[:, 0] > 0))
+    rows = spark.createDataFrame([(a.tolist(), int(b), i % 3) for i, (a, b) in enumerate(zip(x, label))],
+                                 "x array<double>, label int, fold int").repartition(3).cache()
+    machines = [kernel_svm.Machine(c, g, fold) for c in (0.1, 10.0) for g in (0.1, 0.5) for fold in range(3)]
+    solve = dict(components=300, seed=1, tolerance=1e-7, max_passes=400)
+    together = kernel_svm.fit_machines(rows, 3, machines, **solve)
+    counts = kernel_svm.held_out_counts(rows, 3, machines, together, 300, 1)
+    assert (counts.sum((1, 2)) == 100).all()
+    # The classes are a disc and the halves of what surrounds it.
+    assert max(kernel_svm.macro_f1(c) for c in counts) > 0.85
+    alone = kernel_svm.fit_machines(rows.where("fold != 1"), 3, [kernel_svm.Machine(10.0, 0.5)], **solve)
+    z = kernel_svm.fourier_features(x, machines[10].space, 300, 1)
+    assert machines[10] == kernel_svm.Machine(10.0, 0.5, 1)
+    assert np.abs(z @ alone[0].T - z @ together[10].T).max() < 0.05
+
+    # At the optimum no direction lowers the objective.
+    def objective(w, k):
+        mine = np.arange(300) % 3 != 1
+        short = np.maximum(0, 1 - np.where(label == k, 1, -1) * (z @ w))[mine]
+        loss = np.where(short < kernel_svm.CORNER, short ** 2 / (2 * kernel_svm.CORNER), short - kernel_svm.CORNER / 2)
+        return loss.mean() + w[:-1] @ w[:-1] / (2 * 10.0 * mine.sum())
+    for k in range(3):
+        best = objective(together[10][k], k)
+        assert all(objective(together[10][k] + rng.normal(0, 0.01, 301), k) > best - 1e-5 for _ in range(20))
+
+
+def test_macro_f1_of_counts_equals_the_evaluation(spark):
+    pairs = [(0, 0), (0, 2), (2, 2), (2, 2), (2, 0), (0, 0)]
+    counts = np.zeros((3, 3))
+    for a, b in pairs:
+        counts[a, b] += 1
+    rows = spark.createDataFrame([("m", a, b) for a, b in pairs], "model string, actual int, predicted int")
+    assert kernel_svm.macro_f1(counts) == pytest.approx(ev.evaluate_predictions(rows, places=None).first()["f1_macro"])
+
+
+def test_nested_forests_equal_smaller_and_shallower_ones(spark, prepared, scratch):
+    """The first trees alone, and Spark's own probabilities of the whole forest."""
+    model = clf.random_forest(prepared, 12, 6)
+    model.write().overwrite().save(scratch + "/forest")
+    nodes = nested_forest.saved_nodes(spark, scratch + "/forest")
+    rows = clf.to_predictions(model.transform(prepared.test)).join(prepared.test, "developer_id").collect()
+    x = np.array([r["features"].toArray() for r in rows])
+    shares = nested_forest.class_shares(nodes, x, [5, 12], [0, 3, 6])
+    assert shares.shape == (3, 2, len(rows), 3)
+    assert np.allclose(shares[2, 1] / 12, [[r[c] for c in PROB_COLUMNS] for r in rows])
+    first = [t.predict for t in model.trees[:5]]
+    assert first and np.allclose(shares[2, 0].sum(1), 5)
+    # Cut off at the root, all rows get the class shares of the bootstrap samples.
+    assert np.ptp(shares[0], axis=1).max() < 1e-9
+
+
+def test_small_grid_search_reports_and_saves_the_best(spark, sf001, scratch):
+    svms = [{"c": 1.0, "gamma": "scale"}, {"c": 0.1, "gamma": 0.001}]
+    forests = [{"trees": t, "depth": d, "leaf": 2, "features": "sqrt"} for t in (3, 6) for d in (2, None)]
+    rows = tuning.grid_search(spark, sf001, scratch, k=2, svm_grid=svms, forest_grid=forests).collect()
+    assert [r["params"] for r in rows][1:3] == ["C=0.1, gamma=0.001", "trees=3, depth=2, leaf=2, features=sqrt"]
+    for family in ("svm_rbf", "random_forest"):
+        own = [r for r in rows if r["family"] == family]
+        assert [r["best"] for r in own].count(True) == 1
+        assert next(r for r in own if r["best"])["mean_cv_f1"] == max(r["mean_cv_f1"] for r in own) > 0.6
+    assert clf.RbfSvm.load(spark, scratch + "/best/svm_rbf").weights.shape == (3, 401)
+
+
+def test_projection_has_the_variances_of_its_components(spark, sf001):
+    feats = engineer_features_33(read_table(spark, sf001, "developer_profiles"))
+    model = fit_pca(feats, FEATURES_33)
+    p = project(feats, model, ["developer_id"]).toPandas()
+    ratio = [r["explained_ratio"] for r in explained_variance(feats, FEATURES_33).orderBy("component").collect()]
+    assert abs(p[["pc1", "pc2"]].mean()).max() < 1e-9 and abs(p["pc1"].corr(p["pc2"])) < 1e-9
+    assert p["pc1"].var() / p["pc2"].var() == pytest.approx(ratio[0] / ratio[1])

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tierwise.operators.dedup import dedup_profiles
 from tierwise.operators.ranking import exact_quantiles, unpivot_columns
 from tierwise.schema import HEAVY_COUNTERS
+from tierwise.sources.tables import written
 
 NULL_LABEL = "nan"
 
@@ -51,24 +52,21 @@ def upper_caps(df: DataFrame, columns: list[str] | None = None, q: float = 0.99)
     return exact_quantiles(long, ["column"], {"cap": q})
 
 
-def apply_caps(df: DataFrame, caps: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def collected_caps(caps: DataFrame) -> dict[str, float]:
+    """The caps as numbers: one for each column."""
+    return {r["column"]: r["cap"] for r in caps.collect()}
+
+
+def apply_caps(df: DataFrame, caps: dict[str, float], columns: list[str] | None = None) -> DataFrame:
     """Replace values above their column's cap by the cap; capped columns become double.
 
-    ``caps`` holds one row per column, so it is pivoted to a single row and
-    broadcast; nulls stay null.
+    Nulls stay null, and so do all values of a column without a cap.
     """
-    columns = columns or HEAVY_COUNTERS
-    wide = caps.groupBy().pivot("column", columns).agg(F.first("cap"))
-    wide = wide.select(*[F.col(c).alias(f"_cap_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(wide))
-    out = []
-    for name in df.columns:
-        if name in columns:
-            x, cap = F.col(name).cast("double"), F.col(f"_cap_{name}")
-            out.append(F.when(x > cap, cap).otherwise(x).alias(name))
-        else:
-            out.append(F.col(name))
-    return joined.select(*out)
+    out = {}
+    for name in columns or HEAVY_COUNTERS:
+        x, cap = F.col(name).cast("double"), caps.get(name)
+        out[name] = x if cap is None else F.when(x > cap, F.lit(float(cap))).otherwise(x)
+    return df.withColumns(out)
 
 
 def winsorize_upper(df: DataFrame, columns: list[str] | None = None,
@@ -80,7 +78,8 @@ def winsorize_upper(df: DataFrame, columns: list[str] | None = None,
     is the input with those values replaced by the cap.
     """
     columns = columns or HEAVY_COUNTERS
-    caps = upper_caps(df, columns, q)
+    known = collected_caps(upper_caps(df, columns, q))
+    caps = df.sparkSession.createDataFrame(list(known.items()), "column string, cap double")
     long = unpivot_columns(df, columns)
     over = (long.join(F.broadcast(caps), "column")
             .groupBy("column")
@@ -89,7 +88,7 @@ def winsorize_upper(df: DataFrame, columns: list[str] | None = None,
     report = (listed.join(caps, "column", "left").join(over, "column", "left")
               .select("column", "cap",
                       F.coalesce("rows_capped", F.lit(0)).cast("long").alias("rows_capped")))
-    return report, apply_caps(df, caps, columns)
+    return report, apply_caps(df, known, columns)
 
 
 def _winsorize_sql(columns: list[str]) -> str:
@@ -205,10 +204,9 @@ def clean_profiles(profiles: DataFrame, q: float = 0.99,
     Capped counters become double; ``primary_language_encoded`` is appended.
     The caps are learned from the rows left after deduplication.
     """
-    active = drop_inactive(profiles)
-    first = dedup_profiles(active)
-    caps = upper_caps(first, HEAVY_COUNTERS, q)
-    capped = apply_caps(first, caps, HEAVY_COUNTERS)
+    # The caps, the encoder and the output all read the first snapshots.
+    first = written(dedup_profiles(drop_inactive(profiles)), "first-snapshots")
+    capped = apply_caps(first, collected_caps(upper_caps(first, HEAVY_COUNTERS, q)), HEAVY_COUNTERS)
     filled = fill_nulls(capped)
     model = encoder or fit_language_encoder(filled)
     return apply_language_encoder(filled, model)

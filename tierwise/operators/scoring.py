@@ -257,17 +257,15 @@ def soft_vote(predictions: DataFrame, weights: dict[str, float] | None = None) -
 
 
 def continuous_scores(probabilities: DataFrame, features: DataFrame,
-                      key: str = "developer_id", exact: bool = True,
-                      batch: DataFrame | None = None) -> DataFrame:
+                      key: str = "developer_id", exact: bool = True) -> DataFrame:
     """Blend ensemble probabilities with batch dimension percentiles into a 0-100 score.
 
     ``probabilities`` holds one row per scored developer (the batch) with the
     three class probabilities; ``features`` the 33 features of any developers.
-    Percentiles are relative to ``batch`` (default: the developers in
-    ``probabilities``); batch developers without features rank with all
+    Percentiles are relative to the batch; developers without features rank with all
     features 0. dna_score = clip(65 * raw + 0.35 * tier midpoint, 0, 100), 1 place.
     """
-    batch = (batch if batch is not None else probabilities).select(key).distinct()
+    batch = probabilities.select(key).distinct()
     feats = batch.join(features, key, "left").fillna(0.0, subset=_percentile_features())
     dims = (percentile_dimensions(feats, key) if exact
             else approx_percentile_dimensions(feats, key))
@@ -296,7 +294,7 @@ def explain_scores(probabilities: DataFrame, features: DataFrame, key: str = "de
     points = {f: sum(65 * w / len(of) for of, w in
                      zip(PERCENTILE_DIMENSION_FEATURES.values(), PERCENTILE_WEIGHTS.values()) if f in of)
               for f in names}
-    batch = (batch if batch is not None else probabilities).select(key).distinct()
+    batch = probabilities.select(key).distinct()
     long = (batch.join(features.select(key, *[F.col(c).cast("double").alias(c) for c in names]), key, "left")
             .fillna(0.0, subset=names).unpivot([key], names, "component", "value")
             .withColumn("tie", F.round("value", TIE_PLACES)))
@@ -480,7 +478,7 @@ def _scored_batch_sql() -> str:
     from tierwise.operators.features import ENGINEER_FEATURES_33_SQL
     fills = ", ".join(f"coalesce(f.{c}, 0.0) AS {c}" for c in _percentile_features())
     return (f"WITH {SOFT_VOTE_CTE}, feats AS ({ENGINEER_FEATURES_33_SQL}), "
-            f"ids AS (SELECT DISTINCT developer_id FROM model_predictions), "
+            f"ids AS (SELECT developer_id FROM voted), "
             f"batch AS (SELECT ids.developer_id, {fills} FROM ids "
             f"LEFT JOIN feats f USING (developer_id))")
 

@@ -12,10 +12,9 @@ Learners:
 * multiclass boosting: one binary ``GBTClassifier`` per tier, fitted
   concurrently, probabilities normalised,
 * feed-forward network (see ``tierwise.plans.network``),
-* RBF-kernel SVM approximated at scale: random Fourier features
-  (Rahimi and Recht, 2007) expand the input so that a linear one-vs-rest
-  ``LinearSVC`` approximates the kernel machine; per-class sigmoids map
-  margins to probabilities (optionally fitted on held-out folds),
+* RBF-kernel SVM approximated at scale by random Fourier features (see
+  ``tierwise.plans.kernel_svm``); per-class sigmoids map margins to
+  probabilities (optionally fitted on held-out folds),
 * the soft-vote ensemble of boosting, network and calibrated SVM.
 
 All of them return predictions with ``developer_id, actual, predicted`` and
@@ -34,11 +33,8 @@ import pandas as pd
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     LogisticRegressionModel,
-    OneVsRest,
-    OneVsRestModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -56,6 +52,7 @@ from tierwise.operators.sampling import (
     stratified_split,
 )
 from tierwise.operators.scoring import argmax3
+from tierwise.plans.kernel_svm import Machine, fit_machines, margin_function
 from tierwise.schema import KEY, LABEL, PROB_COLUMNS
 from tierwise.session import shared_dir
 
@@ -260,48 +257,24 @@ def mlp(data: PreparedData, hidden: tuple[int, int] = (128, 64), max_epochs: int
 
 # -- RBF SVM through random Fourier features ---------------------------------
 
-def rff_matrix(d: int, components: int, gamma: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequencies W ~ N(0, 2 gamma) of shape (d, D) and phases b ~ U(0, 2 pi)."""
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(d, components))
-    b = rng.uniform(0.0, 2.0 * np.pi, size=components)
-    return w, b
-
-
-def _rff_udf(w: np.ndarray, b: np.ndarray):
-    scale = np.sqrt(2.0 / w.shape[1])
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def expand(x: pd.Series) -> pd.Series:
-        if len(x) == 0:
-            return pd.Series([], dtype=object)
-        mat = np.vstack(x.to_numpy())
-        z = scale * np.cos(mat @ w + b)
-        return pd.Series(list(z))
-    return expand
-
-
 @dataclass
 class RbfSvm:
-    """Random-Fourier-feature expansion + one-vs-rest linear SVM + per-class sigmoids."""
-    d: int
-    components: int
+    """Linear machines on random Fourier features, and a sigmoid for each class's margin."""
     gamma: float
     seed: int
-    ovr: OneVsRestModel | None = None
+    weights: np.ndarray
     sigmoids: list = field(default_factory=list)
 
-    def expand(self, df: DataFrame) -> DataFrame:
-        w, b = rff_matrix(self.d, self.components, self.gamma, self.seed)
-        z = _rff_udf(w, b)(vector_to_array("features"))
-        return df.withColumn("rff", array_to_vector(z))
-
     def margins(self, df: DataFrame) -> DataFrame:
         """Adds ``m0..m2``: each class's signed distance from its hyperplane."""
-        scored = self.ovr.transform(self.expand(df))
-        arr = vector_to_array("rawPrediction")
-        return scored.withColumns({f"m{k}": arr[k] for k in range(CLASSES)}) \
-            .drop("rff", "rawPrediction", "prediction")
+        of_rows = margin_function((self.gamma, (), ()), self.weights, self.seed)
+
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def margins(x: pd.Series) -> pd.Series:
+            return pd.Series(list(of_rows(np.vstack(x.to_numpy()))) if len(x) else [], dtype=object)
+
+        scored = df.withColumn("_margins", margins(vector_to_array("features")))
+        return scored.withColumns({f"m{k}": F.col("_margins")[k] for k in range(CLASSES)}).drop("_margins")
 
     def probabilities(self, df: DataFrame) -> DataFrame:
         out = self.margins(df)
@@ -319,19 +292,13 @@ class RbfSvm:
                         *PROB_COLUMNS)
 
     def save(self, path: str) -> None:
-        self.ovr.write().overwrite().save(os.path.join(path, "ovr"))
-        meta = {"d": self.d, "components": self.components, "gamma": self.gamma,
-                "seed": self.seed, "sigmoids": self.sigmoids}
-        write_json(meta, os.path.join(path, "meta"))
+        write_json({"gamma": self.gamma, "seed": self.seed, "weights": self.weights.tolist(),
+                    "sigmoids": self.sigmoids}, os.path.join(path, "svm"))
 
     @classmethod
     def load(cls, spark, path: str) -> "RbfSvm":
-        meta = json.loads("".join(r["value"] for r in
-                                  spark.read.text(os.path.join(path, "meta")).collect()))
-        svm = cls(meta["d"], meta["components"], meta["gamma"], meta["seed"])
-        svm.ovr = OneVsRestModel.load(os.path.join(path, "ovr"))
-        svm.sigmoids = [tuple(s) for s in meta["sigmoids"]]
-        return svm
+        saved = json.loads("".join(r["value"] for r in spark.read.text(os.path.join(path, "svm")).collect()))
+        return cls(saved["gamma"], saved["seed"], np.array(saved["weights"]), [tuple(s) for s in saved["sigmoids"]])
 
 
 def write_json(meta: dict, path: str) -> None:
@@ -366,38 +333,40 @@ def _fit_sigmoids(margins: DataFrame) -> list[tuple[float, float]]:
     return out
 
 
+def kernel_width(gamma: float | str, train: DataFrame, features: list[str]) -> float:
+    """The number that ``scale``, ``auto`` or a number stands for."""
+    if gamma == "scale":
+        return scale_gamma(train, features)
+    return 1.0 / len(features) if gamma == "auto" else float(gamma)
+
+
+def solver_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``x, label, fold`` for the shared solver, cached, and the number of partitions.
+
+    Partitions have about ``ROWS_PER_PARTITION`` rows, so that a pass has as many tasks as
+    the data needs and no more.
+    """
+    parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(-2)
+    return rows.select(vector_to_array("features").alias("x"), F.col(LABEL).cast("int").alias("label"),
+                       fold.cast("int").alias("fold")).repartition(parts).cache(), parts
+
+
 def rbf_svm(data: PreparedData, c: float = 10.0, gamma: float | str = "scale",
             components: int = 400, seed: int = 42, max_iter: int = 1000,
-            tolerance: float = 1e-4, train: DataFrame | None = None,
-            calibration: DataFrame | None = None) -> RbfSvm:
-    """Approximate RBF SVM; sigmoids are fitted on ``calibration`` (default: train).
+            tolerance: float = 1e-4, train: DataFrame | None = None) -> RbfSvm:
+    """Approximate RBF SVM with sigmoids fitted on train.
 
     The solver stops when a step improves its objective by less than the share
     ``tolerance``; ``max_iter`` only guards against endless runs.
     """
     train = train if train is not None else data.train
-    d = len(data.features)
-    if gamma == "scale":
-        g = scale_gamma(train, data.features)
-    elif gamma == "auto":
-        g = 1.0 / d
-    else:
-        g = float(gamma)
-    svm = RbfSvm(d, components, g, seed)
-    # The expansion feeds every solver iteration of three binary SVMs: keep it,
-    # in partitions of about ROWS_PER_PARTITION rows so that each iteration's
-    # job has as many tasks as the data needs and no more.
-    n = train.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    expanded = svm.expand(train.repartition(parts)).select("rff", LABEL).cache()
-    expanded.count()
-    base = LinearSVC(featuresCol="rff", labelCol=LABEL, regParam=1.0 / (c * max(n, 1)),
-                     maxIter=max_iter, tol=tolerance, standardization=False)
-    svm.ovr = OneVsRest(classifier=base, featuresCol="rff", labelCol=LABEL,
-                        parallelism=CLASSES).fit(expanded)
-    expanded.unpersist()
-    cal = calibration if calibration is not None else train
-    svm.sigmoids = _fit_sigmoids(svm.margins(cal))
+    width = kernel_width(gamma, train, data.features)
+    rows, parts = solver_rows(train)
+    weights = fit_machines(rows, parts, [Machine(c, width)], components, seed, tolerance, max_iter)
+    rows.unpersist()
+    svm = RbfSvm(width, seed, weights[0])
+    svm.sigmoids = _fit_sigmoids(svm.margins(train))
     return svm
 
 
@@ -426,16 +395,19 @@ class CalibratedSvm:
             m.save(os.path.join(path, f"fold_{i}"))
 
 
-def calibrated_svm(data: PreparedData, folds: int = 3, seed: int = 42, **svm_args
-                   ) -> CalibratedSvm:
-    """Fit the SVM on k-1 folds of train and its sigmoids on the held-out fold, k times."""
+def calibrated_svm(data: PreparedData, folds: int = 3, seed: int = 42, c: float = 10.0,
+                   gamma: float | str = "scale", components: int = 400, max_iter: int = 1000,
+                   tolerance: float = 1e-4) -> CalibratedSvm:
+    """Fit the SVM without each fold of train, all in the same passes, and its sigmoids on that fold."""
     assigned = stratified_folds(data.train, k=folds, seed=seed).cache()
-    members = []
-    for i in range(folds):
-        fit_part = assigned.where(F.col("fold") != i)
-        held = assigned.where(F.col("fold") == i)
-        members.append(rbf_svm(data, train=fit_part, calibration=held, seed=seed + i,
-                               **svm_args))
+    width = kernel_width(gamma, assigned, data.features)
+    rows, parts = solver_rows(assigned)
+    fitted = fit_machines(rows, parts, [Machine(c, width, held=i) for i in range(folds)],
+                          components, seed, tolerance, max_iter)
+    rows.unpersist()
+    members = [RbfSvm(width, seed, weights) for weights in fitted]
+    for i, member in enumerate(members):
+        member.sigmoids = _fit_sigmoids(member.margins(assigned.where(F.col("fold") == i)))
     assigned.unpersist()
     return CalibratedSvm(members)
 

@@ -29,7 +29,7 @@ from tierwise.session import shared_dir
 from tierwise.sources import external as ext
 from tierwise.sources import feature_store as store
 from tierwise.sources import profiles as prof_src
-from tierwise.sources.tables import read_table, table_path
+from tierwise.sources.tables import read_table, table_path, written
 from tierwise.streaming import activity_stream as stream
 
 log = logging.getLogger(__name__)
@@ -121,6 +121,7 @@ def dedup_profiles(spark: SparkSession, data_dir: str, report: bool = True) -> D
     profiles = _profiles(spark, data_dir)
     out = first_snapshots(profiles)
     if report:
+        out = written(out, "first-snapshots")
         _removal("dedup_profiles", profiles, out)
     return out
 
@@ -297,6 +298,13 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained_variance(fe.engineer_features_33(_profiles(spark, data_dir)), FEATURES_33)
 
 
+def project_developers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each developer's place on the two main axes of the feature space, next to the tier."""
+    from tierwise.plans.projection import fit_pca, project
+    feats = written(fe.engineer_features_33(_profiles(spark, data_dir)), "features")
+    return project(feats, fit_pca(feats, FEATURES_33), [KEY, LABEL])
+
+
 # -- sampling and scaling ---------------------------------------------------
 
 def _first_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +388,7 @@ def continuous_scoring(spark: SparkSession, data_dir: str,
     """Blend the recorded ensemble probabilities with batch percentiles; write the scores."""
     preds = _predictions(spark, data_dir)
     feats = fe.engineer_features_33(_profiles(spark, data_dir))
-    scores = sc.continuous_scores(sc.soft_vote(preds), feats, batch=preds)
+    scores = sc.continuous_scores(sc.soft_vote(preds), feats)
     path = os.path.join(_out(spark, out_dir, "continuous_scoring"), "scores")
     scores.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -390,13 +398,13 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature and the predicted tier add to the scores of ``continuous_scoring``."""
     preds = _predictions(spark, data_dir)
     feats = fe.engineer_features_33(_profiles(spark, data_dir))
-    return sc.explain_scores(sc.soft_vote(preds), feats, batch=preds)
+    return sc.explain_scores(sc.soft_vote(preds), feats)
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = _predictions(spark, data_dir)
     feats = fe.engineer_features_33(_profiles(spark, data_dir))
-    return sc.score_summary(sc.continuous_scores(sc.soft_vote(preds), feats, batch=preds))
+    return sc.score_summary(sc.continuous_scores(sc.soft_vote(preds), feats))
 
 
 # -- evaluation -------------------------------------------------------------
@@ -475,6 +483,7 @@ def dedup_events(spark: SparkSession, data_dir: str, report: bool = True) -> Dat
     events = _events(spark, data_dir)
     out = act.dedup_events(events)
     if report:
+        out = written(out, "first-deliveries")
         _removal("dedup_events", events, out)
     return out
 

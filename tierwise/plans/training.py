@@ -25,7 +25,7 @@ from tierwise.operators.sampling import SPLITS_70_15_15, key_hash, rank_within_c
 from tierwise.plans import classifiers as clf
 from tierwise.schema import FEATURES_33, KEY, LABEL, PROB_COLUMNS
 from tierwise.session import shared_dir
-from tierwise.sources.tables import read_table
+from tierwise.sources.tables import read_table, written
 
 log = logging.getLogger(__name__)
 
@@ -254,6 +254,7 @@ def _export_rows(spark: SparkSession, data_dir: str):
     from tierwise.operators.cleaning import (
         apply_caps,
         apply_language_encoder,
+        collected_caps,
         drop_inactive,
         fill_nulls,
         fit_language_encoder,
@@ -263,8 +264,8 @@ def _export_rows(spark: SparkSession, data_dir: str):
     from tierwise.operators.features import engineer_features_28, select_features
     from tierwise.schema import FEATURES_28, HEAVY_COUNTERS
     profiles = read_table(spark, data_dir, "developer_profiles")
-    first = dedup_profiles(drop_inactive(profiles))
-    filled = fill_nulls(apply_caps(first, upper_caps(first, HEAVY_COUNTERS), HEAVY_COUNTERS))
+    first = written(dedup_profiles(drop_inactive(profiles)), "first-snapshots")
+    filled = fill_nulls(apply_caps(first, collected_caps(upper_caps(first, HEAVY_COUNTERS)), HEAVY_COUNTERS))
     encoder = fit_language_encoder(filled)
     cleaned = apply_language_encoder(filled, encoder)
     return select_features(engineer_features_28(cleaned), FEATURES_28), encoder
