@@ -37,7 +37,7 @@ from tierwise.sources.tables import read_table
 SHINGLE = 3
 PERCENT = 90
 #: Sets and n-grams of a chunk.
-CHUNK, CHUNK_GRAMS = 8000, 1 << 22
+CHUNK, CHUNK_GRAMS = 4000, 1 << 21
 BAND = 1.4
 BITMAP_BYTES = 512
 FANOUT = 8
