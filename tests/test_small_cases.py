@@ -289,3 +289,20 @@ def test_results_sink_round_trip(spark, sf0001, scratch):
         assert sorted(back.select(*metrics.columns).collect()) == sorted(metrics.collect())
     with pytest.raises(ValueError):
         save_results(metrics, os.path.join(scratch, "x"), "xlsx")
+
+
+def test_developers_without_all_members_do_not_count_in_the_percentiles(spark):
+    """Made-up predictions; the last developer lacks one member of the ensemble."""
+    from tierwise.operators import scoring
+    from tierwise.schema import FEATURES_33
+    models = ["gbm", "mlp", "svm_rbf"]
+    rows = [(f"d{i}", m, 1, 1, 0.2, 0.5, 0.3) for i in range(4) for m in models if i < 3 or m != "mlp"]
+    preds = spark.createDataFrame(rows, "developer_id string, model string, actual int, predicted int, "
+                                        "prob_beginner double, prob_intermediate double, prob_expert double")
+    feats = spark.createDataFrame([(f"d{i}", *[float(i + 1)] * 33) for i in range(4)],
+                                  "developer_id string, " + ", ".join(f"{f} double" for f in FEATURES_33))
+    scores = {r["developer_id"]: r["dna_score"] for r in scoring.continuous_scores(scoring.soft_vote(preds), feats).collect()}
+    whole = preds.where("developer_id != 'd3'")
+    assert scores == {r["developer_id"]: r["dna_score"] for r in
+                      scoring.continuous_scores(scoring.soft_vote(whole), feats.where("developer_id != 'd3'")).collect()}
+    assert sorted(scores) == ["d0", "d1", "d2"] and scores["d0"] < scores["d2"]
