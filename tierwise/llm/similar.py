@@ -6,7 +6,9 @@ percentage. The join is exact and runs in three steps:
 1. Blocking. Sets that may be linked differ in at most ``d`` n-grams, ``d`` following
    from their sizes. Each set is dealt by hash into more than ``d`` parts, so linked
    sets have equal parts, and a set may leave out its weakest ones: the strongest
-   equal part is then still listed by both. Documents that list an equal part, also
+   equal part is then still listed by both. A part is weak if few of its n-grams are
+   rare, so that a passage found in many documents makes no block of them; the order of
+   strength changes the blocks, never the links. Documents that list an equal part, also
    through others, form a block. Tasks settle equal parts within their slice of texts and
    pass on one document for each part, packed by range of keys, in a single exchange.
 2. Signature trees. In a block, documents are leaves of a tree; each node has the
@@ -43,6 +45,8 @@ BITMAP_BYTES = 512
 FANOUT = 8
 #: Keys that one task compares.
 BUCKET_KEYS = 1 << 20
+#: Counters that n-grams are dealt to by hash, and how many of them one task adds up.
+COUNTERS, COUNTER_RANGE = 1 << 22, 1 << 16
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,18 +70,63 @@ def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], text[new]
 
 
+def _counters(grams: np.ndarray) -> np.ndarray:
+    return (mixed(grams + np.uint64(41)) >> np.uint64(42)).astype(np.int64)
+
+
+def _count_grams(n: int):
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int32)
+        for batch in slices(batches):
+            grams, _ = shingle_sets(cut_words(batch.column("text"), lower=True), n)
+            total += np.bincount(_counters(grams), minlength=COUNTERS).astype(np.int32)
+        if total.any():
+            ranges = np.minimum(total, 255).astype(np.uint8).reshape(-1, COUNTER_RANGE)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(ranges))), pa.array([r.tobytes() for r in ranges], pa.binary())],
+                ["range", "counts"])
+    return count_grams
+
+
+def _high_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the counters far above the median of their range."""
+    total, place = np.zeros(COUNTER_RANGE, np.int64), None
+    for batch in batches:
+        place = batch.column("range")[:1]
+        for counts in batch.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
+    usual = np.median(total)
+    high = np.packbits(total > usual + 5 * np.sqrt(usual) + 5)
+    yield pa.RecordBatch.from_arrays([place, pa.array([high.tobytes()], pa.binary())], ["range", "high"])
+
+
+def common_grams(texts: DataFrame, n: int) -> np.ndarray:
+    """Whether the n-grams of each counter are common: one bit for each of ``COUNTERS``.
+
+    Each task hands on one byte a counter, and the driver gets half a megabyte,
+    whatever the number of texts.
+    """
+    counts = texts.mapInArrow(_count_grams(n), "range long, counts binary")
+    high = np.zeros((COUNTERS // COUNTER_RANGE, COUNTER_RANGE // 8), np.uint8)
+    for row in counts.groupBy("range").applyInArrow(_high_counters, "range long, high binary").collect():
+        high[row["range"]] = np.frombuffer(row["high"], np.uint8)
+    return high.ravel()
+
+
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(sizes, 1) + 0.5) / np.log(BAND)).astype(np.int64)
 
 
 def _part_keys(grams: np.ndarray, text: np.ndarray, sizes: np.ndarray,
-               percent: int) -> tuple[np.ndarray, np.ndarray]:
+               percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which linked sets have one in common, and the text of each.
 
     A set is listed for its own band of sizes and for that of the largest set it
     could be linked with.
     """
     keys, owners = [], []
+    counter = _counters(grams)
+    rare = common[counter >> 3] >> (7 - (counter & 7)).astype(np.uint8) & 1 == 0
     own, next_ = _band(sizes), _band(sizes * 100 // percent)
     for band, listed in ((own, sizes > 0), (next_, (sizes > 0) & (next_ != own))):
         top = np.ceil(BAND ** (band + 1.0)).astype(np.int64)
@@ -90,11 +139,12 @@ def _part_keys(grams: np.ndarray, text: np.ndarray, sizes: np.ndarray,
         part = ((gram >> np.uint64(32)) * parts[of].astype(np.uint64)) >> np.uint64(32)
         slot = first[of] + part.astype(np.int64)
         strength = np.bincount(slot, minlength=first[-1])
+        telling = np.bincount(slot[rare[mine]], minlength=first[-1])
         content = np.zeros(first[-1], np.uint64)
         np.add.at(content, slot, gram)
         owner = np.repeat(np.arange(len(sizes)), parts)
         content = joined(content, np.arange(first[-1]) - first[owner], 8)
-        order = np.lexsort((content, strength, owner))
+        order = np.lexsort((content, strength, telling, owner))
         strong = order[np.arange(first[-1]) - first[owner] >= spare[owner]]
         keys.append(joined(content[strong], band[owner[strong]], 9))
         owners.append(owner[strong])
@@ -136,14 +186,14 @@ def _first_of_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[new], nodes[new], links[:, 0], links[:, 1]
 
 
-def _packed_keys(n: int, percent: int, buckets: int):
+def _packed_keys(n: int, percent: int, buckets: int, common: np.ndarray):
     def packed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = cut_words(batch.column("text"), lower=True)
             grams, text = shingle_sets(words, n)
             sizes = np.bincount(text, minlength=words.n_texts)
             names = set_names(grams, sizes)
-            keys, owners = _part_keys(grams, text, sizes, percent)
+            keys, owners = _part_keys(grams, text, sizes, percent, common)
             keys, nodes, u, v = _first_of_key(keys, names[owners])
             bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             own, counts = np.unique(bucket, return_counts=True)
@@ -315,7 +365,8 @@ def similar_rows(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     # A set lists a key for about half of its n-grams at the lowest percentage.
     listed = described.agg(F.sum("n_shingles")).first()[0] or 0
     packs = docs.select("text").mapInArrow(
-        _packed_keys(shingle, percent, max(1, listed * 5 * (100 - percent) // 200 // BUCKET_KEYS)),
+        _packed_keys(shingle, percent, max(1, listed * 5 * (100 - percent) // 200 // BUCKET_KEYS),
+                     common_grams(docs.select("text"), shingle)),
         "bucket long, keys array<long>, nodes array<long>, u array<long>, v array<long>")
     blocks = components(packs.groupBy("bucket").applyInArrow(_key_links, "u long, v long"))
     blocks = blocks.select("node", F.col("component").alias("block"))
