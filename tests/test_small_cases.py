@@ -306,3 +306,27 @@ def test_developers_without_all_members_do_not_count_in_the_percentiles(spark):
     assert scores == {r["developer_id"]: r["dna_score"] for r in
                       scoring.continuous_scores(scoring.soft_vote(whole), feats.where("developer_id != 'd3'")).collect()}
     assert sorted(scores) == ["d0", "d1", "d2"] and scores["d0"] < scores["d2"]
+
+
+def test_entropy_of_a_very_long_list(spark):
+    tokens = [f"t{i % 50_000}" for i in range(100_000)]
+    df = spark.createDataFrame([(",".join(tokens),), ("b,a,b,,a,b",), (",",)], "l string")
+    got = [r[0] for r in df.select(language_entropy("l")).collect()]
+    assert got[0] == pytest.approx(math.log2(50_000), abs=1e-3)
+    expected = -sum(k / 6 * math.log2(k / 6) for k in (3, 2, 1))
+    assert got[1:] == [pytest.approx(expected, abs=1e-4), 0.0]
+
+
+def test_labels_are_numbered_across_parts(spark):
+    labels = [f"l{i * 7919 % 5000}" for i in range(6000)] + [None, None, "", "É", "z", "Z"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(labels)], "id long, primary_language string").repartition(7)
+    encoder = cln.fit_language_encoder(df)
+    known = sorted({"nan" if v is None else v for v in labels})
+    assert {r["label"]: r["code"] for r in encoder.collect()} == {v: i for i, v in enumerate(known)}
+    assert encoder.where("label = 'nan'").first()["rows"] == 2
+    new = spark.createDataFrame([(1, "never seen"), (2, None), (3, "z"), (3, "z")], df.schema)
+    codes = cln.apply_language_encoder(new, encoder)
+    assert codes.columns == ["id", "primary_language", "primary_language_encoded"]
+    assert sorted((r[0], r[2]) for r in codes.collect()) == [
+        (1, len(known)), (2, known.index("nan")), (3, known.index("z")), (3, known.index("z"))]
+    assert cln.fit_language_encoder(df.limit(0)).count() == 0

@@ -34,15 +34,21 @@ def language_entropy(c: Column | str, places: int = 4) -> Column:
     """
     raw = col_(c)
     tokens = F.split(raw, ",")
-    n = F.size(tokens).cast("double")
+    # Equal tokens are neighbours once sorted, so one walk over the list counts them all.
+    start = F.struct(F.size(tokens).cast("double").alias("n"), F.lit(None).cast("string").alias("token"),
+                     F.lit(0.0).alias("seen"), F.lit(0.0).alias("bits"))
 
-    def term(acc: Column, tok: Column) -> Column:
-        k = F.size(F.filter(tokens, lambda t: t == tok)).cast("double")
-        p = k / (n + F.lit(1e-9))
-        return acc - p * F.log2(p + F.lit(1e-9))
+    def bits(state: Column) -> Column:
+        p = state["seen"] / (state["n"] + F.lit(1e-9))
+        return state["bits"] - p * F.log2(p + F.lit(1e-9))
+
+    def step(state: Column, token: Column) -> Column:
+        same = token.eqNullSafe(state["token"])
+        return F.struct(state["n"].alias("n"), token.alias("token"),
+                        F.when(same, state["seen"] + 1.0).otherwise(F.lit(1.0)).alias("seen"),
+                        F.when(same, state["bits"]).otherwise(bits(state)).alias("bits"))
 
-    ent = F.aggregate(F.array_distinct(tokens), F.lit(0.0), term)
-    value = round_half_even(ent, places) + F.lit(0.0)
+    value = round_half_even(F.aggregate(F.array_sort(tokens), start, step, bits), places) + F.lit(0.0)
     return F.when(raw.isNull() | (raw == ""), F.lit(0.0)).otherwise(value)
 
 

@@ -6,8 +6,7 @@ is also usable alone.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,44 +144,39 @@ FILL_NULLS_SQL = _profile_fill_nulls_sql()
 
 # -- encode_primary_language -------------------------------------------------
 
-def fit_language_encoder(df: DataFrame, column: str = "primary_language",
-                         output: str = "primary_language_encoded") -> StringIndexerModel:
-    """Fit a label -> code map: labels sorted by code point, codes from 0.
+def fit_language_encoder(df: DataFrame, column: str = "primary_language") -> DataFrame:
+    """``label, code, rows`` for each label: codes from 0 in order of code points.
 
-    Nulls are encoded as the label 'nan'. The fitted model is a persistable
-    ``StringIndexerModel``; labels it never saw get code = number of labels.
-    The vocabulary is a categorical domain, so the map itself is small.
+    Nulls have the label 'nan'. Labels are sorted by range over all tasks and numbered
+    from where their part starts, so the driver never holds them. The result is stored;
+    write it as Parquet to use the same codes later.
     """
-    indexer = StringIndexer(inputCol=f"_{column}_label", outputCol=f"_{output}_idx",
-                            stringOrderType="alphabetAsc", handleInvalid="keep")
-    return indexer.fit(df.select(label_column(column).alias(f"_{column}_label")))
+    counted = df.groupBy(label_column(column).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+    placed = written(counted.orderBy("label").withColumn("at", F.monotonically_increasing_id()), "sorted-labels")
+    placed = placed.withColumn("part", F.shiftright("at", 33))
+    # One row for each part of the sort.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+             .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    code = F.col("before") + F.col("at") - F.shiftleft("part", 33)
+    return written(placed.join(parts, "part").select("label", code.cast("int").alias("code"), "rows"), "label-codes")
 
 
 def label_column(column: str = "primary_language") -> F.Column:
     return F.coalesce(F.col(column), F.lit(NULL_LABEL))
 
 
-def apply_language_encoder(df: DataFrame, model: StringIndexerModel,
+def apply_language_encoder(df: DataFrame, encoder: DataFrame,
                            column: str = "primary_language",
                            output: str = "primary_language_encoded") -> DataFrame:
-    """Append the code of each row's label as an int column."""
-    tmp_in, tmp_out = model.getInputCol(), model.getOutputCol()
-    with_label = df.withColumn(tmp_in, label_column(column))
-    return (model.transform(with_label)
-            .withColumn(output, F.col(tmp_out).cast("int"))
-            .drop(tmp_in, tmp_out))
-
-
-def encode_primary_language(df: DataFrame,
-                            model: StringIndexerModel | None = None) -> DataFrame:
-    """``label, code, rows``: the fitted code of every label and its row count."""
-    model = model or fit_language_encoder(df)
-    labels = df.groupBy(label_column().alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    vocab = df.sparkSession.createDataFrame(
-        [(lab, i) for i, lab in enumerate(model.labels)], "label string, code int")
-    return labels.join(F.broadcast(vocab), "label", "left") \
-        .select("label", F.coalesce("code", F.lit(len(model.labels))).cast("int").alias("code"),
-                F.col("rows").cast("long"))
+    """Append the code of each row's label as an int column.
+
+    Labels that the encoder doesn't hold get the number of those it does.
+    """
+    codes = encoder.select(F.col("label").alias("_label"), F.col("code").alias("_code"))
+    return (df.join(codes, label_column(column) == F.col("_label"), "left")
+            .withColumn(output, F.coalesce("_code", F.lit(encoder.count()).cast("int")))
+            .drop("_label", "_code"))
 
 
 ENCODE_PRIMARY_LANGUAGE_SQL = """
@@ -198,7 +192,7 @@ FROM labels
 # -- clean_profiles ----------------------------------------------------------
 
 def clean_profiles(profiles: DataFrame, q: float = 0.99,
-                   encoder: StringIndexerModel | None = None) -> DataFrame:
+                   encoder: DataFrame | None = None) -> DataFrame:
     """Drop inactive, keep first snapshots, cap tails, fill nulls, encode language.
 
     Capped counters become double; ``primary_language_encoded`` is appended.
@@ -208,8 +202,7 @@ def clean_profiles(profiles: DataFrame, q: float = 0.99,
     first = written(dedup_profiles(drop_inactive(profiles)), "first-snapshots")
     capped = apply_caps(first, collected_caps(upper_caps(first, HEAVY_COUNTERS, q)), HEAVY_COUNTERS)
     filled = fill_nulls(capped)
-    model = encoder or fit_language_encoder(filled)
-    return apply_language_encoder(filled, model)
+    return apply_language_encoder(filled, encoder or fit_language_encoder(filled))
 
 
 def _clean_profiles_sql() -> str:

@@ -8,7 +8,6 @@ signals.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,7 +121,7 @@ def engineer_features_28(cleaned: DataFrame) -> DataFrame:
 # -- the 33-feature set from raw rows ----------------------------------------
 
 def engineer_features_33(profiles: DataFrame,
-                         encoder: StringIndexerModel | None = None) -> DataFrame:
+                         encoder: DataFrame | None = None) -> DataFrame:
     """Unrounded 33 features of each developer's first snapshot, nulls as 0.
 
     ``encoder`` maps primary language to its code; by default it is fitted on
@@ -274,7 +273,7 @@ BUILD_FEATURE_MATRIX_SQL = _build_feature_matrix_sql()
 
 # -- external users ----------------------------------------------------------
 
-def external_features(users: DataFrame, encoder: StringIndexerModel | None = None,
+def external_features(users: DataFrame, encoder: DataFrame | None = None,
                       carry: Column | None = None) -> DataFrame:
     """Mapped export rows with the rounded 28-feature formulas applied (no cleaning).
 
@@ -293,7 +292,7 @@ def external_features(users: DataFrame, encoder: StringIndexerModel | None = Non
 
 
 def align_external_features(users: DataFrame, manifest: list[str],
-                            encoder: StringIndexerModel | None = None
+                            encoder: DataFrame | None = None
                             ) -> tuple[DataFrame, list[str], list[str]]:
     """``user_id`` plus exactly the manifest's features for every export row."""
     return align_to_manifest(external_features(users, encoder), manifest, key="user_id")

@@ -137,12 +137,10 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_primary_language(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Label codes and counts; the fitted map is saved under ``out_dir`` for reuse."""
-    profiles = _profiles(spark, data_dir)
-    model = cln.fit_language_encoder(profiles)
-    model.write().overwrite().save(os.path.join(_out(spark, out_dir, "language_encoder"),
-                                                "model"))
-    return cln.encode_primary_language(profiles, model)
+    """Label codes and counts; the table is also written under ``out_dir`` for reuse."""
+    codes = cln.fit_language_encoder(_profiles(spark, data_dir))
+    codes.write.mode("overwrite").parquet(os.path.join(_out(spark, out_dir, "language_encoder"), "codes"))
+    return codes
 
 
 def clean_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

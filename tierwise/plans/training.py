@@ -371,7 +371,7 @@ def score_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = No
     net = train_network(data.train, data.test, len(FEATURES_28), weights,
                         NetConfig(max_epochs=max_epochs))
     net.save(os.path.join(base, "network"))
-    encoder.write().overwrite().save(os.path.join(base, "language_encoder"))
+    encoder.write.mode("overwrite").parquet(os.path.join(base, "language_encoder"))
     write_json({k: list(v) for k, v in data.scaler.items()}, os.path.join(base, "scaler"))
 
     users = read_table(spark, data_dir, "external_users")
