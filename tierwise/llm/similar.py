@@ -47,6 +47,8 @@ FANOUT = 8
 BUCKET_KEYS = 1 << 20
 #: Counters that n-grams are dealt to by hash, and how many of them one task adds up.
 COUNTERS, COUNTER_RANGE = 1 << 22, 1 << 16
+#: Bits of the table that tells which rows may be in a block: 8 MB.
+MEMBER_BITS = 1 << 26
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -334,6 +336,21 @@ def _tile_links(percent: int):
     return tile_links
 
 
+def _perhaps_among(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out most rows of ``docs`` whose ``row`` is not in ``members``, and none of the others.
+
+    All tasks get a table of ``MEMBER_BITS`` bits at most, whatever the number of rows.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(MEMBER_BITS)) + 1
+    bits = members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+            .where(found).select(*docs.columns))
+
+
 def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT,
                    chunk: int = CHUNK) -> DataFrame:
     """Group documents that links connect, directly or through others.
@@ -377,7 +394,7 @@ def similar_rows(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     placed = blocks.join(sizes, "block").withColumn(
         "chunk", F.pmod(F.xxhash64("node", F.lit(1)), F.col("chunks")).cast("int"))
     # The list of blocks grows with the documents, so it is never sent to all tasks.
-    sets = docs.join(placed.hint("merge"), "row").select("node", "block", "chunk", "chunks", "text").mapInArrow(
+    sets = _perhaps_among(docs, blocks).join(placed.hint("merge"), "row").select("node", "block", "chunk", "chunks", "text").mapInArrow(
         keyed_sets(shingle, "block", "chunk", "chunks"), "node long, block long, chunk int, chunks int, grams array<long>")
     tiles = (stored(sets, "shingle-sets").dropDuplicates(["node"])
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
