@@ -7,7 +7,7 @@ import numpy as np
 
 from tests.oracle import assert_same
 from tierwise.operators.activity import ACTIVITY_STREAM_COUNTS_SQL
-from tierwise.streaming.activity_stream import read_commit_counts, run_commit_count_stream
+from tierwise.streaming.activity_stream import StreamSettings, read_commit_counts, run_commit_count_stream
 
 
 def test_stream_resumes_without_loss_or_double_counting(spark, sf001, scratch):
@@ -54,3 +54,16 @@ def test_clock_report_covers_more_batches_than_spark_remembers(spark, scratch):
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert report == {"rows_seen": 6, "rows_out_of_range": 1, "batches": 6}
     assert [r["commits"] for r in read_commit_counts(spark, out).collect()] == [5]
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    source = os.path.join(scratch, "feed")
+    for day in range(1, 7):
+        spark.sql(f"""SELECT {day % 4}L event_id, 'dev' developer_id, 'commit' event_type,
+                      TIMESTAMP '2024-05-0{day} 12:00:00' committed_at""") \
+            .coalesce(1).write.mode("append").parquet(source)
+    out = os.path.join(scratch, "out")
+    report = run_commit_count_stream(spark, source, out, os.path.join(scratch, "ckpt"),
+                                     StreamSettings(bytes_per_batch=1 << 20))
+    assert report == {"rows_seen": 6, "rows_out_of_range": 0, "batches": 1}
+    assert [r["commits"] for r in read_commit_counts(spark, out).collect()] == [4]

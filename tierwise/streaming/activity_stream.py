@@ -49,11 +49,17 @@ EVENT_SCHEMA = T.StructType([
 
 @dataclass
 class StreamSettings:
-    """Clock range, lateness allowance and batch size of the counting stream."""
+    """Clock range, lateness allowance and batch size of the counting stream.
+
+    Every batch has a fixed cost in each partition of the state. ``bytes_per_batch``
+    therefore takes as many files at once as make up that size; without it a batch is
+    ``files_per_batch`` files.
+    """
     start: dt.date = dt.date(2023, 1, 1)
     end: dt.date = dt.date(2025, 1, 1)
     lateness: str = "45 days"
     files_per_batch: int = 1
+    bytes_per_batch: int | None = None
     event_type: str = "commit"
 
 
@@ -115,9 +121,9 @@ def run_commit_count_stream(spark: SparkSession, source: str, result_path: str,
     the clock-check metrics summed over this run's batches.
     """
     settings = settings or StreamSettings()
-    events = (spark.readStream.schema(EVENT_SCHEMA)
-              .option("maxFilesPerTrigger", settings.files_per_batch)
-              .parquet(source))
+    limit = (("maxBytesPerTrigger", settings.bytes_per_batch) if settings.bytes_per_batch
+             else ("maxFilesPerTrigger", settings.files_per_batch))
+    events = spark.readStream.schema(EVENT_SCHEMA).option(*limit).parquet(source)
     counts = commit_count_stream(events, settings)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
