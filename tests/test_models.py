@@ -97,6 +97,12 @@ def test_network_gradients_match_finite_differences():
         assert grads[k][idx] == pytest.approx(numeric, rel=1e-4, abs=1e-7)
 
 
+def test_shards_outweigh_the_start_of_a_task():
+    for rows in (100, 80_000, 800_000, 5_000_000):
+        shards = net.shard_count(rows)
+        assert shards == 1 or 100 < rows / shards / net.NetConfig().batch_size < 200
+
+
 def test_network_trains_and_round_trips(spark, prepared):
     model = net.train_network(prepared.train, prepared.validation, len(FEATURES_33),
                               {0: 1.0, 1: 1.0, 2: 1.0}, net.NetConfig(max_epochs=8))
@@ -216,6 +222,17 @@ def test_sums_of_any_number_of_partitions(spark):
         assert list(summed(rows.mapInArrow(add, SCHEMA), parts, 2)) == [499 * 250, 500]
 
 
+def test_few_partitions_are_added_without_a_shuffle(spark):
+    rows = spark.range(0, 90, 1, 3).mapInArrow(lambda batches: [partial(np.ones(2))], SCHEMA)
+    ran = []
+    kept = type(rows).groupBy
+    try:
+        type(rows).groupBy = lambda *a: ran.append(a) or kept(*a)
+        assert list(summed(rows, 3, 2)) == [3, 3] and not ran
+    finally:
+        type(rows).groupBy = kept
+
+
 def test_machines_fitted_together_equal_separate_ones(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 2))
