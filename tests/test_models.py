@@ -4,12 +4,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tierwise.operators import evaluation as ev
 from tierwise.operators.features import engineer_features_33
 from tierwise.plans import classifiers as clf
-from tierwise.plans import kernel_svm, nested_forest, tuning
+from tierwise.plans import deep_forest, kernel_svm, nested_forest, tuning
 from tierwise.plans import network as net
 from tierwise.plans.projection import explained_variance, fit_pca, project
 from tierwise.plans.reduction import SCHEMA, partial, summed
@@ -59,6 +60,26 @@ def test_weak_forest_and_boosting(prepared):
     _check_predictions(clf.boosting(prepared, stages=10).predictions(prepared.test), 0.2)
 
 
+def test_fully_grown_trees_know_their_rows(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 30, (400, 3)).astype(float)
+    label = (x[:, 0] > 14).astype(int) + ((x[:, 0] > 14) & (x[:, 1] > 9))
+    df = spark.createDataFrame([(f"d{i}", int(k), *a.tolist()) for i, (k, a) in enumerate(zip(label, x))],
+                               "developer_id string, developer_tier int, a double, b double, c double")
+    df = df.withColumn("features", array_to_vector(F.array("a", "b", "c")))
+    # With few rows a branch, the first levels are split by summed counts.
+    for most in (1000, 150):
+        monkeypatch.setattr(deep_forest, "BRANCH_ROWS", most)
+        forest = deep_forest.fit_deep_forest(df, ["a", "b", "c"], trees=30)
+        assert (forest.branches.count() > 30) == (most == 150)
+        rows = forest.predictions(df).collect()
+        assert sorted(r["developer_id"] for r in rows) == sorted(f"d{i}" for i in range(400))
+        assert np.mean([r["actual"] == r["predicted"] for r in rows]) > 0.97
+        assert all(abs(sum(r[c] for c in PROB_COLUMNS) - 1) < 1e-9 for r in rows)
+        assert sum(forest.importances) == pytest.approx(1) and forest.importances.argmin() == 2
+        assert sorted(rows) == sorted(deep_forest.fit_deep_forest(df, ["a", "b", "c"], trees=30).predictions(df).collect())
+
+
 def test_rbf_svm_round_trip(spark, prepared, scratch):
     svm = clf.rbf_svm(prepared, c=10.0, gamma="scale", components=200)
     preds = svm.predictions(prepared.test)
