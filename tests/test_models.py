@@ -198,6 +198,7 @@ def test_calibrated_svm_and_vote_keep_every_row(prepared, scratch):
 def test_cross_validation_scales_on_the_other_folds(prepared):
     from tierwise.plans import tuning
     folded = tuning.fold_table(prepared.train, 3)
+    assert folded.rdd.getNumPartitions() == 1
     rows = tuning.scaled_without(folded, FEATURES_33, 0)
     name = "log_total_commits"
     inside = rows.where("fold != 0").agg(F.avg(name), F.stddev_pop(name)).first()
