@@ -309,6 +309,36 @@ def test_nested_forests_equal_smaller_and_shallower_ones(spark, prepared, scratc
     assert np.ptp(shares[0], axis=1).max() < 1e-9
 
 
+def test_trees_vote_where_they_grow(spark, monkeypatch):
+    """Counts of the whole forest equal those of its predictions, also if the first levels are split by summed counts."""
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 40, (600, 3)).astype(float)
+    label = ((x[:, 0] + x[:, 1] + rng.integers(0, 20, 600)) // 34).clip(0, 2)
+    df = spark.createDataFrame([(f"d{i}", int(k), *a.tolist()) for i, (k, a) in enumerate(zip(label, x))],
+                               "developer_id string, developer_tier int, a double, b double, c double")
+    df = df.withColumn("features", array_to_vector(F.array("a", "b", "c"))).cache()
+    train, held = df.where("crc32(developer_id) % 3 > 0"), df.where("crc32(developer_id) % 3 = 0")
+    for most in (1000, 100):
+        monkeypatch.setattr(deep_forest, "BRANCH_ROWS", most)
+        data = deep_forest.training_rows(train, ["a", "b", "c"])
+        branches, _ = deep_forest.grown(data, 12, 30, 1, 2, 42)
+        counts = nested_forest.nested_counts(branches, data.cuts, held, [4, 12], [0, 1, 30])
+        assert (counts.sum((2, 3)) == held.count()).all()
+        # At the root every row gets the commonest class.
+        assert (np.count_nonzero(counts[0].sum(1), axis=1) == 1).all()
+        expected = np.zeros((3, 3))
+        for r in deep_forest.fit_deep_forest(train, ["a", "b", "c"], 12, share=2).predictions(held).collect():
+            expected[r["actual"], r["predicted"]] += 1
+        assert (counts[2, 1] == expected).all()
+
+
+def test_many_machines_spread_over_the_cores(spark, prepared):
+    few, parts = clf.solver_rows(prepared.train)
+    assert parts == few.rdd.getNumPartitions() == 1
+    many, parts = clf.solver_rows(prepared.train, 100_000)
+    assert parts == many.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+
+
 def test_small_grid_search_reports_and_saves_the_best(spark, sf001, scratch):
     svms = [{"c": 1.0, "gamma": "scale"}, {"c": 0.1, "gamma": 0.001}]
     forests = [{"trees": t, "depth": d, "leaf": 2, "features": "sqrt"} for t in (3, 6) for d in (2, None)]
@@ -319,6 +349,8 @@ def test_small_grid_search_reports_and_saves_the_best(spark, sf001, scratch):
         assert [r["best"] for r in own].count(True) == 1
         assert next(r for r in own if r["best"])["mean_cv_f1"] == max(r["mean_cv_f1"] for r in own) > 0.6
     assert clf.RbfSvm.load(spark, scratch + "/best/svm_rbf").weights.shape == (3, 401)
+    best = next(r["params"] for r in rows if r["family"] == "random_forest" and r["best"])
+    assert f"trees={deep_forest.DeepForest.load(spark, scratch + '/best/random_forest').trees}," in best
 
 
 def test_projection_has_the_variances_of_its_components(spark, sf001):
