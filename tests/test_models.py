@@ -124,6 +124,22 @@ def test_shards_outweigh_the_start_of_a_task():
         assert shards == 1 or 100 < rows / shards / net.NetConfig().batch_size < 200
 
 
+def test_a_task_works_through_several_shards(spark, monkeypatch):
+    df = spark.range(900).select(F.concat(F.lit("d"), "id").alias("developer_id"), (F.col("id") % 3).alias("developer_tier"),
+                                 array_to_vector(F.array(F.col("id").cast("double"), F.lit(1.0))).alias("features"))
+    cores = spark.sparkContext.defaultParallelism
+    for shards, most, parts in ((1, 32, 1), (5 * cores, 32, cores), (5 * cores, 2, -(-5 * cores // 2))):
+        monkeypatch.setattr(net, "SHARDS_PER_TASK", most)
+        cached, found = net._sharded(df, shards)
+        assert found == parts == cached.rdd.getNumPartitions()
+        rows = cached.collect()
+        assert sorted(r["shard"] for r in rows) == list(range(shards))
+        x = np.concatenate([np.frombuffer(r["x"]).reshape(-1, 2)[:, 0] for r in rows])
+        y = np.concatenate([np.frombuffer(r["y"], np.int32) for r in rows])
+        assert sorted(x) == list(range(900)) and (y == x % 3).all()
+        cached.unpersist()
+
+
 def test_network_trains_and_round_trips(spark, prepared):
     model = net.train_network(prepared.train, prepared.validation, len(FEATURES_33),
                               {0: 1.0, 1: 1.0, 2: 1.0}, net.NetConfig(max_epochs=8))
