@@ -353,6 +353,9 @@ def test_many_machines_spread_over_the_cores(spark, prepared):
     assert parts == few.rdd.getNumPartitions() == 1
     many, parts = clf.solver_rows(prepared.train, 100_000)
     assert parts == many.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+    # A grid of 16 settings in 5 folds keeps several cores busy with some hundred rows.
+    grid, parts = clf.solver_rows(prepared.train, 80)
+    assert parts == grid.rdd.getNumPartitions() > 3
 
 
 def test_small_grid_search_reports_and_saves_the_best(spark, sf001, scratch):
