@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierwise.operators import evaluation as ev
 from tierwise.operators.features import engineer_features_33
 from tierwise.plans import classifiers as clf
-from tierwise.plans import deep_forest, kernel_svm, nested_forest, tuning
+from tierwise.plans import boosting, deep_forest, kernel_svm, nested_forest, tuning
 from tierwise.plans import network as net
 from tierwise.plans.projection import explained_variance, fit_pca, project
 from tierwise.plans.reduction import SCHEMA, partial, summed
@@ -379,3 +379,57 @@ def test_projection_has_the_variances_of_its_components(spark, sf001):
     ratio = [r["explained_ratio"] for r in explained_variance(feats, FEATURES_33).orderBy("component").collect()]
     assert abs(p[["pc1", "pc2"]].mean()).max() < 1e-9 and abs(p["pc1"].corr(p["pc2"])) < 1e-9
     assert p["pc1"].var() / p["pc2"].var() == pytest.approx(ratio[0] / ratio[1])
+
+
+def test_boosting_does_not_depend_on_partitions(spark, prepared, scratch, monkeypatch):
+    """One task for all stages, and passes over several partitions with a fresh start between, grow the same trees."""
+    alone = clf.boosting(prepared, stages=6)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(boosting, "STAGES_PER_START", 4)
+    spread = clf.boosting(prepared, stages=6)
+    for a, b in zip(alone.stages, spread.stages, strict=True):
+        assert (a.feature == b.feature).all() and (a.cut == b.cut).all() and (a.value == b.value).all()
+    alone.save(scratch)
+    again = boosting.BoostedTrees.load(spark, scratch)
+    assert sorted(again.predictions(prepared.test).collect()) == sorted(spread.predictions(prepared.test).collect())
+    assert again.feature_importances() == pytest.approx(spread.feature_importances())
+
+
+def test_a_level_of_all_boosted_trees_takes_one_pass(spark, prepared, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 200)
+    passes = []
+    kept = boosting.SpreadBlocks.counts
+    monkeypatch.setattr(boosting.SpreadBlocks, "counts", lambda self, *a: passes.append(a) or kept(self, *a))
+    clf.boosting(prepared, stages=3, depth=4)
+    assert len(passes) == 3 * 4
+
+
+def test_boosted_splits_lower_the_variance_most():
+    """Counts of the smaller children and what remains of their parents equal counts of the rows themselves."""
+    rng = np.random.default_rng(6)
+    x, label = rng.integers(0, 32, (500, 3)).astype(np.uint8), rng.integers(0, 3, 500)
+    block = boosting.Block(boosting.paired(x), label, np.arange(500, dtype=np.uint32), np.zeros((3, 500), np.float32))
+    block = block.next_stage([], 2.0)
+    trees, gains = boosting._grown(block, 3, 3, 4)
+    for k in range(3):
+        sign = np.where(label == k, 1.0, -1.0)
+
+        def best(rows):
+            """The largest decrease of the squared error, and the cuts that bring it."""
+            found = {}
+            for f in range(3):
+                for c in range(31):
+                    sides = [rows[x[rows, f] <= c], rows[x[rows, f] > c]]
+                    if min(map(len, sides)) >= 4:
+                        found[f, c] = sum(sign[s].sum() ** 2 / len(s) for s in sides) - sign[rows].sum() ** 2 / len(rows)
+            return found
+        nodes = [np.arange(500)]
+        for node in range(7):
+            rows, own = nodes[node], (trees.feature[k, node], trees.cut[k, node])
+            found = best(rows)
+            if own[1] < 31:
+                assert found[own] == pytest.approx(max(found.values()))
+            else:
+                assert max(found.values(), default=0) < 1e-6
+            nodes += [rows[x[rows, own[0]] <= own[1]], rows[x[rows, own[0]] > own[1]]]
+        assert trees.value[k] == pytest.approx([sign[r].mean() if len(r) else 0 for r in nodes[7:]], abs=1e-9)
