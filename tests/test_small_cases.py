@@ -330,3 +330,16 @@ def test_labels_are_numbered_across_parts(spark):
     assert sorted((r[0], r[2]) for r in codes.collect()) == [
         (1, len(known)), (2, known.index("nan")), (3, known.index("z")), (3, known.index("z"))]
     assert cln.fit_language_encoder(df.limit(0)).count() == 0
+
+
+def test_shuffles_of_event_jobs_grow_with_the_feed(spark, sf0001, monkeypatch):
+    from tierwise import session
+    from tierwise.plans import table_jobs as jobs
+    from tierwise.sources.tables import read_table
+    rows = read_table(spark, sf0001, "commit_events").count()
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", rows // 40)
+    key, seen = "spark.sql.shuffle.partitions", []
+    before, build = spark.conf.get(key), jobs.act.profiles_from_events
+    monkeypatch.setattr(jobs.act, "profiles_from_events", lambda events: seen.append(spark.conf.get(key)) or build(events))
+    assert jobs.profiles_from_events(spark, sf0001).count() > 0
+    assert int(before) < 40 <= int(seen[0]) <= 41 and spark.conf.get(key) == before
