@@ -120,6 +120,13 @@ def test_network_gradients_match_finite_differences():
         assert grads[k][idx] == pytest.approx(numeric, rel=1e-4, abs=1e-7)
 
 
+def test_fading_moments_of_silent_units_become_zero():
+    own = {k: np.full(a.shape, 1e-39) for k, a in net.init_params(3, net.NetConfig(hidden=(5, 4))).items()}
+    own["b2"][:] = 0.5, -1e-20, 1e-39
+    flat, views = net._flat(own)
+    assert views["b2"].tolist() == [0.5, np.float32(-1e-20), 0] and np.count_nonzero(flat) == 2
+
+
 def test_shards_outweigh_the_start_of_a_task():
     for rows in (100, 80_000, 800_000, 5_000_000):
         shards = net.shard_count(rows)
